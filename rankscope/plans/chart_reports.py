@@ -75,7 +75,7 @@ def observation_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = read_table(spark, tables_dir, CHART_ENTRIES)
     end = df.agg(F.max("date")).scalar()
     on_end = df.where(F.col("date") == end).distinct().agg(F.count(F.lit(1)).alias("n_rows_on_end"))
-    return df.agg(F.max("date").alias("end_date")).crossJoin(on_end)
+    return on_end.select(end.alias("end_date"), "n_rows_on_end")
 
 
 EPISODE_AGE_SQL = """

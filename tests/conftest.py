@@ -57,7 +57,15 @@ def duck_rows(folder: str, sql: str):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
-    return names, cur.fetchall()
+    types = [str(d[1]) for d in cur.description]
+    return names, cur.fetchall(), types
+
+
+# DuckDB type names and the Spark type names they correspond to.
+SQL_TO_SPARK = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string",
+                "DATE": "date", "BOOLEAN": "boolean", "FLOAT": "float",
+                "TIMESTAMP WITH TIME ZONE": "timestamp", "TIMESTAMP": "timestamp_ntz",
+                "DOUBLE[]": "array<double>", "FLOAT[]": "array<float>"}
 
 
 def _norm(v):
@@ -91,8 +99,10 @@ def normalized(rows):
 
 def assert_same_as_sql(df, folder: str, sql: str):
     """The Spark result equals the SQL result as a bag of rows, same column names."""
-    names, expected = duck_rows(folder, sql)
+    names, expected, types = duck_rows(folder, sql)
     assert df.columns == names, (df.columns, names)
+    spark_types = [f.dataType.simpleString() for f in df.schema.fields]
+    assert spark_types == [SQL_TO_SPARK.get(t, t) for t in types], (spark_types, types)
     got = normalized(tuple(r) for r in df.collect())
     want = normalized(expected)
     assert len(got) == len(want), (len(got), len(want))

@@ -38,7 +38,7 @@ def test_profile_matches_sql(spark, request, folder, query, sql):
 def test_approx_quartiles_within_rank_error(spark, odd):
     got = {r["column_name"]: r for r in pr.approx_quartiles(spark, odd).collect()}
     for col in pr.NUMERIC_COLUMNS:
-        _, rows = duck_rows(odd, f'SELECT CAST("{col}" AS DOUBLE) FROM chart_entries '
+        _, rows, _ = duck_rows(odd, f'SELECT CAST("{col}" AS DOUBLE) FROM chart_entries '
                                  f'WHERE "{col}" IS NOT NULL ORDER BY 1')
         values = [r[0] for r in rows]
         n = len(values)
@@ -51,7 +51,7 @@ def test_approx_quartiles_within_rank_error(spark, odd):
 
 def test_approx_distinct_within_bound(spark, odd):
     got = {r["column_name"]: r["approx_distinct"] for r in pr.approx_distinct_counts(spark, odd).collect()}
-    _, exact = duck_rows(odd, pr.DISTINCT_COUNTS_SQL)
+    _, exact, _ = duck_rows(odd, pr.DISTINCT_COUNTS_SQL)
     for name, d in exact:
         assert abs(got[name] - d) <= 0.1 * d + 1, (name, got[name], d)
 

@@ -298,9 +298,18 @@ def distinct_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFra
 
 
 def approx_distinct_counts(df: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ distinct counts of every column in one pass."""
-    return per_column(df, df.columns,
-                      lambda c: [("approx_distinct", F.approx_count_distinct(c, rsd))])
+    """HyperLogLog++ distinct counts of every column in one pass.
+
+    Cells are unpivoted to (column, value) and sketched per column, so each
+    task keeps one sketch per column and only the sketches are shuffled;
+    one wide aggregate of many sketches would instead carry every register of
+    every column as a separate buffer field.
+    """
+    cells = _unpivot_text(df, df.columns)
+    per = cells.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias("approx_distinct"))
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    return names.join(per, "column_name", "left").select(
+        "column_name", F.coalesce("approx_distinct", F.lit(0)).cast("bigint").alias("approx_distinct"))
 
 
 def constant_columns(df: DataFrame) -> DataFrame:

@@ -72,3 +72,34 @@ def test_whole_clustering_job(spark, odd, tmp_path):
         assert sorted({r["cluster"] for r in rows}) == list(range(k))
         score = clustering.silhouette(run.assignments, ["pc1", "pc2"])
         assert abs(score - rows[0]["silhouette"]) < 1e-9
+
+
+def test_embedded_rows_keep_every_chart_row(spark, odd, tmp_path):
+    from pyspark.sql import functions as F
+    from rankscope.operators import text
+
+    out = kr.embed_descriptions(spark, odd, out_dir=str(tmp_path))
+    rows = kr.chart_rows(spark, odd)
+    assert out.count() == rows.count()
+    sample = out.where(F.col("description").isNotNull()).limit(200).collect()
+    for r in sample:
+        sentences = spark.createDataFrame([(r["description"],)], "t string") \
+            .select(text.sentences("t").alias("s")).first()["s"]
+        assert len(r["description_embedding"]) == len(sentences)
+        for v in r["description_embedding"]:
+            assert len(v) == 64
+            norm = sum(x * x for x in v)
+            assert abs(norm - 1.0) < 1e-5 or norm == 0.0
+    assert out.where(F.col("description").isNull() & F.col("description_embedding").isNotNull()).count() == 0
+
+
+def test_hashing_encoder_is_deterministic_and_lexical(spark):
+    from pyspark.sql import functions as F
+    from rankscope.operators import text
+
+    df = spark.createDataFrame([("Hello world. Hello WORLD!",), ("Other words here.",)], "t string")
+    got = {r["t"]: r["embedding"] for r in text.embed_texts(df, "t").collect()}
+    a, b = got["Hello world. Hello WORLD!"]
+    assert a == b
+    single = df.select(text.hashed_vector(F.lit("Hello world.")).alias("v")).first()["v"]
+    assert single == a

@@ -66,6 +66,20 @@ def features_of(points: DataFrame, cols: Sequence[str]) -> DataFrame:
     return points.withColumn("features", array_to_vector(F.array(*[F.col(c).cast("double") for c in cols])))
 
 
+def _off_origin(data: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Translate the points so their mean is not the origin.
+
+    Bisecting k-means seeds a split by perturbing the parent centre in
+    proportion to its norm; centred points (such as principal coordinates)
+    have a zero root centre and would never split. Shifting every point by
+    the same vector changes no distance, assignment or silhouette.
+    """
+    from pyspark.ml.functions import array_to_vector
+    reach = data.agg(F.greatest(*[F.max(F.abs(F.col(c))) for c in cols]).alias("m")).select("m").scalar()
+    shift = F.coalesce(reach, F.lit(0.0)) + F.lit(1.0)
+    return data.withColumn("features", array_to_vector(F.array(*[F.col(c).cast("double") + shift for c in cols])))
+
+
 def renumber(assigned: DataFrame, key: str, raw: str = "_raw", out: str = "cluster") -> DataFrame:
     """Cluster ids 0..k-1 in order of first appearance with points sorted by key."""
     first = Window.partitionBy(raw)
@@ -84,6 +98,8 @@ def fit_assign(points: DataFrame, key: str, cols: Sequence[str], method: str, k:
     from pyspark.ml.functions import vector_to_array
 
     data = features_of(points, cols)
+    if method == "bisecting":
+        data = _off_origin(data, cols)
     model = _estimator(method, k, seed).fit(data)
     pred = model.transform(data)
     cols_out = [key, *cols, F.col("prediction").alias("_raw")]
@@ -111,25 +127,31 @@ def silhouette_of(data: DataFrame, cluster: str, features: str = "features") ->
     return float(ev.evaluate(data))
 
 
-def sweep(points: DataFrame, key: str, cols: Sequence[str], plan=SWEEP, seed: int = SEED) -> list[tuple]:
+def sweep(points: DataFrame, key: str, cols: Sequence[str], plan=SWEEP, seed: int = SEED,
+          parallelism: int = 8) -> list[tuple]:
     """(method, k, status, silhouette) for every fit of ``plan``. A fit with
     more clusters than points, or one that raises, is 'failed'; one that uses
-    fewer than two clusters is 'single_cluster'. No failure stops the others."""
+    fewer than two clusters is 'single_cluster'. No failure stops the others.
+    Fits are independent, so up to ``parallelism`` of them run as concurrent
+    Spark jobs."""
+    from concurrent.futures import ThreadPoolExecutor
+
     n_points = points.count()
-    results = []
-    for method, ks in plan:
-        for k in ks:
-            if k > n_points:
-                results.append((method, k, "failed", None))
-                continue
-            try:
-                assigned = fit_assign(points, key, cols, method, k, seed)
-                score = silhouette(assigned, cols)
-            except Exception:
-                results.append((method, k, "failed", None))
-                continue
-            results.append((method, k, "ok" if score is not None else "single_cluster", score))
-    return results
+
+    def one(task: tuple[str, int]) -> tuple:
+        method, k = task
+        if k > n_points:
+            return (method, k, "failed", None)
+        try:
+            assigned = fit_assign(points, key, cols, method, k, seed)
+            score = silhouette(assigned, cols)
+        except Exception:
+            return (method, k, "failed", None)
+        return (method, k, "ok" if score is not None else "single_cluster", score)
+
+    tasks = [(method, k) for method, ks in plan for k in ks]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return list(pool.map(one, tasks))
 
 
 def leaderboard(spark, results: list[tuple], plan=SWEEP) -> DataFrame:

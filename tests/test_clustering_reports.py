@@ -107,7 +107,7 @@ def test_hashing_encoder_is_deterministic_and_lexical(spark):
 
 def test_bisecting_splits_centred_points(spark):
     # Three planted groups whose overall mean is exactly the origin.
-    pts = [(f"p{i}", x, y) for i, (x, y) in enumerate(
+    pts = [(f"p{i}", float(x), float(y)) for i, (x, y) in enumerate(
         [(-10, 0), (-10.5, 0.5), (-9.5, -0.5), (10, 0), (10.5, 0.5), (9.5, -0.5), (0, 0), (0.2, 0.1), (-0.2, -0.1)])]
     df = spark.createDataFrame(pts, "k string, x double, y double")
     got = {r["k"]: r["cluster"] for r in clustering.fit_assign(df, "k", ["x", "y"], "bisecting", 3).collect()}

@@ -236,9 +236,23 @@ DROP_CONSTANT_COLUMNS_SQL = _union("SELECT '{c}' AS column_name, COUNT(DISTINCT
                                    "COUNT(DISTINCT \"{c}\") = 1 AS dropped FROM chart_entries", CHART_COLUMNS)
 
 
+def prune_constant_columns(spark: SparkSession, tables_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The per-column report and the chart table without its constant
+    columns, written to ``out_dir``. The report is computed once; the pruned
+    table's schema depends on it."""
+    from rankscope.session import checkpoint_dir
+    chart = _chart(spark, tables_dir)
+    checkpoint_dir(spark)
+    report = profiling.constant_columns(chart).checkpoint(eager=True)
+    dropped = [r["column_name"] for r in report.where("dropped").select("column_name").collect()]
+    chart.drop(*dropped).write.mode("overwrite").parquet(f"{out_dir}/pruned_chart")
+    return report, spark.read.parquet(f"{out_dir}/pruned_chart")
+
+
 def drop_constant_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which columns hold a single value (and are dropped by ``profiling.drop_constant``)."""
-    return profiling.constant_columns(_chart(spark, tables_dir))
+    """Which columns hold a single value; the pruned table is written beside."""
+    from rankscope.session import work_dir
+    return prune_constant_columns(spark, tables_dir, work_dir(spark, "prune_constant"))[0]
 
 
 def _seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -288,3 +302,26 @@ def duration_density(spark: SparkSession, tables_dir: str, points: int = 200, bi
 def profile_chart_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole-table profile: every column's role statistics in one result."""
     return profiling.profile(_chart(spark, tables_dir))
+
+
+CHART_DEPTH_SQL = """
+SELECT date, region, COUNT(*) AS n_rows, CAST(MAX(rank) AS INT) AS max_rank,
+       COUNT(DISTINCT rank) AS distinct_ranks, COUNT(*) - COUNT(DISTINCT rank) AS repeated_ranks,
+       CAST(MAX(rank) AS BIGINT) - COUNT(DISTINCT rank) AS missing_ranks
+FROM (SELECT DISTINCT * FROM chart_entries) GROUP BY date, region
+"""
+
+
+def chart_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per market-day chart: rows, deepest rank, distinct ranks, ranks held by
+    more than one row, and ranks missing below the deepest one (charts that
+    stop early or have holes). Market-days absent from the table are scrape
+    gaps and have no row."""
+    from rankscope.operators.cleaning import chart_rows
+    rows = chart_rows(_chart(spark, tables_dir))
+    per = rows.groupBy("date", "region").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.max("rank").cast("int").alias("max_rank"),
+        F.count_distinct("rank").alias("distinct_ranks"))
+    return per.select("date", "region", "n_rows", "max_rank", "distinct_ranks",
+                      (F.col("n_rows") - F.col("distinct_ranks")).alias("repeated_ranks"),
+                      (F.col("max_rank").cast("bigint") - F.col("distinct_ranks")).alias("missing_ranks"))

@@ -64,3 +64,16 @@ def test_profile_has_every_column(spark, sf001):
     assert by_name["rank"]["role"] == "numerical" and by_name["rank"]["q1"] is not None
     assert by_name["chartRankMove"]["role"] == "ordinal"
     assert len(by_name["region"]["top_values"]) <= 5
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_chart_depth_matches_sql(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    assert_same_as_sql(pr.chart_depth(spark, tables), tables, pr.CHART_DEPTH_SQL)
+
+
+def test_pruned_table_drops_constant_columns(spark, odd, tmp_path):
+    report, pruned = pr.prune_constant_columns(spark, odd, str(tmp_path))
+    dropped = {r["column_name"] for r in report.collect() if r["dropped"]}
+    assert dropped and not dropped & set(pruned.columns)
+    assert set(pruned.columns) | dropped == set(pr.CHART_COLUMNS)

@@ -136,6 +136,8 @@ def sweep(points: DataFrame, key: str, cols: Sequence[str], plan=SWEEP, seed: in
     Spark jobs."""
     from concurrent.futures import ThreadPoolExecutor
 
+    from pyspark import inheritable_thread_target
+
     n_points = points.count()
 
     def one(task: tuple[str, int]) -> tuple:
@@ -151,7 +153,7 @@ def sweep(points: DataFrame, key: str, cols: Sequence[str], plan=SWEEP, seed: in
 
     tasks = [(method, k) for method, ks in plan for k in ks]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return list(pool.map(one, tasks))
+        return list(pool.map(inheritable_thread_target(one), tasks))
 
 
 def leaderboard(spark, results: list[tuple], plan=SWEEP) -> DataFrame:

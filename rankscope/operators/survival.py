@@ -39,12 +39,12 @@ def spells(df: DataFrame, keys: Sequence[str] = SPELL_KEYS, date: str = "date",
     ``event`` is 1 when the last date is before ``end`` (by default the
     table's last date), else 0 (censored). The first row is the row on the
     first date with the smallest rank; an entry row wins ties. Rows with a
-    NULL key are dropped.
+    NULL key are dropped. Covariates in ``fields`` are carried when present.
     """
     keys = list(keys)
     end = observation_end(df, date) if end is None else end
     not_entry = ~F.coalesce(F.col(move) == F.lit(entry), F.lit(False))
-    extra = [f for f in fields if f != rank]
+    extra = [f for f in fields if f != rank and f in df.columns]
     first = F.struct(F.col(date).alias("d"), F.col(rank).alias("first_rank"), not_entry.alias("_not_entry"),
                      *[F.col(f) for f in extra])
     base = df.where(_all_not_null(keys))

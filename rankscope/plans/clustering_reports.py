@@ -52,7 +52,7 @@ def embed_descriptions(spark: SparkSession, tables_dir: str, dim: int = 64, out_
     rows = chart_rows(spark, tables_dir)
     embedded = text.embed_columns(rows, ["description"], dim)
     path = f"{out_dir or work_dir(spark, 'embed_descriptions')}/embedded_chart"
-    embedded.write.mode("overwrite").parquet(path)
+    embedded.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -219,7 +219,7 @@ def run_market_clustering(spark: SparkSession, tables_dir: str, out_dir: str) ->
     points, _ = market_points(spark, tables_dir, cents.table)
     board = clustering.leaderboard(spark, clustering.sweep(points, "region", PC_COLUMNS))
     board_path = f"{out_dir}/leaderboard"
-    board.coalesce(1).write.mode("overwrite").parquet(board_path)
+    board.coalesce(1).write.mode("errorifexists").parquet(board_path)
     best = spark.read.parquet(board_path).where(F.col("position") == 1).collect()
     schema = ("region string, display_name string, pc1 double, pc2 double, cluster int, method string, "
               "k int, silhouette double")

@@ -245,7 +245,7 @@ def prune_constant_columns(spark: SparkSession, tables_dir: str, out_dir: str) -
     checkpoint_dir(spark)
     report = profiling.constant_columns(chart).checkpoint(eager=True)
     dropped = [r["column_name"] for r in report.where("dropped").select("column_name").collect()]
-    chart.drop(*dropped).write.mode("overwrite").parquet(f"{out_dir}/pruned_chart")
+    chart.drop(*dropped).write.mode("errorifexists").parquet(f"{out_dir}/pruned_chart")
     return report, spark.read.parquet(f"{out_dir}/pruned_chart")
 
 

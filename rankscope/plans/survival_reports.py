@@ -203,7 +203,7 @@ def survival_report(spark: SparkSession, tables_dir: str, start: str = COHORT_ST
     path = None
     if out_dir is not None:
         path = f"{out_dir}/survival_curve"
-        curve.coalesce(1).write.mode("overwrite").parquet(path)
+        curve.coalesce(1).write.mode("errorifexists").parquet(path)
         curve = spark.read.parquet(path)
     return SurvivalReport(curve, path, end)
 
@@ -390,7 +390,7 @@ def fit_time_in_chart(spark: SparkSession, tables_dir: str, out_dir: str | None
     path = None
     if out_dir is not None:
         path = f"{out_dir}/aft_model"
-        model.write().overwrite().save(path)
+        model.write().save(path)
     return AftFit(model, rows, design.feature_names(), path)
 
 

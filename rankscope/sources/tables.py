@@ -1,9 +1,10 @@
 """Reading and writing chart tables.
 
 CSV exports of chart data carry dotted headers (``show.name``) and quote
-with ``"``; Parquet is the working format between jobs. Writers replace
-their output, and the partitioned writer rewrites only the keys present in
-the frame it writes (dynamic partition overwrite).
+with ``"``; Parquet is the working format between jobs. Writers never delete: a plain
+write fails if its target exists, and the partitioned writer replaces only
+the key folders present in the frame it writes (dynamic partition
+overwrite), leaving every other key alone.
 """
 
 from __future__ import annotations
@@ -54,8 +55,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
-    """Save a table, nested arrays included, replacing earlier output."""
-    df.write.mode("overwrite").parquet(path)
+    """Save a table, nested arrays included, to a new path."""
+    df.write.mode("errorifexists").parquet(path)
 
 
 def write_partitioned(df: DataFrame, path: str, by: list[str] | str) -> None:
@@ -67,7 +68,7 @@ def write_partitioned(df: DataFrame, path: str, by: list[str] | str) -> None:
 
 
 def compact(spark: SparkSession, src: str, dst: str, files: int = 1) -> DataFrame:
-    """Merge a partitioned output into ``files`` files and return the result."""
+    """Merge a partitioned output into ``files`` files at a new path ``dst``."""
     merged = spark.read.parquet(src)
-    merged.coalesce(files).write.mode("overwrite").parquet(dst)
+    merged.coalesce(files).write.mode("errorifexists").parquet(dst)
     return spark.read.parquet(dst)

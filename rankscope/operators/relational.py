@@ -97,3 +97,10 @@ def with_partition_size(df: DataFrame, by: Sequence[str], name: str) -> DataFram
     """Size of each row's group on every row (as an aggregate joined back)."""
     sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias(name))
     return join_null_safe(df, sizes, by)
+
+
+def with_partition_bounds(df: DataFrame, col: str, by: Sequence[str], lo: str = "first", hi: str = "last") -> DataFrame:
+    """Smallest and largest ``col`` of each row's group, on every row (an
+    aggregate joined back, so a large group is combined map-side)."""
+    bounds = df.groupBy(*by).agg(F.min(col).alias(lo), F.max(col).alias(hi))
+    return join_null_safe(df, bounds, by)

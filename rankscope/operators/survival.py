@@ -171,7 +171,12 @@ def life_table(risk: DataFrame, by: Sequence[str] = (), step_digits: int | None
     return out.withColumn("survival", surv if step_digits is None else F.round(surv, step_digits))
 
 
-def _greenwood(df: DataFrame, by: Sequence[str], time: str, z: float) -> DataFrame:
+def with_greenwood(df: DataFrame, by: Sequence[str] = (), time: str = "time", z: float = 1.96) -> DataFrame:
+    """Product-limit survival and Greenwood bands over rows of (at_risk,
+    deaths) in ``time`` order per ``by`` group: S_t = S_(t-1)·(N_t - D_t)/N_t,
+    SE_t = S_t·sqrt(sum D_i / (N_i (N_i - D_i))) (NULL once S is 0), bounds
+    S ± z·SE, unclipped. Rows are expected one per (group, time), as counts."""
+    by = list(by)
     upto = Window.partitionBy(*by).orderBy(time).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     n, d = F.col("at_risk").cast("double"), F.col("deaths").cast("double")
     step = F.when(F.col("at_risk") > 0, (n - d) / n).otherwise(1.0)
@@ -196,7 +201,7 @@ def weekly_curve(risk: DataFrame, cohort_size: DataFrame, by: Sequence[str] = ()
     zero = cohort_size.select(*by, F.lit(0).alias("week"), F.col("n").cast("bigint").alias("at_risk"),
                               F.lit(0).cast("bigint").alias("deaths"), F.lit(0).cast("bigint").alias("censored"))
     rows = zero.unionByName(risk.select(*by, "week", "at_risk", "deaths", "censored"))
-    return _greenwood(rows, by, "week", z).select(
+    return with_greenwood(rows, by, "week", z).select(
         *by, "week", "at_risk", "deaths", "censored", "survival", "se", "lower", "upper")
 
 
@@ -220,7 +225,7 @@ def kaplan_meier(spell_df: DataFrame, by: Sequence[str] = (), duration: str = "d
     totals = counts.groupBy(*by).agg(F.sum("_n").cast("bigint").alias("at_risk"))
     zero = totals.select(*by, F.lit(0).alias("time"), "at_risk", F.lit(0).cast("bigint").alias("deaths"),
                          F.lit(0).cast("bigint").alias("censored"))
-    curve = _greenwood(zero.unionByName(events), by, "time", z)
+    curve = with_greenwood(zero.unionByName(events), by, "time", z)
     return curve.select(*by, "time", "at_risk", "deaths", "censored", "survival", "se", "lower", "upper")
 
 

@@ -376,6 +376,42 @@ def aft_design(spark: SparkSession, tables_dir: str) -> aft.Design:
     return aft.design_matrix(chart_spells_of(spark, tables_dir))
 
 
+AFT_DESIGN_MATRIX_SQL = """
+WITH ends AS (SELECT MAX(date) AS end_date FROM chart_entries),
+keyed AS (SELECT * FROM chart_entries WHERE episodeUri IS NOT NULL AND region IS NOT NULL),
+spans AS (SELECT episodeUri, region, MIN(date) AS first_date, MAX(date) AS last_date FROM keyed
+          GROUP BY episodeUri, region),
+firstrow AS (SELECT k.*, ROW_NUMBER() OVER (PARTITION BY k.episodeUri, k.region ORDER BY
+                    k.rank NULLS FIRST, COALESCE(k.chartRankMove = 'NEW', FALSE) DESC,
+                    k.show_total_episodes NULLS FIRST, k.duration_ms NULLS FIRST, k.explicit NULLS FIRST,
+                    k.is_playable NULLS FIRST, k.is_externally_hosted NULLS FIRST, k.show_media_type NULLS FIRST,
+                    k.language NULLS FIRST, k.release_date NULLS FIRST) AS rn
+             FROM keyed k JOIN spans s ON s.episodeUri = k.episodeUri AND s.region = k.region
+                                      AND k.date = s.first_date),
+design AS (SELECT s.episodeUri, s.region, CAST(s.last_date - s.first_date + 1 AS DOUBLE) AS duration,
+                  CASE WHEN s.last_date < (SELECT end_date FROM ends) THEN 1 ELSE 0 END AS event,
+                  f.rank, f.show_total_episodes, f.duration_ms, f.explicit, f.is_playable, f.is_externally_hosted,
+                  f.show_media_type, split_part(f.language, '-', 1) AS base_language
+           FROM spans s JOIN firstrow f ON f.episodeUri = s.episodeUri AND f.region = s.region AND f.rn = 1),
+kept AS (SELECT * FROM design WHERE rank IS NOT NULL AND show_total_episodes IS NOT NULL
+         AND duration_ms IS NOT NULL AND explicit IS NOT NULL AND is_playable IS NOT NULL
+         AND is_externally_hosted IS NOT NULL AND show_media_type IS NOT NULL AND base_language IS NOT NULL),
+li AS (SELECT base_language AS v, ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, base_language) - 1 AS idx,
+              COUNT(*) OVER () AS k FROM kept GROUP BY base_language),
+ri AS (SELECT region AS v, ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, region) - 1 AS idx,
+              COUNT(*) OVER () AS k FROM kept GROUP BY region)
+SELECT d.episodeUri, d.region, d.duration, d.event,
+       list_concat([CAST(d.rank AS DOUBLE), CAST(d.show_total_episodes AS DOUBLE), CAST(d.duration_ms AS DOUBLE),
+                    CAST(d.explicit AS DOUBLE), CAST(d.is_playable AS DOUBLE),
+                    CAST(d.is_externally_hosted AS DOUBLE), CAST(d.show_media_type = 'audio' AS DOUBLE)],
+                   list_transform(range(li.k - 1), lambda i: CASE WHEN i = li.idx THEN CAST(1.0 AS DOUBLE)
+                                                                  ELSE CAST(0.0 AS DOUBLE) END),
+                   list_transform(range(ri.k - 1), lambda i: CASE WHEN i = ri.idx THEN CAST(1.0 AS DOUBLE)
+                                                                  ELSE CAST(0.0 AS DOUBLE) END)) AS features
+FROM kept d JOIN li ON li.v = d.base_language JOIN ri ON ri.v = d.region
+"""
+
+
 def aft_design_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per spell: duration, drop-out flag and covariate vector."""
     return aft_design(spark, tables_dir).rows

@@ -24,6 +24,7 @@ CASES = [
     (sr.time_to_entry, sr.TIME_TO_ENTRY_SQL),
     (sr.mean_time_to_entry, sr.MEAN_TIME_TO_ENTRY_SQL),
     (sr.entry_time_by_country, sr.ENTRY_TIME_BY_COUNTRY_SQL),
+    (sr.aft_design_matrix, sr.AFT_DESIGN_MATRIX_SQL),
 ]
 
 

@@ -104,3 +104,21 @@ def with_partition_bounds(df: DataFrame, col: str, by: Sequence[str], lo: str =
     aggregate joined back, so a large group is combined map-side)."""
     bounds = df.groupBy(*by).agg(F.min(col).alias(lo), F.max(col).alias(hi))
     return join_null_safe(df, bounds, by)
+
+
+def join_spread(big: DataFrame, small: DataFrame, key: str, hot_rows: int = 1_000_000,
+                spread: int = 64, how: str = "left") -> DataFrame:
+    """Equi-join ``big`` to ``small`` (one row per ``key``) without one task
+    per hot key: keys with more than ``hot_rows`` rows on the big side are
+    spread over ``spread`` salts, and only their small-side rows are
+    replicated once per salt. The hot-key list is at most
+    ``rows / hot_rows`` long and broadcast after a size check."""
+    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    hot = small_dimension(counts.where((F.col("_n") > hot_rows) & F.col(key).isNotNull())
+                          .select(key, F.lit(True).alias("_hot")))
+    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(spread))) \
+        .otherwise(F.lit(0)).cast("int")
+    big_s = big.join(hot, key, "left").withColumn("_salt", salt)
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(spread - 1))).otherwise(F.array(F.lit(0)))
+    small_s = small.join(hot, key, "left").withColumn("_salt", F.explode(copies)).drop("_hot")
+    return big_s.join(small_s, [key, "_salt"], how).drop("_hot", "_salt")

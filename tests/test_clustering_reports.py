@@ -113,3 +113,17 @@ def test_bisecting_splits_centred_points(spark):
     got = {r["k"]: r["cluster"] for r in clustering.fit_assign(df, "k", ["x", "y"], "bisecting", 3).collect()}
     assert len(set(got.values())) == 3
     assert got["p0"] == got["p1"] == got["p2"] and got["p3"] == got["p4"] == got["p5"]
+
+
+def test_salted_text_join_equals_plain_join(spark, odd):
+    from rankscope.operators import text
+
+    rows = kr.chart_rows(spark, odd).select("date", "region", "rank", "episodeUri", "description")
+    salted = text.embed_columns(rows, ["description"], hot_rows=1)
+    plain = rows.join(text.embed_texts(rows, "description", 64, "description_embedding"), "description", "left")
+    def key(r):
+        return (str(r["date"]), r["region"], r["rank"], r["episodeUri"], r["description"] or "")
+
+    a = sorted(((key(r), r["description_embedding"]) for r in salted.collect()), key=lambda t: t[0])
+    b = sorted(((key(r), r["description_embedding"]) for r in plain.collect()), key=lambda t: t[0])
+    assert len(a) == rows.count() and a == b

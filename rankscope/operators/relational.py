@@ -107,13 +107,15 @@ def with_partition_bounds(df: DataFrame, col: str, by: Sequence[str], lo: str =
 
 
 def join_spread(big: DataFrame, small: DataFrame, key: str, hot_rows: int = 1_000_000,
-                spread: int = 64, how: str = "left") -> DataFrame:
+                spread: int = 64, how: str = "left", counts: DataFrame | None = None) -> DataFrame:
     """Equi-join ``big`` to ``small`` (one row per ``key``) without one task
     per hot key: keys with more than ``hot_rows`` rows on the big side are
     spread over ``spread`` salts, and only their small-side rows are
     replicated once per salt. The hot-key list is at most
-    ``rows / hot_rows`` long and broadcast after a size check."""
-    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    ``rows / hot_rows`` long and broadcast after a size check. ``counts``
+    (key, ``_n``) may be passed when the caller already has rows per key."""
+    if counts is None:
+        counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     hot = small_dimension(counts.where((F.col("_n") > hot_rows) & F.col(key).isNotNull())
                           .select(key, F.lit(True).alias("_hot")))
     salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(spread))) \

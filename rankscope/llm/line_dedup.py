@@ -4,8 +4,9 @@ Lines are exploded, normalised and hashed; distinct documents are counted per
 hash; lines of hashes over the threshold are dropped everywhere but in the
 last document that has them; what stays is put together again by position.
 Only hashes, ids and positions are exchanged for the counts, and Spark
-pre-aggregates them per task, so a line that a third of all documents hold
-costs no task more than its share.
+pre-aggregates them per task. To mark the lines, each hash is dealt over
+several join keys, so a line that a third of all documents hold doesn't land
+in one task.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import packed, read, unpacked
+from .tables import join_spread, packed, read, unpacked
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -50,7 +51,7 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 40, min_documents: in
     repeated = (lines.groupBy("hash", "hash2")
                 .agg(F.count_distinct("id").alias("n_documents"), F.max("id").alias("keeper"))
                 .where(F.col("n_documents") >= min_documents))
-    dropped = (lines.join(repeated, ["hash", "hash2"])
+    dropped = (join_spread(lines, repeated, ["hash", "hash2"], by="id")
                .where(F.col("id") != F.col("keeper"))
                .groupBy("id", "body_hash").agg(F.collect_set("position").alias("gone")))
     marked = (source.join(dropped, ["id", "body_hash"], "left")

@@ -31,3 +31,19 @@ def unpacked(df: DataFrame, columns: list[str], **results: Column) -> DataFrame:
 def words(text: Column) -> Column:
     """Runs of characters other than ASCII white space; none for a null text."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE + "+"), "")
+
+
+#: Join keys over which the rows of one key value are dealt.
+SALTS = 8
+
+
+def join_spread(rows: DataFrame, groups: DataFrame, keys: list[str], by: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to ``groups``, which has one row per key, when one key may hold a large share of ``rows``.
+
+    The rows of a key are dealt by a hash of column ``by`` over ``SALTS`` join
+    keys, and Spark can split those again: it can't split a side that it has
+    just aggregated by the same key.
+    """
+    salted = groups.select("*", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"))
+    rows = rows.withColumn("_salt", F.pmod(F.xxhash64(by), F.lit(SALTS)).cast("int"))
+    return rows.join(salted, [*keys, "_salt"], how).drop("_salt")

@@ -1,15 +1,16 @@
 """Link documents whose word n-gram sets have a Jaccard similarity over a threshold.
 
-All n-grams stand in one global order, that of their hashes.
+All n-grams stand in one global order: by hash, the most common ones last.
 
 1. Texts with the same set are one vertex, whatever their number.
 2. Two linked sets share one of the first few n-grams of each (how few follows
    from the threshold), so only those are exchanged. No pair is missed.
-3. Vertices that share such an n-gram are first compared with one of them
+3. Vertices that share such an n-gram are first compared with a few of them
    only; afterwards pairs are formed between vertices not yet known to be
    connected. A large group of near copies so costs a few pairs per member.
-4. A pair goes on if its sizes and a parity bitmap of both sets allow the
-   threshold; neither test can reject a linked pair.
+4. A pair goes on if its sizes, a parity bitmap of both sets and, for long
+   texts, the number of n-grams in many small ranges of hashes leave room for
+   the threshold; no such test can reject a linked pair.
 5. The order is cut into fragments. The overlap of each remaining pair is
    counted in each fragment separately and summed.
 """
@@ -35,6 +36,12 @@ from .words import mix, shingle_sets, text_bytes
 FRAGMENTS = 16
 #: 64-bit words of a set's parity bitmap.
 BITMAP = 8
+#: Ranges in which the n-grams of sets over LONG are counted, a power of two.
+CELLS, LONG = 1024, 1000
+#: N-grams that come last in the order, at most: those among the first of many texts.
+COMMON, MANY = 100_000, 50
+#: Members of each n-gram's group that the others are compared with first.
+LEADERS = 3
 BITS = [f"bits{k}" for k in range(BITMAP)]
 
 
@@ -54,22 +61,38 @@ def _lists(each: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(each).view(np.int64)))
 
 
+def _first(grams: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
+    """The n-grams of which a set at the threshold must share one."""
+    last = np.isin(grams, common, assume_unique=True) if len(common) else np.zeros(len(grams), bool)
+    return np.concatenate([grams[~last], grams[last]])[: len(grams) - -(-percent * len(grams) // 100) + 1]
+
+
 def _describe(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Of each text's n-gram set: size, digest, first n-grams and parity bitmap."""
+    """Of each text's n-gram set: size, digest, first n-grams, parity bitmap and, if long, counts by range."""
     for batch in _parts(batches, 1):
-        size, digest, digest2, first, bits = [], [], [], [], []
+        size, digest, digest2, first, bits, cells = [], [], [], [], [], []
         for grams in shingle_sets(batch.column(1), n):
             size.append(len(grams))
             digest.append(grams.sum(dtype=np.uint64))
             digest2.append(np.bitwise_xor.reduce(mix(grams + np.uint64(1))) if len(grams) else np.uint64(0))
-            first.append(grams[: len(grams) - -(-percent * len(grams) // 100) + 1])
+            first.append(_first(grams, percent, grams[:0]))
             odd = np.bincount((grams & np.uint64(64 * BITMAP - 1)).astype(np.int64), minlength=64 * BITMAP) & 1
             bits.append(np.packbits(odd.astype(np.uint8)).view(np.uint64))
+            cells.append(np.bincount((grams // np.uint64((1 << 64) // CELLS)).astype(np.int64), minlength=CELLS)
+                         if len(grams) > LONG else None)
         bits = np.array(bits).view(np.int64)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(2), pa.array(size, pa.int64()), pa.array(np.array(digest).view(np.int64)),
-             pa.array(np.array(digest2).view(np.int64)), _lists(first), *[pa.array(bits[:, k].copy()) for k in range(BITMAP)]],
-            ["doc_id", "text_hash", "size", "digest", "digest2", "first", *BITS])
+             pa.array(np.array(digest2).view(np.int64)), _lists(first), pa.array(cells, pa.list_(pa.int32())),
+             *[pa.array(bits[:, k].copy()) for k in range(BITMAP)]],
+            ["doc_id", "text_hash", "size", "digest", "digest2", "first", "cells", *BITS])
+
+
+def _reordered(batches: Iterator[pa.RecordBatch], n: int, percent: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The first n-grams of each text, now that the common ones are known."""
+    for batch in _parts(batches, 1):
+        first = [_first(grams, percent, common) for grams in shingle_sets(batch.column(1), n)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), _lists(first)], ["vertex", "first"])
 
 
 def _fragments(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
@@ -100,14 +123,24 @@ def _possible(a: str, b: str, percent: int) -> Column:
             & (differing * (100 + percent) <= (x + y) * (100 - percent)))
 
 
+def _texts(some: DataFrame, vertices: DataFrame, docs: DataFrame) -> DataFrame:
+    """``vertex`` and ``text`` of some vertices, read from the documents again."""
+    wanted = small_dimension(vertices.join(some, "vertex").select("vertex", F.col("doc_id").alias("id"), "text_hash"))
+    same = docs["doc_id"].eqNullSafe(wanted["id"]) & (docs["text_hash"] == wanted["text_hash"])
+    return docs.join(wanted, same).select("vertex", "text")
+
+
 def _linked(pairs: DataFrame, vertices: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs (a, b) that reach the threshold, by overlaps counted per fragment and summed."""
-    pairs = pairs.checkpoint()
+    # n-grams in common are at most the lesser of both counts in each range
+    x = vertices.where(F.col("cells").isNotNull()).select(F.col("vertex").alias("a"), F.col("cells").alias("cells_a"))
+    y = vertices.where(F.col("cells").isNotNull()).select(F.col("vertex").alias("b"), F.col("cells").alias("cells_b"))
+    most = F.aggregate(F.zip_with("cells_a", "cells_b", lambda m, n: F.least(m, n)), F.lit(0), lambda total, n: total + n)
+    pairs = (pairs.join(x, "a", "left").join(y, "b", "left")
+             .where(F.coalesce(most * (100 + percent) >= percent * (F.col("size_a") + F.col("size_b")), F.lit(True)))
+             .select("a", "b", "size_a", "size_b").checkpoint())
     ends = pairs.select(F.col("a").alias("vertex")).unionAll(pairs.select("b")).distinct()
-    wanted = vertices.join(ends, "vertex").select("vertex", "doc_id", "text_hash")
-    wanted = small_dimension(wanted.withColumnRenamed("doc_id", "id"))
-    texts = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["id"]) & (docs["text_hash"] == wanted["text_hash"]))
-    sets = (texts.select("vertex", "text")
+    sets = (_texts(ends, vertices, docs)
             .mapInArrow(partial(_fragments, n=n), "vertex long, fragment int, grams array<long>")
             .dropDuplicates(["vertex", "fragment"]))
     x = sets.select(F.col("vertex").alias("a"), "fragment", F.col("grams").alias("grams_a"))
@@ -135,23 +168,36 @@ def linked_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     bits = ", ".join(f"{b} long" for b in BITS)
     (docs.select(F.col("doc_id").cast("long"), "text", "text_hash")
      .mapInArrow(partial(_describe, n=n, percent=percent),
-                 f"doc_id long, text_hash long, size long, digest long, digest2 long, first array<long>, {bits}")
+                 f"doc_id long, text_hash long, size long, digest long, digest2 long, first array<long>, cells array<int>, {bits}")
      .withColumn("row", F.monotonically_increasing_id()).write.parquet(path))
     rows = spark.read.parquet(path)
 
     same = ["size", "digest", "digest2"]
     classes = (rows.where(F.col("size") > 0).groupBy(*same)
-               .agg(F.min("row").alias("vertex"), F.min("doc_id").alias("name")))
-    vertices = rows.join(classes.select(F.col("vertex").alias("row")), "row", "left_semi").withColumnRenamed("row", "vertex")
+               .agg(F.min("row").alias("vertex"), F.min("doc_id").alias("name")).checkpoint())
+    own = rows.withColumnRenamed("row", "vertex").join(classes.select("vertex"), "vertex", "left_semi")
+    vertices = own.select("vertex", "doc_id", "text_hash", "size", "cells", *BITS).checkpoint()
     info = vertices.select("vertex", "size", *BITS)
-
-    # n-grams that stand among the first of two vertices or more, and one of those to compare the others with
-    grams = vertices.select("vertex", F.explode("first").alias("gram"))
-    pick = F.min(F.struct(F.xxhash64("gram", "vertex").alias("order"), "vertex"))
-    shared = grams.groupBy("gram").agg(F.count("*").alias("n"), pick.alias("pick")).where(F.col("n") > 1)
-    shared = join_spread(grams, shared.select("gram", F.col("pick.vertex").alias("leader")), ["gram"], "vertex").checkpoint()
-
-    to_leader = (shared.where(F.col("leader") != F.col("vertex"))
+    first = own.select("vertex", "first")
+    grams = first.select("vertex", F.explode("first").alias("gram"))
+
+    # the most common n-grams, of which there can be no more than COMMON, go to the end of the order
+    many = max(MANY, (rows.agg(F.sum(F.size("first"))).first()[0] or 0) // COMMON)
+    common = grams.groupBy("gram").count().where(F.col("count") > many).select("gram").checkpoint()
+    hot = np.sort(np.array([r.gram for r in common.collect()], np.int64).view(np.uint64))
+    touched = grams.join(F.broadcast(common), "gram").select("vertex").distinct().checkpoint()
+    again = _texts(touched, vertices, docs).mapInArrow(
+        partial(_reordered, n=n, percent=percent, common=hot), "vertex long, first array<long>")
+    grams = (first.join(touched, "vertex", "left_anti").unionAll(again.dropDuplicates(["vertex"]))
+             .select("vertex", F.explode("first").alias("gram")).checkpoint())
+
+    # those that stand among the first of two vertices or more, and a few vertices to compare the others with
+    pick = [F.min(F.struct(F.xxhash64("gram", "vertex", F.lit(k)).alias("order"), "vertex"))["vertex"].alias(f"leader{k}")
+            for k in range(LEADERS)]
+    shared = grams.groupBy("gram").agg(F.count("*").alias("n"), *pick).where(F.col("n") > 1)
+    shared = join_spread(grams, shared, ["gram"], "vertex").checkpoint()
+    leader = F.explode(F.array(*[f"leader{k}" for k in range(LEADERS)])).alias("leader")
+    to_leader = (shared.select("vertex", leader).where(F.col("leader") != F.col("vertex"))
                  .select(F.least("leader", "vertex").alias("a"), F.greatest("leader", "vertex").alias("b")).distinct())
     pairs = (to_leader.join(info.alias("x"), F.col("a") == F.col("x.vertex"))
              .join(info.alias("y"), (F.col("b") == F.col("y.vertex")) & _possible("x", "y", percent))

@@ -228,3 +228,17 @@ def linked_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % of their 4-word shingles, directly or through others."""
     return linked_groups(read(spark, folder, "documents"), n=4, percent=85)
+
+
+def without_near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each linked group, the one with the smallest ``doc_id``, with all its columns.
+
+    Of rows that repeat an id and its text one stays. Rows without an id or
+    without words stay.
+    """
+    groups = linked_groups(docs, n, percent).where(F.col("doc_id").isNotNull()).checkpoint()
+    copies = small_dimension(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct())
+    repeated = small_dimension(groups.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id"))
+    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return (kept.join(repeated, "doc_id", "left_anti").select(docs.columns)
+            .unionAll(kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])))

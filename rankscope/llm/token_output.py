@@ -240,13 +240,29 @@ def read_digests(spark: SparkSession, path: str) -> DataFrame:
     return rows.mapInArrow(_decoded, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
+def default_tokenizer() -> str:
+    """The byte-level tokenizer in the folder that the environment names in TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def documents_as_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Write all documents as token ids and report what the files hold of each.
 
-    ``tokenizer`` is a tokenizers file; by default ``byte_bpe_50k.json`` in the
-    folder that the environment names in TOKENIZER_DIR.
+    ``tokenizer`` is the path of a tokenizers file.
     """
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     path = work_dir(spark, "tokens")
-    write_tokens(read(spark, folder, "documents"), tokenizer, path)
+    write_tokens(read(spark, folder, "documents"), tokenizer or default_tokenizer(), path)
     return read_digests(spark, path)
+
+
+def files_as_tokens(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Write documents as token ids in the order of their rows in their files, and report what was written.
+
+    ``docs`` must come straight from files, as ``spark.read`` gives them.
+    """
+    part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).try_cast("long")
+    rows = docs.select("doc_id", "text", part.alias("part"), F.col("_metadata.file_name").alias("file"),
+                       F.col("_metadata.row_index").alias("row"))
+    path = work_dir(docs.sparkSession, "tokens")
+    write_tokens(rows, tokenizer or default_tokenizer(), path, order=("part", "file", "row"))
+    return read_digests(docs.sparkSession, path)

@@ -175,7 +175,8 @@ def linked_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     same = ["size", "digest", "digest2"]
     classes = (rows.where(F.col("size") > 0).groupBy(*same)
                .agg(F.min("row").alias("vertex"), F.min("doc_id").alias("name")).checkpoint())
-    own = rows.withColumnRenamed("row", "vertex").join(classes.select("vertex"), "vertex", "left_semi")
+    copies = rows.select("row").join(classes.select(F.col("vertex").alias("row")), "row", "left_anti").checkpoint()
+    own = rows.join(small_dimension(copies), "row", "left_anti").withColumnRenamed("row", "vertex")
     vertices = own.select("vertex", "doc_id", "text_hash", "size", "cells", *BITS).checkpoint()
     info = vertices.select("vertex", "size", *BITS)
     first = own.select("vertex", "first")
@@ -187,17 +188,19 @@ def linked_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     hot = np.sort(np.array([r.gram for r in common.collect()], np.int64).view(np.uint64))
     touched = grams.join(F.broadcast(common), "gram").select("vertex").distinct().checkpoint()
     again = _texts(touched, vertices, docs).mapInArrow(
-        partial(_reordered, n=n, percent=percent, common=hot), "vertex long, first array<long>")
-    grams = (first.join(touched, "vertex", "left_anti").unionAll(again.dropDuplicates(["vertex"]))
-             .select("vertex", F.explode("first").alias("gram")).checkpoint())
+        partial(_reordered, n=n, percent=percent, common=hot), "vertex long, first array<long>").checkpoint()
+    grams = (first.join(small_dimension(touched), "vertex", "left_anti").unionAll(again)
+             .select("vertex", F.explode("first").alias("gram")))
 
     # those that stand among the first of two vertices or more, and a few vertices to compare the others with
-    pick = [F.min(F.struct(F.xxhash64("gram", "vertex", F.lit(k)).alias("order"), "vertex"))["vertex"].alias(f"leader{k}")
-            for k in range(LEADERS)]
-    shared = grams.groupBy("gram").agg(F.count("*").alias("n"), *pick).where(F.col("n") > 1)
-    shared = join_spread(grams, shared, ["gram"], "vertex").checkpoint()
+    several = grams.groupBy("gram").count().where(F.col("count") > 1).select("gram")
+    shared = join_spread(grams, several, ["gram"], "vertex").checkpoint()
+    leaders = shared.groupBy("gram").agg(*[
+        F.min(F.struct(F.xxhash64("gram", "vertex", F.lit(k)).alias("order"), "vertex"))["vertex"].alias(f"leader{k}")
+        for k in range(LEADERS)])
+
     leader = F.explode(F.array(*[f"leader{k}" for k in range(LEADERS)])).alias("leader")
-    to_leader = (shared.select("vertex", leader).where(F.col("leader") != F.col("vertex"))
+    to_leader = (join_spread(shared, leaders, ["gram"], "vertex").select("vertex", leader).where(F.col("leader") != F.col("vertex"))
                  .select(F.least("leader", "vertex").alias("a"), F.greatest("leader", "vertex").alias("b")).distinct())
     pairs = (to_leader.join(info.alias("x"), F.col("a") == F.col("x.vertex"))
              .join(info.alias("y"), (F.col("b") == F.col("y.vertex")) & _possible("x", "y", percent))

@@ -33,8 +33,8 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE + "+"), "")
 
 
-#: Join keys over which the rows of one key value are dealt.
-SALTS = 8
+#: Join keys over which the rows of one key value are dealt; each takes a copy of ``groups``.
+SALTS = 2
 
 
 def join_spread(rows: DataFrame, groups: DataFrame, keys: list[str], by: str, how: str = "inner") -> DataFrame:

@@ -6,8 +6,10 @@ All n-grams stand in one global order: by hash, the most common ones last.
 2. Two linked sets share one of the first few n-grams of each (how few follows
    from the threshold), so only those are exchanged. No pair is missed.
 3. Vertices that share such an n-gram are first compared with a few of them
-   only; afterwards pairs are formed between vertices not yet known to be
-   connected. A large group of near copies so costs a few pairs per member.
+   only, each with the likeliest; afterwards pairs are formed between vertices
+   not yet known to be connected, and of those between two groups the
+   likeliest comes first. A large group of near copies so costs a few pairs
+   per member.
 4. A pair goes on if its sizes, a parity bitmap of both sets and, for long
    texts, the number of n-grams in many small ranges of hashes leave room for
    the threshold; no such test can reject a linked pair.
@@ -111,6 +113,11 @@ def _fragments(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordB
                                              ["vertex", "fragment", "grams"])
 
 
+def _differing(a: str, b: str) -> Column:
+    """Bits that differ between two bitmaps."""
+    return sum((F.bit_count(F.col(f"{a}.{w}").bitwiseXOR(F.col(f"{b}.{w}"))) for w in BITS), start=F.lit(0))
+
+
 def _possible(a: str, b: str, percent: int) -> Column:
     """Whether sizes and bitmaps leave room for the threshold.
 
@@ -118,9 +125,8 @@ def _possible(a: str, b: str, percent: int) -> Column:
     (x + y) (100 - percent) / (100 + percent) n-grams, and bitmaps never differ in more bits.
     """
     x, y = F.col(f"{a}.size"), F.col(f"{b}.size")
-    differing = sum((F.bit_count(F.col(f"{a}.{w}").bitwiseXOR(F.col(f"{b}.{w}"))) for w in BITS), start=F.lit(0))
     return ((100 * F.least(x, y) >= percent * F.greatest(x, y))
-            & (differing * (100 + percent) <= (x + y) * (100 - percent)))
+            & (_differing(a, b) * (100 + percent) <= (x + y) * (100 - percent)))
 
 
 def _texts(some: DataFrame, vertices: DataFrame, docs: DataFrame) -> DataFrame:
@@ -200,11 +206,13 @@ def linked_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         for k in range(LEADERS)])
 
     leader = F.explode(F.array(*[f"leader{k}" for k in range(LEADERS)])).alias("leader")
-    to_leader = (join_spread(shared, leaders, ["gram"], "vertex").select("vertex", leader).where(F.col("leader") != F.col("vertex"))
-                 .select(F.least("leader", "vertex").alias("a"), F.greatest("leader", "vertex").alias("b")).distinct())
-    pairs = (to_leader.join(info.alias("x"), F.col("a") == F.col("x.vertex"))
-             .join(info.alias("y"), (F.col("b") == F.col("y.vertex")) & _possible("x", "y", percent))
-             .select("a", "b", F.col("x.size").alias("size_a"), F.col("y.size").alias("size_b")))
+    to_leader = (join_spread(shared, leaders, ["gram"], "vertex").select("vertex", leader)
+                 .where(F.col("leader") != F.col("vertex")).distinct())
+    likeliest = F.min(F.struct(_differing("x", "y").alias("bits"), F.col("leader").alias("b"), F.col("y.size").alias("size_b")))
+    pairs = (to_leader.join(info.alias("x"), "vertex")
+             .join(info.withColumnRenamed("vertex", "leader").alias("y"), "leader").where(_possible("x", "y", percent))
+             .groupBy(F.col("vertex").alias("a"), F.col("x.size").alias("size_a")).agg(likeliest.alias("to"))
+             .select("a", "to.b", "size_a", "to.size_b"))
     links = _linked(pairs, vertices, docs, n, percent).checkpoint()
 
     known = components(links)
@@ -215,9 +223,17 @@ def linked_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     members = join_spread(members, mixed, ["gram"], "vertex").join(info, "vertex")
     across = (members.alias("x").join(members.alias("y"), (F.col("x.gram") == F.col("y.gram"))
                                       & (F.col("x.root") < F.col("y.root")) & _possible("x", "y", percent))
-              .select(F.col("x.vertex").alias("a"), F.col("y.vertex").alias("b"),
-                      F.col("x.size").alias("size_a"), F.col("y.size").alias("size_b")).distinct())
-    links = links.unionAll(_linked(across, vertices, docs, n, percent))
+              .select(F.col("x.vertex").alias("a"), F.col("y.vertex").alias("b"), F.col("x.size").alias("size_a"),
+                      F.col("y.size").alias("size_b"), F.col("x.root").alias("low"), F.col("y.root").alias("high"),
+                      _differing("x", "y").alias("bits")).distinct().checkpoint())
+    pair = ["a", "b", "size_a", "size_b"]
+    best = across.groupBy("low", "high").agg(F.min(F.struct("bits", *pair)).alias("best")).select("best.*").select(pair)
+    links = links.unionAll(_linked(best, vertices, docs, n, percent)).checkpoint()
+    known = components(links)
+    root = lambda end: known.select(F.col("vertex").alias(end), F.col("root").alias(f"root_{end}"))
+    apart = F.coalesce("root_a", "a") != F.coalesce("root_b", "b")
+    rest = across.join(root("a"), "a", "left").join(root("b"), "b", "left").where(apart).select(pair)
+    links = links.unionAll(_linked(rest, vertices, docs, n, percent))
 
     named = (classes.join(components(links), "vertex", "left")
              .withColumn("root", F.coalesce("root", "vertex")))

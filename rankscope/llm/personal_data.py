@@ -22,27 +22,52 @@ KINDS = ("email", "ip", "card", "phone", "other")
 #: Repeats are possessive where nothing after them could need a character back.
 EMAIL = r"([A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)"
 IP = r"([0-9]++\.[0-9]++\.[0-9]++\.[0-9]++)"
-CARD = r"([0-9](?:[\x20-]?[0-9])++)"
+#: Shorter runs of digits can't hold a card number; a longer one is taken whole.
+CARD = r"([0-9](?:[\x20-]?[0-9]){11,}+)"
 PHONE = r"(\+[0-9][\x20().0-9-]+[0-9])"
 #: A run of visible characters with a digit or an @ in it, without signs at its ends.
 IDENTIFIER = r"((?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]{0,64}+[0-9@](?:[^\x20\x09-\x0D]*[\p{L}0-9])?)"
 
+#: Matches of a text that are gathered at a time; characters before a match that may be its context.
+RUN, BEFORE = 256, 40
 #: Rounds of scoring; least score of a pattern and of an instance; least known instances of a pattern.
 ROUNDS, TRUST, LEAST_KNOWN = 3, 0.8, 5
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _last(text: Column) -> Column:
+    return F.right(text, F.lit(BEFORE))
+
+
 def _spans(text: Column, pattern: str) -> Column:
-    """Start, end (exclusive) and value of each match, leftmost first, in code points."""
+    """Start, end (exclusive), value and the characters before each match, leftmost first, in code points."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(1))
     between = F.split(text, pattern)
     steps = F.arrays_zip(found.alias("value"), F.slice(between, F.lit(1), F.size(found)).alias("gap"))
-    nothing = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    span = "struct<start:int,end:int,value:string,before:string>"
+
     def add(seen: Column, step: Column) -> Column:
         start = seen["at"] + F.char_length(step["gap"])
         end = start + F.char_length(step["value"])
-        return F.struct(end.alias("at"), F.concat(seen["spans"], F.array(
-            F.struct(start.alias("start"), end.alias("end"), step["value"].alias("value")))).alias("spans"))
-    return F.aggregate(steps, F.struct(F.lit(0).alias("at"), nothing.alias("spans")), add, lambda seen: seen["spans"])
+        before = _last(F.concat(seen["tail"], step["gap"]))
+        return F.struct(end.alias("at"), _last(F.concat(before, step["value"])).alias("tail"), F.concat(seen["spans"], F.array(
+            F.struct(start.alias("start"), end.alias("end"), step["value"].alias("value"), before.alias("before")))).alias("spans"))
+
+    def add_run(seen: Column, run: Column) -> Column:
+        last = F.get(seen, F.size(seen) - 1)
+        begin = F.struct(F.coalesce(last["at"], F.lit(0)).alias("at"), F.coalesce(last["tail"], F.lit("")).alias("tail"),
+                         F.array().cast(f"array<{span}>").alias("spans"))
+        return F.concat(seen, F.array(F.aggregate(run, begin, add)))
+
+    # Adding to an array copies it, so matches are gathered in runs of RUN.
+    runs = _once(steps, lambda steps: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(steps), F.lit(1)), F.lit(RUN)), lambda k: F.slice(steps, k, RUN)))
+    none = F.array().cast(f"array<struct<at:int,tail:string,spans:array<{span}>>>")
+    return F.flatten(F.aggregate(runs, none, add_run)["spans"])
 
 
 def _digits(value: Column) -> Column:
@@ -85,14 +110,13 @@ def known_forms(text: Column) -> Column:
 
 def _candidates(rows: DataFrame) -> DataFrame:
     """Identifier-like runs with their pattern, and whether they touch a known form."""
-    each = (rows.where(F.col("body").rlike("[0-9@]"))
-            .select("row", "body", "known", F.explode(_spans(F.col("body"), IDENTIFIER)).alias("s")))
-    before = F.lower(F.substring("body", F.greatest(F.col("s.start") - 39, F.lit(1)), F.least(F.col("s.start"), F.lit(40))))
-    context = F.regexp_extract(before, r"([^\x20\x09-\x0D]+[\x20\x09-\x0D]+[^\x20\x09-\x0D]+)[\x20\x09-\x0D]*$", 1)
-    shape = F.regexp_replace(F.regexp_replace(F.col("s.value"), r"\p{L}+", "a"), "[0-9]+", "9")
-    touches = F.exists("known", lambda k: (k["start"] < F.col("s.end")) & (F.col("s.start") < k["end"]))
-    return each.select("row", F.col("s.start").alias("start"), F.col("s.end").alias("end"), F.lower("s.value").alias("value"),
-                       context.alias("context"), shape.alias("shape"), touches.alias("seed"))
+    marked = _once(F.col("known"), lambda known: F.transform(_spans(F.col("body"), IDENTIFIER), lambda s: F.struct(
+        "row", s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), s["before"].alias("before"),
+        F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])).alias("seed"))))
+    each = rows.where(F.col("body").rlike("[0-9@]")).select(F.inline(marked))
+    context = F.regexp_extract(F.lower("before"), r"([^\x20\x09-\x0D]+[\x20\x09-\x0D]+[^\x20\x09-\x0D]+)[\x20\x09-\x0D]*$", 1)
+    shape = F.regexp_replace(F.regexp_replace("value", r"\p{L}+", "a"), "[0-9]+", "9")
+    return each.select("row", "start", "end", F.lower("value").alias("value"), context.alias("context"), shape.alias("shape"), "seed")
 
 
 def _trusted(candidates: DataFrame) -> DataFrame:

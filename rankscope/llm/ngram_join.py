@@ -42,6 +42,8 @@ BITMAP = 8
 CELLS, LONG = 1024, 1000
 #: N-grams that come last in the order, at most: those among the first of many texts.
 COMMON, MANY = 100_000, 50
+#: Counters that n-grams share to find the common ones; more than twice COMMON, so few others get as high.
+COUNTERS = 1 << 18
 #: Members of each n-gram's group that the others are compared with first.
 LEADERS = 3
 BITS = [f"bits{k}" for k in range(BITMAP)]
@@ -149,9 +151,11 @@ def _linked(pairs: DataFrame, vertices: DataFrame, docs: DataFrame, n: int, perc
     sets = (_texts(ends, vertices, docs)
             .mapInArrow(partial(_fragments, n=n), "vertex long, fragment int, grams array<long>")
             .dropDuplicates(["vertex", "fragment"]))
+    # Pairs are spread over the fragments first, so both joins find the sets as they lie, dealt by vertex and fragment.
     x = sets.select(F.col("vertex").alias("a"), "fragment", F.col("grams").alias("grams_a"))
     y = sets.select(F.col("vertex").alias("b"), "fragment", F.col("grams").alias("grams_b"))
-    common = (pairs.join(x, "a").join(y, ["b", "fragment"])
+    spread = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))))
+    common = (spread.join(x, ["a", "fragment"]).join(y, ["b", "fragment"])
               .groupBy("a", "b", "size_a", "size_b")
               .agg(F.sum(F.size(F.array_intersect("grams_a", "grams_b"))).alias("common")))
     return common.where(F.col("common") * (100 + percent) >= percent * (F.col("size_a") + F.col("size_b"))).select("a", "b")
@@ -190,7 +194,10 @@ def linked_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
 
     # the most common n-grams, of which there can be no more than COMMON, go to the end of the order
     many = max(MANY, (rows.agg(F.sum(F.size("first"))).first()[0] or 0) // COMMON)
-    common = grams.groupBy("gram").count().where(F.col("count") > many).select("gram").checkpoint()
+    cell = grams.withColumn("cell", F.pmod("gram", F.lit(COUNTERS)))
+    crowded = cell.groupBy("cell").count().where(F.col("count") > many).select("cell")  # no more than COMMON either
+    common = (cell.join(F.broadcast(crowded), "cell").groupBy("gram").count()
+              .where(F.col("count") > many).select("gram").checkpoint())
     hot = np.sort(np.array([r.gram for r in common.collect()], np.int64).view(np.uint64))
     touched = grams.join(F.broadcast(common), "gram").select("vertex").distinct().checkpoint()
     again = _texts(touched, vertices, docs).mapInArrow(

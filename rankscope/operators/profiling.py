@@ -194,6 +194,8 @@ def categorical_profile(df: DataFrame, cols: Sequence[str] | None = None,
         F.count(F.lit(1)).alias("distinct_with_null"),
         F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)).alias("non_null_count"),
         F.sum("n").alias("_rows"))
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    per = names.join(per, "column_name", "left").fillna(0)
     return per.select("column_name", role_map[F.col("column_name")].alias("role"), "distinct_with_null",
                       F.col("non_null_count").cast("bigint").alias("non_null_count"),
                       _fraction(F.col("_rows") - F.col("non_null_count"), "_rows").alias("null_fraction"))
@@ -371,10 +373,14 @@ def density(values: DataFrame, col: str, points: int = 200, bins: int = 30) -> D
                   F.min("v").alias("lo"), F.max("v").alias("hi"))
     n, s = stats.select("n").scalar(), stats.select("s").scalar()
     lo, hi = stats.select("lo").scalar(), stats.select("hi").scalar()
-    h = s * F.pow(n.cast("double"), F.lit(-0.2))
+    spread = (n >= 2) & (s > 0)
+    h = F.when(spread, s * F.pow(n.cast("double"), F.lit(-0.2))).otherwise(1.0)
     step = (hi - lo) / F.lit(float(points - 1))
-    counted = (v.groupBy("v").agg(F.count(F.lit(1)).cast("double").alias("c"))
-               .select("*", lo.alias("_lo"), step.alias("_step"), h.alias("_h")))
+    # a value that counts nothing, as vectors can't be summed over no rows
+    nothing = v.sparkSession.range(1).select(F.lit(0.0).alias("v"), F.lit(0.0).alias("c"))
+    zero = F.lit(0.0)
+    counted = (v.groupBy("v").agg(F.count(F.lit(1)).cast("double").alias("c")).unionAll(nothing)
+               .select("*", F.coalesce(lo, zero).alias("_lo"), F.coalesce(step, zero).alias("_step"), h.alias("_h")))
     kernel_row = F.transform(
         F.sequence(F.lit(0), F.lit(points - 1)),
         lambda j: F.col("c") * F.exp(-F.pow(F.col("_lo") + j * F.col("_step") - F.col("v"), 2)
@@ -383,8 +389,8 @@ def density(values: DataFrame, col: str, points: int = 200, bins: int = 30) -> D
               .agg(Summarizer.sum(F.col("k")).alias("k"))
               .select(F.posexplode(vector_to_array("k")).alias("point", "ksum")))
     width = (hi - lo) / F.lit(float(bins))
-    dens = n * width * (F.lit(1.0) / (n * h * F.lit(math.sqrt(2 * math.pi)))) * F.col("ksum")
-    return (summed.where((n >= 2) & (s > 0))
+    dens = n * width * F.try_divide(F.lit(1.0), n * h * F.lit(math.sqrt(2 * math.pi))) * F.col("ksum")
+    return (summed.where(spread)
             .select(F.col("point").cast("int").alias("point"), (lo + F.col("point") * step).alias("x"),
                     dens.alias("density")))
 

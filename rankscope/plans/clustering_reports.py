@@ -74,7 +74,7 @@ def write_market_centroids(spark: SparkSession, tables_dir: str, out_dir: str) -
     cent = centroids_of(spark, tables_dir)
     partitioned, merged = f"{out_dir}/centroids_by_market", f"{out_dir}/centroids"
     write_partitioned(cent, partitioned, "region")
-    compact(spark, partitioned, merged, files=1)
+    compact(spark, partitioned, merged, CENTROID_SCHEMA)
     table = spark.read.schema(CENTROID_SCHEMA).parquet(merged).select("region", "n_rows", "n_vectors", "centroid")
     return CentroidTables(partitioned, merged, table)
 

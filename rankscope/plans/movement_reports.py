@@ -350,7 +350,7 @@ def tune_tree_grid(spark: SparkSession, tables_dir: str, folds: int = 5, paralle
     # Each tree level is one job over every partition: size the partitions to
     # the data so small inputs do not pay for hundreds of empty tasks.
     n_rows = job.train.count()
-    parts = max(1, min(spark.sparkContext.defaultParallelism, -(-n_rows // rows_per_partition)))
+    parts = max(1, -(-n_rows // rows_per_partition))
     rows = assembled.repartition(parts).persist()
     tree = DecisionTreeClassifier(featuresCol="features", labelCol=features.LABEL, impurity="gini",
                                   seed=classify.SEED)

@@ -67,8 +67,12 @@ def write_partitioned(df: DataFrame, path: str, by: list[str] | str) -> None:
        .partitionBy(*cols).parquet(path))
 
 
-def compact(spark: SparkSession, src: str, dst: str, files: int = 1) -> DataFrame:
-    """Merge a partitioned output into ``files`` files at a new path ``dst``."""
-    merged = spark.read.parquet(src)
+def compact(spark: SparkSession, src: str, dst: str, schema: StructType | str, files: int = 1) -> DataFrame:
+    """Merge a partitioned output into ``files`` files at a new path ``dst``.
+
+    ``schema`` gives the types of the partition keys too: folder names don't
+    tell the text ``01`` from the number 1.
+    """
+    merged = spark.read.schema(schema).parquet(src)
     merged.coalesce(files).write.mode("errorifexists").parquet(dst)
     return spark.read.parquet(dst)

@@ -4,15 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import glob
 import math
 import os
 import tempfile
 
 import pytest
 
-TABLES = ("chart_entries", "chart_drops", "text_vectors", "markets", "countries")
-
-
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
@@ -51,10 +49,9 @@ def duck_rows(folder: str, sql: str):
     import duckdb
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for path in glob.glob(os.path.join(folder, "*.parquet")):
+        name = os.path.basename(path).removesuffix(".parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
     types = [str(d[1]) for d in cur.description]

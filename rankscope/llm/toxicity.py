@@ -49,6 +49,11 @@ def learn_lexicon(sample: DataFrame) -> dict[str, float]:
     return {r.term: r.weight for r in rows}
 
 
+def _three(a, b, c):
+    """Three bytes as a number below 65,536, equal ones as the same."""
+    return ((a << 16 | b << 8 | c) * 40503 >> 8) & 0xFFFF
+
+
 class Lexicon:
     """A trie of terms that answers which of them lie within one edit of a word."""
 
@@ -59,11 +64,17 @@ class Lexicon:
             for letter in term:
                 node = node.setdefault(letter, {})
             node[""] = term
-        #: Two edits would be needed to change both the first and the last two bytes of a term.
-        self.heads, self.tails = np.zeros(1 << 16, bool), np.zeros(1 << 16, bool)
+        #: Two edits would be needed to change both the first and the last letters of a term: two
+        #: and three letters if it has five, three and three if it has more; shorter ones aren't misspelled.
+        self.heads, self.long_heads, self.tails = (np.zeros(1 << 16, bool) for _ in range(3))
         for term in terms:
-            raw = term.encode()
-            self.heads[raw[0] << 8 | raw[1]] = self.tails[raw[-2] << 8 | raw[-1]] = True
+            raw = np.frombuffer(term.encode(), np.uint8).astype(np.int64)
+            if len(term) > FUZZY_FROM:
+                self.long_heads[_three(*raw[:3])] = True
+            else:
+                self.heads[raw[0] << 8 | raw[1]] = True
+            if len(term) >= FUZZY_FROM:
+                self.tails[_three(*raw[-3:])] = True
         sizes = [len(term.encode()) for term in terms] or [0]
         self.least, self.most = min(sizes) - 4, max(sizes) + 4
         self.known: dict[int, int] = {}
@@ -106,11 +117,12 @@ def _features(texts: pa.Array, lexicon: Lexicon) -> pa.Array:
         inside[1:-1] |= _MASK[data[1:-1]] & inside[:-2] & inside[2:]
     at, to = runs(inside, offsets)
     size = to - at
-    fits = (size >= max(2, lexicon.least)) & (size <= lexicon.most)
+    fits = (size >= max(3, lexicon.least)) & (size <= lexicon.most)
     at, to = at[fits], to[fits]
     low = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.int64)
     if len(at):
-        fits = lexicon.heads[low[at] << 8 | low[at + 1]] | lexicon.tails[low[to - 2] << 8 | low[to - 1]]
+        fits = (lexicon.heads[low[at] << 8 | low[at + 1]] | lexicon.long_heads[_three(low[at], low[at + 1], low[at + 2])]
+                | lexicon.tails[_three(low[to - 3], low[to - 2], low[to - 1])])
         at, to = at[fits], to[fits]
     keys, first, which = np.unique(run_hashes(data, at, to, CASELESS), return_index=True, return_inverse=True)
     raw = data.tobytes()

@@ -21,7 +21,7 @@ TOXIC = 0.5
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below TOXIC; the model learns from the folder's labels."""
-    scored = toxicity.fitted(spark, sf_dir).score(docs.select(F.struct(*docs.columns).alias("doc"), "text"))
+    scored = toxicity.fitted(spark, sf_dir).score(docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("doc"), "text"))
     return scored.where(F.col("score") < TOXIC).select("doc.*")
 
 
@@ -37,7 +37,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, in an order that keeps the sources at their target weights."""
-    mixed = mixing.mix(docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "source"), mixing.target_weights(docs))
+    mixed = mixing.mix(docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("doc"), "doc_id", "source"), mixing.target_weights(docs))
     return mixing.in_order(mixed).select("doc.*")
 
 

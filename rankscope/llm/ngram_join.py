@@ -262,9 +262,10 @@ def without_near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataF
     Of rows that repeat an id and its text one stays. Rows without an id or
     without words stay.
     """
+    columns = [f"`{c}`" for c in docs.columns]
     groups = linked_groups(docs, n, percent).where(F.col("doc_id").isNotNull()).checkpoint()
     copies = small_dimension(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct())
     repeated = small_dimension(groups.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id"))
-    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
-    return (kept.join(repeated, "doc_id", "left_anti").select(docs.columns)
-            .unionAll(kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])))
+    kept = docs.join(copies, "doc_id", "left_anti").select(columns)
+    return (kept.join(repeated, "doc_id", "left_anti").select(columns)
+            .unionAll(kept.join(repeated, "doc_id", "left_semi").select(columns).dropDuplicates(["doc_id", "text"])))

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from rankscope.operators.relational import small_dimension
 from rankscope.session import work_dir
 
-from .components import components
+from .components import components, settled
 from .tables import join_spread, read
 from .words import mix, shingle_sets, text_bytes
 
@@ -144,9 +144,9 @@ def _linked(pairs: DataFrame, vertices: DataFrame, docs: DataFrame, n: int, perc
     x = vertices.where(F.col("cells").isNotNull()).select(F.col("vertex").alias("a"), F.col("cells").alias("cells_a"))
     y = vertices.where(F.col("cells").isNotNull()).select(F.col("vertex").alias("b"), F.col("cells").alias("cells_b"))
     most = F.aggregate(F.zip_with("cells_a", "cells_b", lambda m, n: F.least(m, n)), F.lit(0), lambda total, n: total + n)
-    pairs = (pairs.join(x, "a", "left").join(y, "b", "left")
-             .where(F.coalesce(most * (100 + percent) >= percent * (F.col("size_a") + F.col("size_b")), F.lit(True)))
-             .select("a", "b", "size_a", "size_b").checkpoint())
+    pairs = settled(pairs.join(x, "a", "left").join(y, "b", "left")
+                    .where(F.coalesce(most * (100 + percent) >= percent * (F.col("size_a") + F.col("size_b")), F.lit(True)))
+                    .select("a", "b", "size_a", "size_b"))
     ends = pairs.select(F.col("a").alias("vertex")).unionAll(pairs.select("b")).distinct()
     sets = (_texts(ends, vertices, docs)
             .mapInArrow(partial(_fragments, n=n), "vertex long, fragment int, grams array<long>")
@@ -183,9 +183,9 @@ def linked_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     rows = spark.read.parquet(path)
 
     same = ["size", "digest", "digest2"]
-    classes = (rows.where(F.col("size") > 0).groupBy(*same)
-               .agg(F.min("row").alias("vertex"), F.min("doc_id").alias("name")).checkpoint())
-    copies = rows.select("row").join(classes.select(F.col("vertex").alias("row")), "row", "left_anti").checkpoint()
+    classes = settled(rows.where(F.col("size") > 0).groupBy(*same)
+                      .agg(F.min("row").alias("vertex"), F.min("doc_id").alias("name")))
+    copies = settled(rows.select("row").join(classes.select(F.col("vertex").alias("row")), "row", "left_anti"))
     own = rows.join(small_dimension(copies), "row", "left_anti").withColumnRenamed("row", "vertex")
     vertices = own.select("vertex", "doc_id", "text_hash", "size", "cells", *BITS).checkpoint()
     info = vertices.select("vertex", "size", *BITS)
@@ -196,10 +196,10 @@ def linked_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     many = max(MANY, (rows.agg(F.sum(F.size("first"))).first()[0] or 0) // COMMON)
     cell = grams.withColumn("cell", F.pmod("gram", F.lit(COUNTERS)))
     crowded = cell.groupBy("cell").count().where(F.col("count") > many).select("cell")  # no more than COMMON either
-    common = (cell.join(F.broadcast(crowded), "cell").groupBy("gram").count()
-              .where(F.col("count") > many).select("gram").checkpoint())
+    common = settled(cell.join(F.broadcast(crowded), "cell").groupBy("gram").count()
+                     .where(F.col("count") > many).select("gram"))
     hot = np.sort(np.array([r.gram for r in common.collect()], np.int64).view(np.uint64))
-    touched = grams.join(F.broadcast(common), "gram").select("vertex").distinct().checkpoint()
+    touched = settled(grams.join(F.broadcast(common), "gram").select("vertex").distinct())
     again = _texts(touched, vertices, docs).mapInArrow(
         partial(_reordered, n=n, percent=percent, common=hot), "vertex long, first array<long>").checkpoint()
     grams = (first.join(small_dimension(touched), "vertex", "left_anti").unionAll(again)
@@ -220,7 +220,7 @@ def linked_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
              .join(info.withColumnRenamed("vertex", "leader").alias("y"), "leader").where(_possible("x", "y", percent))
              .groupBy(F.col("vertex").alias("a"), F.col("x.size").alias("size_a")).agg(likeliest.alias("to"))
              .select("a", "to.b", "size_a", "to.size_b"))
-    links = _linked(pairs, vertices, docs, n, percent).checkpoint()
+    links = settled(_linked(pairs, vertices, docs, n, percent))
 
     known = components(links)
     members = (shared.select("gram", "vertex").join(known, "vertex", "left")
@@ -228,14 +228,14 @@ def linked_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     mixed = (members.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high"))
              .where(F.col("low") != F.col("high")).select("gram"))
     members = join_spread(members, mixed, ["gram"], "vertex").join(info, "vertex")
-    across = (members.alias("x").join(members.alias("y"), (F.col("x.gram") == F.col("y.gram"))
+    across = settled(members.alias("x").join(members.alias("y"), (F.col("x.gram") == F.col("y.gram"))
                                       & (F.col("x.root") < F.col("y.root")) & _possible("x", "y", percent))
               .select(F.col("x.vertex").alias("a"), F.col("y.vertex").alias("b"), F.col("x.size").alias("size_a"),
                       F.col("y.size").alias("size_b"), F.col("x.root").alias("low"), F.col("y.root").alias("high"),
-                      _differing("x", "y").alias("bits")).distinct().checkpoint())
+                      _differing("x", "y").alias("bits")).distinct())
     pair = ["a", "b", "size_a", "size_b"]
     best = across.groupBy("low", "high").agg(F.min(F.struct("bits", *pair)).alias("best")).select("best.*").select(pair)
-    links = links.unionAll(_linked(best, vertices, docs, n, percent)).checkpoint()
+    links = settled(links.unionAll(_linked(best, vertices, docs, n, percent)))
     known = components(links)
     root = lambda end: known.select(F.col("vertex").alias(end), F.col("root").alias(f"root_{end}"))
     apart = F.coalesce("root_a", "a") != F.coalesce("root_b", "b")

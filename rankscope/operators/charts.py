@@ -121,3 +121,18 @@ def movement_dataset(rows: DataFrame, series: str = "show_name", title: str = "e
         base_language("language").alias("base_language"),
         "times_in_top_200_episode", "total_episodes_per_show", "total_times_in_top_200",
         "avg_times_in_top_200_per_show")
+
+
+def missing_days(df: DataFrame, by: str = "region", date: str = "date") -> DataFrame:
+    """Runs of days without any row of a ``by`` value, between the first and last
+    day of the whole table: first and last missing day, length, and whether the
+    run reaches the table's last day. The window sees one row per value and day."""
+    start, end = df.agg(F.min(date)).scalar(), df.agg(F.max(date)).scalar()
+    days = df.select(by, F.col(date).alias("day")).distinct()
+    outside = F.explode(F.array(F.date_sub(start, 1), F.date_add(end, 1))).alias("day")
+    bounded = days.unionAll(days.select(by).distinct().select(by, outside))
+    gaps = bounded.select(by, F.date_add(F.lag("day").over(Window.partitionBy(by).orderBy("day")), 1).alias("gap_start"),
+                          F.date_sub("day", 1).alias("gap_end"))
+    return gaps.where(F.col("gap_start") <= F.col("gap_end")).select(
+        by, "gap_start", "gap_end", (F.datediff("gap_end", "gap_start") + 1).alias("days"),
+        (F.col("gap_end") == end).alias("at_end"))

@@ -31,7 +31,7 @@ def observation_end(df: DataFrame, date: str = "date") -> Column:
 
 def spells(df: DataFrame, keys: Sequence[str] = SPELL_KEYS, date: str = "date", rank: str = "rank",
            move: str = "chartRankMove", entry: str = "NEW", end: Column | None = None,
-           fields: Sequence[str] = FIRST_ROW_FIELDS) -> DataFrame:
+           fields: Sequence[str] = FIRST_ROW_FIELDS, also: Sequence[Column] = ()) -> DataFrame:
     """One row per key: first and last date, duration with holes, distinct
     days charted, drop-out event, and the first row's rank, entry flag and
     covariates.
@@ -39,7 +39,8 @@ def spells(df: DataFrame, keys: Sequence[str] = SPELL_KEYS, date: str = "date",
     ``event`` is 1 when the last date is before ``end`` (by default the
     table's last date), else 0 (censored). The first row is the row on the
     first date with the smallest rank; an entry row wins ties. Rows with a
-    NULL key are dropped. Covariates in ``fields`` are carried when present.
+    NULL key are dropped. Covariates in ``fields`` are carried when present;
+    ``also`` adds named aggregates over all rows of the key.
     """
     keys = list(keys)
     end = observation_end(df, date) if end is None else end
@@ -50,7 +51,8 @@ def spells(df: DataFrame, keys: Sequence[str] = SPELL_KEYS, date: str = "date",
     base = df.where(_all_not_null(keys))
     agg = base.groupBy(*keys).agg(
         F.min(date).alias("first_date"), F.max(date).alias("last_date"),
-        F.size(F.collect_set(date)).alias("days_on_chart"), F.min(first).alias("_first"))
+        F.size(F.collect_set(date)).alias("days_on_chart"), F.min(first).alias("_first"), *also)
+    added = agg.columns[len(agg.columns) - len(also):]
     return agg.select(
         *keys, "first_date", "last_date",
         (F.datediff("last_date", "first_date") + 1).alias("duration"),
@@ -58,7 +60,7 @@ def spells(df: DataFrame, keys: Sequence[str] = SPELL_KEYS, date: str = "date",
         F.when(F.col("last_date") < end, 1).otherwise(0).alias("event"),
         F.col("_first.first_rank").alias("first_rank"),
         (~F.col("_first._not_entry")).alias("first_is_new"),
-        *[F.col(f"_first.{f}").alias(f) for f in extra])
+        *[F.col(f"_first.{f}").alias(f) for f in extra], *added)
 
 
 def _all_not_null(keys: Sequence[str]) -> Column:
@@ -104,16 +106,18 @@ def entry_cohort(spell_df: DataFrame, start, any_entry: bool = False) -> DataFra
 
 def first_entries(df: DataFrame, keys: Sequence[str] = SPELL_KEYS, date: str = "date",
                   rank: str = "rank", move: str = "chartRankMove", entry: str = "NEW",
-                  released: str = "release_date") -> DataFrame:
+                  released: str = "release_date", also: Sequence[str] = ()) -> DataFrame:
     """The earliest entry row per key: entry date, its smallest rank, and the
-    smallest release date among that day's entry rows. Later re-entries are
-    ignored; keys without entry rows are absent."""
+    smallest release date (and value of each column in ``also``) among that
+    day's entry rows. Later re-entries are ignored; keys without entry rows
+    are absent."""
     keys = list(keys)
     rows = df.where((F.col(move) == F.lit(entry)) & _all_not_null(keys))
-    per_day = rows.groupBy(*keys, date).agg(F.min(rank).alias("r"), F.min(released).alias("rel"))
-    first = per_day.groupBy(*keys).agg(F.min(F.struct(date, "r", "rel")).alias("_f"))
+    per_day = rows.groupBy(*keys, date).agg(F.min(rank).alias("r"), F.min(released).alias("rel"),
+                                             *[F.min(c).alias(c) for c in also])
+    first = per_day.groupBy(*keys).agg(F.min(F.struct(date, "r", "rel", *also)).alias("_f"))
     return first.select(*keys, F.col(f"_f.{date}").alias("entry_date"),
-                        F.col("_f.r").alias("entry_rank"), F.col("_f.rel").alias(released))
+                        F.col("_f.r").alias("entry_rank"), F.col("_f.rel").alias(released), *[F.col(f"_f.{c}").alias(c) for c in also])
 
 
 def with_time_to_entry(entries: DataFrame, released: str = "release_date") -> DataFrame:

@@ -195,3 +195,20 @@ def surplus_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chart rows stored more than once, with their surplus copies."""
     df = read_table(spark, tables_dir, CHART_ENTRIES)
     return cleaning.surplus_duplicates(df, ["date", "region", "rank", "episodeUri"])
+
+
+MISSING_CHART_DAYS_SQL = """
+WITH span AS (SELECT MIN(date) AS first_day, MAX(date) AS last_day FROM chart_entries),
+calendar AS (SELECT CAST(UNNEST(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS day FROM span),
+missing AS (SELECT r.region, c.day FROM (SELECT DISTINCT region FROM chart_entries) r, calendar c
+            WHERE NOT EXISTS (SELECT 1 FROM chart_entries e WHERE e.region = r.region AND e.date = c.day)),
+runs AS (SELECT region, day, day - CAST(ROW_NUMBER() OVER (PARTITION BY region ORDER BY day) AS INT) AS run FROM missing)
+SELECT region, MIN(day) AS gap_start, MAX(day) AS gap_end, CAST(COUNT(*) AS INT) AS days,
+       MAX(day) = (SELECT last_day FROM span) AS at_end
+FROM runs GROUP BY region, run
+"""
+
+
+def missing_chart_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of days on which a market has no chart; one at the end makes its episodes look dropped out."""
+    return charts.missing_days(read_table(spark, tables_dir, CHART_ENTRIES))

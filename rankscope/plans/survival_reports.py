@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankscope.functions.columns import base_language, ratio_to_step
 from rankscope.operators import aft, survival
 from rankscope.operators.profiling import histogram
 from rankscope.operators.relational import small_dimension
@@ -30,7 +31,7 @@ def _chart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def chart_spells_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return survival.spells(_chart(spark, tables_dir))
+    return survival.spells(_chart(spark, tables_dir), fields=())
 
 
 def cohort_of(spark: SparkSession, tables_dir: str, start: str = COHORT_START) -> DataFrame:
@@ -71,6 +72,28 @@ def chart_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
         "first_rank", "first_is_new")
 
 
+SHOW_SPELLS_SQL = """
+WITH s AS (SELECT showUri, region, MIN(date) AS first_date, MAX(date) AS last_date,
+                  COUNT(DISTINCT date) AS days, COUNT(DISTINCT episodeUri) AS n_episodes
+           FROM chart_entries WHERE showUri IS NOT NULL AND region IS NOT NULL GROUP BY showUri, region)
+SELECT showUri, region, first_date, last_date, CAST(last_date - first_date + 1 AS INT) AS duration,
+       CAST(days AS INT) AS days_on_chart, n_episodes,
+       CASE WHEN last_date < (SELECT MAX(date) FROM chart_entries) THEN 1 ELSE 0 END AS event,
+       (SELECT MIN(c.rank) FROM chart_entries c
+        WHERE c.showUri = s.showUri AND c.region = s.region AND c.date = s.first_date) AS first_rank
+FROM s
+"""
+
+
+def show_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each show's stay in each market's chart, through any of its episodes: a
+    daily show enters with a new episode each day, so its episodes' spells are short."""
+    episodes = F.count_distinct("episodeUri").alias("n_episodes")
+    return survival.spells(_chart(spark, tables_dir), ("showUri", "region"), fields=(), also=[episodes]).select(
+        "showUri", "region", "first_date", "last_date", "duration", "days_on_chart", "n_episodes", "event",
+        "first_rank")
+
+
 CONSECUTIVE_RUNS_SQL = """
 WITH ends AS (SELECT MAX(date) AS end_date FROM chart_entries),
 d AS (SELECT DISTINCT episodeUri, region, date FROM chart_entries
@@ -158,6 +181,30 @@ def life_table(spark: SparkSession, tables_dir: str, start: str = COHORT_START)
     return survival.life_table(risk).select("week", "at_risk", "deaths", "censored", "q", "p", "survival")
 
 
+LIFE_TABLE_BY_MARKET_SQL = f"""
+WITH {SPELLS_CTE},
+spans_of AS (SELECT region, CAST(CEIL(MAX(duration) / 7.0) AS INT) AS last_week FROM cohort GROUP BY region),
+weeks AS (SELECT region, CAST(UNNEST(generate_series(1, last_week)) AS INT) AS week FROM spans_of),
+risk AS (SELECT w.region, w.week, COUNT(*) AS at_risk,
+                COUNT(*) FILTER (WHERE event = 1 AND duration <= 7 * week) AS deaths,
+                COUNT(*) FILTER (WHERE event = 0 AND duration <= 7 * week) AS censored
+         FROM weeks w JOIN cohort c ON c.region = w.region AND c.duration > 7 * (w.week - 1)
+         GROUP BY w.region, w.week),
+lt AS (SELECT *, CAST(deaths AS DOUBLE) / at_risk AS q FROM risk)
+SELECT region, week, at_risk, deaths, censored, q, 1.0 - q AS p,
+       PRODUCT(1.0 - q) OVER (PARTITION BY region ORDER BY week
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS survival
+FROM lt
+"""
+
+
+def life_table_by_market(spark: SparkSession, tables_dir: str, start: str = COHORT_START) -> DataFrame:
+    """Weekly life table of the entry cohort in each market, to compare drop-out between markets."""
+    by = ["region"]
+    risk = survival.risk_table(cohort_of(spark, tables_dir, start), WEEK, by)
+    return survival.life_table(risk, by).select(*by, "week", "at_risk", "deaths", "censored", "q", "p", "survival")
+
+
 GREENWOOD_SELECT = """
 g AS (SELECT *,
         PRODUCT(CASE WHEN at_risk > 0 THEN CAST(at_risk - deaths AS DOUBLE) / at_risk ELSE 1.0 END)
@@ -194,7 +241,7 @@ def survival_report(spark: SparkSession, tables_dir: str, start: str = COHORT_ST
     """Weekly Kaplan-Meier curve with Greenwood bands of the entry cohort,
     written as a table when ``out_dir`` is given."""
     chart = _chart(spark, tables_dir)
-    spells = survival.spells(chart)
+    spells = survival.spells(chart, fields=())
     cohort = survival.entry_cohort(spells, start)
     risk = survival.risk_table(cohort, WEEK)
     size = cohort.agg(F.count(F.lit(1)).alias("n"))
@@ -328,6 +375,29 @@ def mean_time_to_entry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select(F.col("_g").alias("market"), "n_entries", "mean_days", "mean_days_half")
 
 
+TIME_TO_ENTRY_BY_LANGUAGE_SQL = f"""
+WITH {FIRST_ENTRY_CTE},
+spoken AS (SELECT e.episodeUri, e.region, e.days_to_entry, MIN(split_part(r.language, '-', 1)) AS base_language
+           FROM entries e JOIN entry_rows r
+             ON r.episodeUri = e.episodeUri AND r.region = e.region AND r.date = e.entry_date
+           WHERE e.days_to_entry IS NOT NULL GROUP BY e.episodeUri, e.region, e.days_to_entry)
+SELECT base_language, COUNT(*) AS n_entries, AVG(days_to_entry) AS mean_days,
+       ROUND(2.0 * SUM(days_to_entry) / COUNT(*)) / 2 AS mean_days_half
+FROM spoken GROUP BY base_language
+"""
+
+
+def time_to_entry_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean days from release to first entry per base language (NULL is one),
+    also to the nearest half day, halves away from zero."""
+    chart = _chart(spark, tables_dir).withColumn("base_language", base_language("language"))
+    entries = survival.with_time_to_entry(survival.first_entries(chart, also=["base_language"]))
+    total, n = F.sum("days_to_entry"), F.count(F.lit(1))
+    return entries.where(F.col("days_to_entry").isNotNull()).groupBy("base_language").agg(
+        n.alias("n_entries"), F.avg("days_to_entry").alias("mean_days"),
+        (F.signum(total) * ratio_to_step(F.abs(total), n)).alias("mean_days_half"))
+
+
 ENTRY_TIME_BY_COUNTRY_SQL = f"""
 WITH {FIRST_ENTRY_CTE},
 coded AS (SELECT m.iso_a2, e.days_to_entry FROM entries e JOIN markets m ON m.market = e.region
@@ -373,7 +443,7 @@ class AftFit:
 
 
 def aft_design(spark: SparkSession, tables_dir: str) -> aft.Design:
-    return aft.design_matrix(chart_spells_of(spark, tables_dir))
+    return aft.design_matrix(survival.spells(_chart(spark, tables_dir)))
 
 
 AFT_DESIGN_MATRIX_SQL = """

@@ -19,6 +19,7 @@ CASES = [
     (cr.move_by_market_crosstab, cr.MOVE_BY_MARKET_CROSSTAB_SQL),
     (cr.market_display_names, cr.MARKET_DISPLAY_NAMES_SQL),
     (cr.surplus_duplicate_rows, cr.SURPLUS_DUPLICATE_ROWS_SQL),
+    (cr.missing_chart_days, cr.MISSING_CHART_DAYS_SQL),
 ]
 
 

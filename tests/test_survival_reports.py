@@ -16,6 +16,9 @@ CASES = [
     (sr.entry_cohort, sr.ENTRY_COHORT_SQL),
     (sr.weekly_risk_table, sr.WEEKLY_RISK_TABLE_SQL),
     (sr.life_table, sr.LIFE_TABLE_SQL),
+    (sr.life_table_by_market, sr.LIFE_TABLE_BY_MARKET_SQL),
+    (sr.show_spells, sr.SHOW_SPELLS_SQL),
+    (sr.time_to_entry_by_language, sr.TIME_TO_ENTRY_BY_LANGUAGE_SQL),
     (sr.chart_survival_report, sr.CHART_SURVIVAL_REPORT_SQL),
     (sr.kaplan_meier_curve, sr.KAPLAN_MEIER_CURVE_SQL),
     (sr.kaplan_meier_by_market, sr.KAPLAN_MEIER_BY_MARKET_SQL),

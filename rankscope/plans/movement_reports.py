@@ -104,11 +104,18 @@ FROM names LEFT JOIN grouped g ON g.feature_a = names.feature_a AND g.feature_b
 """
 
 
+def indexed_training_set(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The training set's keys, label and categories, and the category indexes,
+    both checkpointed: the size checks and joins that follow don't build them again."""
+    checkpoint_dir(spark)
+    train = (training_set(spark, tables_dir)
+             .select(*features.ROW_KEY, features.LABEL, *features.CATEGORY_COLUMNS).checkpoint())
+    return train, features.category_indexes(train).checkpoint()
+
+
 def feature_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlations among category indexes and the climb label."""
-    train = training_set(spark, tables_dir)
-    indexed = features.with_indexes(train, features.category_indexes(train))
-    return features.correlations(indexed, CORRELATION_PAIRS)
+    return features.correlations(features.with_indexes(*indexed_training_set(spark, tables_dir)), CORRELATION_PAIRS)
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,8 +138,7 @@ LEFT JOIN sizes sz ON sz.column_name = '{c}' ''' for c in features.CATEGORY_COLU
 
 def one_hot_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """k - 1 indicator slots per category column and training row."""
-    train = training_set(spark, tables_dir)
-    return features.one_hot_rows(train, features.category_indexes(train))
+    return features.one_hot_rows(*indexed_training_set(spark, tables_dir))
 
 
 STANDARDIZED_FEATURES_SQL = f"""

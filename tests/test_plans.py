@@ -37,3 +37,13 @@ def test_scans_read_only_needed_columns(spark, sf0001):
 def test_entry_filter_reaches_the_scan(spark, sf0001):
     plan = plan_of(sr.first_entries(spark, sf0001))
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(chartRankMove,NEW\)", plan)
+
+
+@pytest.mark.parametrize("report", [mr.feature_correlations, mr.one_hot_features], ids=lambda r: r.__name__)
+def test_feature_reports_build_the_training_set_once(spark, sf0001, report):
+    assert "Scan parquet" not in plan_of(report(spark, sf0001))
+
+
+def test_spells_read_five_columns(spark, sf0001):
+    schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan_of(sr.chart_spells(spark, sf0001)))
+    assert schemas and all(s.count(":") <= 5 for s in schemas)

@@ -191,3 +191,10 @@ def test_silhouette_needs_two_clusters(spark):
     assert clustering.silhouette(df, ["x"]) is None
     assert not math.isnan(clustering.silhouette(
         spark.createDataFrame([("a", 0.0, 0), ("b", 1.0, 1)], "k string, x double, cluster int"), ["x"]))
+
+
+def test_mixture_finds_planted_groups(spark):
+    rows = [(f"{g}{i}", 20.0 * g + 0.1 * (i % 5), 10.0 * (g % 2) + 0.1 * (i // 5)) for g in range(2) for i in range(20)]
+    found = clustering.fit_assign(spark.createDataFrame(rows, "name string, x double, y double"), "name", ["x", "y"], "gmm", 2)
+    groups = {(r["name"][0], r["cluster"]) for r in found.collect()}
+    assert len(groups) == 2 and len({c for _, c in groups}) == 2

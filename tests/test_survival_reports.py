@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 
+from rankscope.operators import aft
 from rankscope.plans import survival_reports as sr
 from tests.conftest import assert_same_as_sql
 
@@ -55,3 +57,20 @@ def test_aft_fit_terms_and_quantiles(spark, sf001):
         assert 0 < r["q30"] < r["q60"]
         want = r["prediction"] * (-math.log(0.7)) ** scale
         assert abs(r["q30"] - want) <= 1e-9 * abs(want)
+
+
+def test_aft_recovers_known_weibull_with_censored_rows(spark):
+    rng = np.random.default_rng(7)
+    x = rng.integers(0, 2, 6000).astype(float)
+    life = np.exp(1.0 + 0.8 * x + 0.5 * np.log(rng.exponential(size=6000)))
+    seen = rng.uniform(0.5, 8.0, 6000)
+    rows = [([a], float(min(t, c)), int(t <= c)) for a, t, c in zip(x.tolist(), life, seen)]
+    design = spark.createDataFrame(rows, "features array<double>, duration double, event int")
+    terms = dict(aft.coefficients(aft.fit_aft(design), ["x"]))
+    assert abs(terms["intercept"] - 1.0) < 0.06 and abs(terms["x"] - 0.8) < 0.08 and abs(terms["scale"] - 0.5) < 0.04
+
+
+def test_rmse_counts_every_row(spark):
+    scored = spark.createDataFrame([(3.0, 1.0), (1.0, 1.0), (5.0, 1.0)], "duration double, prediction double")
+    row = aft.rmse(scored).first()
+    assert row["n"] == 3 and abs(row["rmse"] - math.sqrt(20 / 3)) < 1e-12

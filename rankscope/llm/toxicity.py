@@ -1,11 +1,12 @@
 """Score texts for toxicity: terms of a lexicon, misspelled ones too, in their context.
 
-The lexicon is learned from labelled documents: words that many toxic ones
-have and clean ones hardly ever. It is kept as a trie. The Levenshtein
-automaton of a word, run over the trie, finds all terms within one edit. Each
-hit is then judged by the words around it: inside quotation marks it is
-reported speech, next to further hits it is abuse. A logistic model weighs
-the counts.
+The lexicon is learned from labelled documents: words that several toxic ones
+have and clean ones hardly ever, weighed by their odds. How many toxic
+documents are needed doesn't grow with the sample, so a language with few of
+them has its terms too. Terms are indexed with each of their letters left out,
+which finds all of them within one edit of a word. Each hit is then judged by
+the words around it: inside quotation marks it is reported speech, next to
+further hits it is abuse. A logistic model judges the summed weights.
 """
 
 from __future__ import annotations
@@ -21,8 +22,10 @@ from .words import CASELESS, by_parts, run_hashes, runs, text_bytes
 
 #: Labelled documents that the lexicon and the weights are learned from, at most.
 SAMPLE = 20_000
-#: Terms of the lexicon, at most, and the least share of toxic documents that hold one.
-TERMS, LEAST_SHARE = 500, 0.03
+#: Toxic documents that hold a term of the lexicon, and its log odds unless no clean document holds it, at least.
+SUPPORT, LEAST_ODDS = 3, 3
+#: Odds of toxic to clean documents from which a term has its full weight: several weaker ones are needed to flag a text.
+FULL_ODDS = 20
 #: Letters from which a term may be misspelled by one edit, and bytes of context on either side.
 FUZZY_FROM, WINDOW = 5, 60
 FEATURES = ("exact", "exact_quoted", "misspelled", "misspelled_quoted", "together")
@@ -36,16 +39,17 @@ QUOTES = ('"', "“", "”", "«", "»", "„")
 
 
 def learn_lexicon(sample: DataFrame) -> dict[str, float]:
-    """Terms and weights (log odds, toxic to clean), from ``text`` and ``label``."""
+    """All terms and their weights (by the odds of toxic to clean, 1 at most), from ``text`` and ``label``."""
     spaced = F.regexp_replace(F.lower("text"), r"[^\p{L}]+", " ")
     words = sample.select("label", F.explode(F.array_distinct(F.split(spaced, " "))).alias("term"))
     totals = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     counts = (words.where(F.length("term") >= 4).groupBy("term")
               .agg(F.sum(F.col("label")).alias("t"), F.sum(1 - F.col("label")).alias("c")))
-    odds = F.log((F.col("t") + 0.5) / (toxic + 1)) - F.log((F.col("c") + 0.5) / (clean + 1))
-    rows = (counts.where((F.col("t") >= max(3, LEAST_SHARE * toxic)) & (odds > 3))
-            .select("term", odds.alias("weight")).orderBy(F.desc("weight"), "term").limit(TERMS).collect())
+    odds = (F.col("t") + 0.5) / (F.col("c") + 0.5)
+    telling = (F.col("c") == 0) | (F.log(odds * (clean + 1) / (toxic + 1)) > LEAST_ODDS)
+    rows = (counts.where((F.col("t") >= SUPPORT) & telling)
+            .select("term", F.least(odds / FULL_ODDS, F.lit(1.0)).alias("weight")).collect())
     return {r.term: r.weight for r in rows}
 
 
@@ -54,16 +58,27 @@ def _three(a, b, c):
     return ((a << 16 | b << 8 | c) * 40503 >> 8) & 0xFFFF
 
 
+def _shortened(word: str) -> list[str]:
+    """The word, and the word without each of its letters."""
+    return [word, *[word[:k] + word[k + 1 :] for k in range(len(word))]]
+
+
+def _one_edit(a: str, b: str) -> bool:
+    """Whether one letter replaced, added or left out makes two different words equal."""
+    at = next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    return a[at + 1 :] == b[at + 1 :] or a[at + 1 :] == b[at:] or a[at:] == b[at + 1 :]
+
+
 class Lexicon:
-    """A trie of terms that answers which of them lie within one edit of a word."""
+    """Terms, found by words within one edit of them; without ``weights`` all weigh 1."""
 
-    def __init__(self, terms: list[str]):
-        self.root: dict = {}
+    def __init__(self, terms: list[str], weights: list[float] | None = None):
+        self.weights = dict(zip(terms, weights or [1.0] * len(terms)))
+        #: Words within one edit of a term share a key with it: the word itself, or it without one of its letters.
+        self.near: dict[str, set[str]] = {}
         for term in terms:
-            node = self.root
-            for letter in term:
-                node = node.setdefault(letter, {})
-            node[""] = term
+            for short in _shortened(term) if len(term) >= FUZZY_FROM else ():
+                self.near.setdefault(short, set()).add(term)
         #: Two edits would be needed to change both the first and the last letters of a term: two
         #: and three letters if it has five, three and three if it has more; shorter ones aren't misspelled.
         self.heads, self.long_heads, self.tails = (np.zeros(1 << 16, bool) for _ in range(3))
@@ -77,29 +92,17 @@ class Lexicon:
                 self.tails[_three(*raw[-3:])] = True
         sizes = [len(term.encode()) for term in terms] or [0]
         self.least, self.most = min(sizes) - 4, max(sizes) + 4
-        self.known: dict[int, int] = {}
+        self.known: dict[int, tuple[int, float]] = {}
 
-    def edits(self, word: str) -> int:
-        """0 if the word is a term, 1 if it is one edit from a term that may be misspelled, else 2.
+    def nearest(self, word: str) -> tuple[int, float]:
+        """0 if the word is a term, 1 if it is one edit from a term that may be misspelled, else 2; and the term's weight.
 
-        The state of the automaton after each letter of the trie is the row of
-        edit distances to all prefixes of the word; branches without a
-        distance of 1 or less are left.
+        Of several terms one edit away, the one with the largest weight counts.
         """
-        best, paths = 2, [(self.root, list(range(len(word) + 1)))]
-        while paths:
-            node, row = paths.pop()
-            for letter, below in node.items():
-                if letter == "":
-                    if row[-1] < best and (row[-1] == 0 or len(below) >= FUZZY_FROM):
-                        best = row[-1]
-                    continue
-                state = [row[0] + 1]
-                for k, own in enumerate(word):
-                    state.append(min(state[k] + 1, row[k + 1] + 1, row[k] + (own != letter)))
-                if min(state) <= 1:
-                    paths.append((below, state))
-        return best
+        if word in self.weights:
+            return 0, self.weights[word]
+        near = {term for short in _shortened(word) for term in self.near.get(short, ()) if _one_edit(word, term)}
+        return (1, max(self.weights[term] for term in near)) if near else (2, 0.0)
 
 
 def _quoted(data: bytes, at: int, to: int) -> bool:
@@ -128,13 +131,13 @@ def _features(texts: pa.Array, lexicon: Lexicon) -> pa.Array:
     raw = data.tobytes()
     if len(lexicon.known) > 1_000_000:
         lexicon.known.clear()
-    edits = np.empty(len(keys), np.int64)
+    edits, weights = np.empty(len(keys), np.int64), np.empty(len(keys))
     for k, key in enumerate(keys.tolist()):
         found = lexicon.known.get(key)
         if found is None:
-            found = lexicon.known[key] = lexicon.edits(raw[at[first[k]] : to[first[k]]].decode(errors="ignore").lower())
-        edits[k] = found
-    edits = edits[which] if len(which) else edits
+            found = lexicon.known[key] = lexicon.nearest(raw[at[first[k]] : to[first[k]]].decode(errors="ignore").lower())
+        edits[k], weights[k] = found
+    edits, weights = (edits[which], weights[which]) if len(which) else (edits, weights)
     hits = np.flatnonzero(edits < 2)
     docs = np.searchsorted(offsets, at[hits], side="right") - 1
     last = (-1, -WINDOW)
@@ -142,15 +145,15 @@ def _features(texts: pa.Array, lexicon: Lexicon) -> pa.Array:
         a, b = int(at[hit]), int(to[hit])
         start, end = int(offsets[doc]), int(offsets[doc + 1])
         quoted = _quoted(raw[max(start, a - WINDOW) : min(end, b + WINDOW)], min(a - start, WINDOW), min(a - start, WINDOW) + b - a)
-        out[doc, 2 * edits[hit] + quoted] += 1
-        out[doc, 4] += last[0] == doc and a - last[1] < WINDOW and not quoted
+        out[doc, 2 * edits[hit] + quoted] += weights[hit]
+        out[doc, 4] += weights[hit] * (last[0] == doc and a - last[1] < WINDOW and not quoted)
         last = (doc, b)
     return pa.FixedSizeListArray.from_arrays(pa.array(np.log1p(out).ravel()), len(FEATURES)).cast(pa.list_(pa.float64()))
 
 
-def context_counts(text: Column, terms: list[str]) -> Column:
-    """Logarithms of the counts named in FEATURES; all 0 for null and empty texts."""
-    lexicon = Lexicon(terms)
+def context_counts(text: Column, terms: dict[str, float]) -> Column:
+    """Logarithms of the hits named in FEATURES, each with the weight of its term; all 0 for null and empty texts."""
+    lexicon = Lexicon(list(terms), list(terms.values()))
 
     def count(texts: pa.Array) -> pa.Array:
         return by_parts(texts, lambda part: _features(part, lexicon))
@@ -172,13 +175,13 @@ def _fit(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 class ToxicityModel:
     """A lexicon and the weights of what it finds; ``fit`` learns both."""
 
-    def __init__(self, terms: list[str], weights: list[float]):
+    def __init__(self, terms: dict[str, float], weights: list[float]):
         self.terms, self.weights = terms, weights
 
     @classmethod
     def fit(cls, sample: DataFrame) -> ToxicityModel:
         """Learn from ``text`` and ``label``, which must be bounded; without labels every score is 0.5."""
-        terms = list(learn_lexicon(sample))
+        terms = learn_lexicon(sample)
         rows = sample.select("label", context_counts(F.col("text"), terms).alias("x")).collect() if terms else []
         if not rows:
             return cls(terms, [0.0] * (len(FEATURES) + 1))

@@ -62,6 +62,16 @@ def test_toxicity_model_learns_its_lexicon(spark):
     assert toxic > 0.5 > clean and clean == null == empty
 
 
+def test_toxic_terms_of_a_rare_language_are_learned(spark):
+    # made-up words: 5 of 205 toxic texts are in a second language
+    rare = [(f"rojo verde {words} casa", label) for words, label in [("malvado cruel bobo", 1), ("amable bueno", 0)] for _ in range(5)]
+    sample = labelled(spark, "wretch scoundrel", "kind polite").unionAll(spark.createDataFrame(rare, "text string, label int"))
+    model = toxicity.ToxicityModel.fit(sample)
+    texts = [("una casa bobo malvado cruel",), ("una casa amable",), ("un malvado en la casa",)]
+    toxic, clean, weak = [r.score for r in model.score(spark.createDataFrame(texts, "text string")).collect()]
+    assert {"malvado", "cruel", "bobo"} <= set(model.terms) and toxic > 0.5 > weak > clean
+
+
 def test_models_without_labels_still_score(spark):
     none = spark.createDataFrame([], "text string, label int")
     texts = spark.createDataFrame([("any text",)], "text string")

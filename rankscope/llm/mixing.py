@@ -1,58 +1,64 @@
 """Interleave the documents of several sources so that every stretch has the target mix.
 
-Each source is cut into blocks. Block i of a source with weight w is released
+Each source is cut into blocks. Block i of a source with share w is released
 at time (i - 1) / w and due by i / w, in block lengths; at each time the
 released block that is due first comes next. All deadlines are met, so no
-source is ever a whole block ahead of its share or behind it. With weights as
-whole numbers of slots per round, the order repeats every round: one round is
-worked out here, and Spark looks up the place of each block.
+source is ever a whole block ahead of its share or behind it, however many
+blocks there are. When a source has run out, the others share its part and
+start anew. The order of the blocks is worked out here, a few bytes for each,
+and Spark looks up the place of each block.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rankscope.operators.relational import small_dimension
+
 from .tables import packed, read, unpacked
 
-#: Slots of a round, at least; documents of a block; parts that a source is numbered in.
-ROUND, BLOCK_ROWS, PARTS = 1000, 100, 4096
+#: Share of a source without a weight; documents of a block.
+LEAST_SHARE, BLOCK_ROWS = 0.001, 100
 #: Exponent on the sizes of sources that makes the default weights: 1 keeps the mix, 0 levels it.
 POWER = 0.7
 
 
-def slots_per_round(weights: Mapping[str, float]) -> dict[str, int]:
-    """Weights as whole slots that add up to a round; each source gets one at least."""
-    if not weights:
-        return {}
-    size = max(ROUND, 10 * len(weights))
-    total = sum(weights.values()) or 1.0
-    spare = size - len(weights)
-    exact = {s: spare * w / total for s, w in weights.items()}
-    out = {s: 1 + int(x) for s, x in exact.items()}
-    by_rest = sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))
-    for k in range(size - sum(out.values())):
-        out[by_rest[k % len(by_rest)]] += 1
-    return out
-
-
-def one_round(slots: Mapping[str, int]) -> list[str]:
-    """The source of each slot of a round: earliest deadline first among released blocks."""
-    size = sum(slots.values())
-    releases: list[list[tuple[int, str]]] = [[] for _ in range(size)]
-    for source, n in slots.items():
-        for i in range(n):
-            releases[i * size // n].append((-(-(i + 1) * size // n), source))
-    due: list[tuple[int, str]] = []
-    order = []
-    for released in releases:
-        for block in released:
-            heapq.heappush(due, block)
-        order.append(heapq.heappop(due)[1])
-    return order
+def schedule(weights: Mapping[str, float], blocks: Mapping[str, int]) -> tuple[list[str], np.ndarray]:
+    """Sources, and for each slot the index of the one whose next block it holds: earliest deadline first."""
+    names = sorted(s for s, n in blocks.items() if n > 0)
+    least = LEAST_SHARE * sum(weights.values()) or 1.0
+    weight = [weights.get(s) or least for s in names]
+    left = [blocks[s] for s in names]
+    order, at = np.empty(sum(left), np.int32), 0
+    while active := [k for k in range(len(names)) if left[k]]:
+        if len(active) == 1:
+            order[at:] = active[0]
+            break
+        total = sum(weight[k] for k in active)
+        length = {k: total / weight[k] for k in active}
+        done = dict.fromkeys(active, 0)
+        waiting, due = [(0, k) for k in active], []
+        time = 0
+        while True:
+            while waiting and (waiting[0][0] <= time or not due):
+                k = heapq.heappop(waiting)[1]
+                heapq.heappush(due, (math.ceil((done[k] + 1) * length[k]), k))
+            k = heapq.heappop(due)[1]
+            order[at] = k
+            at, time = at + 1, time + 1
+            done[k] += 1
+            left[k] -= 1
+            if not left[k]:
+                break
+            heapq.heappush(waiting, (math.floor(done[k] * length[k]), k))
+    return names, order
 
 
 def target_weights(docs: DataFrame, power: float = POWER) -> dict[str, float]:
@@ -65,10 +71,10 @@ def mix(docs: DataFrame, weights: Mapping[str, float], block_rows: int = BLOCK_R
     """Documents with ``slot`` and ``place``: read by them, the sources have their target weights.
 
     ``docs`` needs ``doc_id`` and ``source``. All documents stay. Once a source
-    has run out, its slots stay empty and the others go on in their proportions.
-    Within a source the order is that of a hash of ``doc_id``. A null source is
-    the source ''; a source without a weight gets one slot in each round. Rows
-    with the same ``doc_id`` and source, or without a ``doc_id``, follow one another.
+    has run out, the others go on in their proportions. Within a source the
+    order is that of a hash of ``doc_id``. A null source is the source ''; a
+    source without a weight gets LEAST_SHARE. Rows with the same ``doc_id`` and
+    source, or without a ``doc_id``, follow one another.
     """
     df = packed(docs, source=F.coalesce(F.col("source"), F.lit("")), order=F.xxhash64("doc_id"))
     df = df.withColumn("part", F.shiftrightunsigned("order", 52).cast("int"))
@@ -78,22 +84,17 @@ def mix(docs: DataFrame, weights: Mapping[str, float], block_rows: int = BLOCK_R
     own = Window.partitionBy("source", "part").orderBy("order", F.col("row.doc_id"))
     df = (df.withColumn("rank", F.row_number().over(own) - 1).join(sizes, ["source", "part"])
           .withColumn("rank", F.col("rank") + F.col("before")))
-    slots = slots_per_round(weights)
-    seen: dict[str, int] = {}
-    table = []
-    for at, source in enumerate(one_round(slots)):
-        seen[source] = seen.get(source, -1) + 1
-        table.append((source, seen[source], at, slots[source]))
-    spark = docs.sparkSession
-    places = spark.createDataFrame(table, "source string, turn long, at long, turns long")
-    turns = places.select("source", "turns").distinct()
-    block = F.floor(F.col("rank") / block_rows)
-    df = (df.join(F.broadcast(turns), "source", "left").withColumn("turns", F.coalesce("turns", F.lit(1)))
-          .withColumn("turn", F.pmod(block, F.col("turns")))
-          .join(F.broadcast(places.drop("turns")), ["source", "turn"], "left"))
-    size = max(len(table), 1)
-    slot = F.floor(block / F.col("turns")) * size + F.coalesce("at", F.lit(size - 1))
-    return unpacked(df, docs.columns, slot=slot.cast("long"), place=F.pmod("rank", F.lit(block_rows)).cast("long"))
+    counts = docs.groupBy(F.coalesce("source", F.lit("")).alias("source")).count().collect()
+    names, order = schedule(weights, {r.source: -(-r["count"] // block_rows) for r in counts})
+    slots = np.argsort(order, kind="stable")
+    owner = order[slots]
+    block = np.arange(len(order)) - np.searchsorted(owner, owner)
+    places = docs.sparkSession.createDataFrame(pa.table({
+        "source": pa.array(names, pa.string()).take(pa.array(owner)), "block": pa.array(block, pa.int64()),
+        "slot": pa.array(slots, pa.int64())}))
+    df = (df.withColumn("block", F.floor(F.col("rank") / block_rows))
+          .join(small_dimension(places), ["source", "block"]))
+    return unpacked(df, docs.columns, slot=F.col("slot"), place=F.pmod("rank", F.lit(block_rows)).cast("long"))
 
 
 def in_order(mixed: DataFrame) -> DataFrame:

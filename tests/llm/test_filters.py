@@ -25,13 +25,22 @@ def test_items_are_found_under_other_numbers_and_names(spark):
     assert decontamination.decontaminate(df, items.limit(0)).count() == len(docs)
 
 
-def test_no_source_is_a_block_off_its_share():
-    slots = mixing.slots_per_round({"a": 5.0, "b": 3.0, "c": 1.5, "d": 0.001})
-    order, seen = mixing.one_round(slots), Counter()
-    assert Counter(order) == slots
-    for at, source in enumerate(order, 1):
-        seen[source] += 1
-        assert all(abs(seen[s] - at * n / len(order)) < 1 for s, n in slots.items())
+@pytest.mark.parametrize("weights", [
+    {"a": 5.0, "b": 3.0, "c": 1.5, "d": 0.001}, {"big": 9.5} | {f"s{k}": 1.0 for k in range(19)},
+    {"big": 99.5} | {f"s{k}": 1.0 + k % 7 / 10 for k in range(199)}], ids=["four", "twenty", "two-hundred"])
+def test_no_source_is_a_block_off_its_share(weights):
+    total, seen = sum(weights.values()), Counter()
+    names, order = mixing.schedule(weights, {s: int(40_000 * w / total) + 2 for s, w in weights.items()})
+    for at, k in enumerate(order[:40_000].tolist(), 1):
+        seen[names[k]] += 1
+        if at % 97 == 0 or at < 2000:
+            assert all(abs(seen[s] - at * w / total) < 1 + 1e-9 for s, w in weights.items())
+
+
+def test_sources_that_run_out_leave_their_share_to_the_others():
+    names, order = mixing.schedule({"a": 1.0, "b": 2.0, "c": 1.0}, {"a": 300, "b": 30, "c": 300, "new": 2})
+    assert Counter(names[k] for k in order) == {"a": 300, "b": 30, "c": 300, "new": 2}
+    assert abs(Counter(order[:400].tolist())[0] - Counter(order[:400].tolist())[2]) <= 3
 
 
 def test_mix_gives_each_document_its_own_place(spark):

@@ -15,14 +15,14 @@ from rankscope.llm import decontamination, mixing, ngram_join, token_output, tox
 from rankscope.llm.tables import read
 from rankscope.session import work_dir
 
-#: Score from which a document is toxic.
+#: Score over which a document is toxic; one of just 0.5 says that nothing is known.
 TOXIC = 0.5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that score below TOXIC; the model learns from the folder's labels."""
+    """Documents that don't score over TOXIC; the model learns from the folder's labels."""
     scored = toxicity.fitted(spark, sf_dir).score(docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("doc"), "text"))
-    return scored.where(F.col("score") < TOXIC).select("doc.*")
+    return scored.where(F.col("score") <= TOXIC).select("doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

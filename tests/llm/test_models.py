@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 
 import pyarrow as pa
+import pytest
 
+import corpus_pipeline
 from rankscope.llm import quality_model, toxicity
 
 
@@ -77,3 +79,12 @@ def test_models_without_labels_still_score(spark):
     texts = spark.createDataFrame([("any text",)], "text string")
     assert toxicity.ToxicityModel.fit(none).score(texts).first().score == 0.5
     assert 0 <= quality_model.score_quality(texts, quality_model.train(none)).first().score <= 1
+
+
+@pytest.mark.parametrize("labels", [[], [(k, 1, 0) for k in range(9)]], ids=["none", "none-toxic"])
+def test_all_documents_stay_if_no_term_was_learned(spark, tmp_path, labels):
+    docs = spark.createDataFrame([(k, f"text number {k}", "en") for k in range(9)], "doc_id long, text string, source string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == 9
+    assert {r.predicted for r in toxicity.toxicity_scores(spark, str(tmp_path)).collect()} == {0}

@@ -34,7 +34,7 @@ SLOT = f"{NUMBER}|{UNIT}|{NAME}"
 
 def template(text: Column) -> Column:
     """Lower-case words of a text, with @n, @u and @p for numbers, units and names."""
-    text = F.regexp_replace(text, NAME, "@p")
+    text = F.regexp_replace(F.translate(text, "@", "#"), NAME, " @p ")
     with_numbers = F.regexp_replace(F.regexp_replace(text, UNIT, " @u "), NUMBER, " @n ")
     text = F.when(text.rlike(r"\p{N}"), with_numbers).otherwise(text)
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}@]+"), "")

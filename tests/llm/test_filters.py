@@ -25,6 +25,21 @@ def test_items_are_found_under_other_numbers_and_names(spark):
     assert decontamination.decontaminate(df, items.limit(0)).count() == len(docs)
 
 
+REPEATED = ("the shop sells apples to Anna and pears to Bert before noon, then Anna pays for the apples while Bert "
+            "carries his pears home in a basket")
+
+
+def leaks(spark, item: str, texts: list[str]) -> set[int]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    return {r.doc_id for r in decontamination.contamination(docs, items).collect()}
+
+
+def test_words_with_inner_capitals_or_at_signs_do_not_shift_the_slots(spark):
+    texts = [f"{before} {REPEATED}" for before in ("we like JavaScript and YouTube here;", "ask @n or @p about it;", "plain;")]
+    assert leaks(spark, REPEATED, texts) == {0, 1, 2}
+
+
 @pytest.mark.parametrize("weights", [
     {"a": 5.0, "b": 3.0, "c": 1.5, "d": 0.001}, {"big": 9.5} | {f"s{k}": 1.0 for k in range(19)},
     {"big": 99.5} | {f"s{k}": 1.0 + k % 7 / 10 for k in range(199)}], ids=["four", "twenty", "two-hundred"])

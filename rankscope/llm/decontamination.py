@@ -2,9 +2,9 @@
 
 Texts become templates: numbers, the units after them and names inside a
 sentence are replaced by typed placeholders. Windows of template words are
-hashed and joined to those of the items. A match counts if the slots agree
-too: each number, unit or name of the item must stand for one value in the
-document, and the other way round.
+hashed and joined to those of the items. A match counts if most slots agree
+too: a number, unit or name of the item should stand for one value in the
+document, and the other way round. New values may coincide now and then.
 """
 
 from __future__ import annotations
@@ -50,18 +50,21 @@ def _windows(df: DataFrame, *keys: str) -> DataFrame:
 
 
 def _slots(text: str, words: str, start: str, end: str) -> Column:
-    """Values of the placeholders among the words from ``start`` to ``end``."""
-    marks = lambda upto: F.size(F.filter(F.slice(words, F.lit(1), upto), lambda x: x.isin("@n", "@u", "@p")))
+    """Values of the placeholders among the words from ``start`` to ``end``, by their distance from ``start``."""
+    mark = lambda x: x.isin("@n", "@u", "@p")
+    marks = lambda upto: F.size(F.filter(F.slice(words, F.lit(1), upto), mark))
     values = F.regexp_extract_all(text, F.lit(f"({SLOT})"), F.lit(1))
     before = marks(F.col(start))
-    return F.slice(F.transform(values, lambda v: F.lower(v)), before + 1, marks(F.col(end)) - before)
+    places = F.filter(F.sequence(F.lit(0), F.col(end) - F.col(start) - 1), lambda k: mark(F.get(words, F.col(start) + k)))
+    return F.map_from_arrays(places, F.slice(F.transform(values, lambda v: F.lower(v)), before + 1, F.size(places)))
 
 
 def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``doc_id``, ``text_hash`` and ``item_id`` of each document that holds a benchmark item.
 
     A document holds an item if at one alignment it has at least ``SHARE`` of
-    the item's template windows, or ``ENOUGH`` of them, with consistent slots.
+    the item's template windows, or ``ENOUGH`` of them, and at most one
+    coincidence for every two slots: two values of one side for a single one of the other.
     ``docs`` needs ``doc_id`` and ``text``, ``items`` ``item_id`` and ``text``.
     Null and empty texts hold nothing; items of fewer than ``WINDOW`` words
     can't be told from chance and are never found. Equal rows give one result.
@@ -85,16 +88,17 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
                            "item_end", (F.col("item_start") + F.col("shift")).alias("start"),
                            (F.col("item_end") + F.col("shift")).alias("end"))
     same = texts["doc_id"].eqNullSafe(named["id"]) & (texts["text_hash"] == named["own_hash"])
-    pairs = F.arrays_zip(F.col("own").alias("own"), F.col("theirs").alias("theirs"))
+    pairs = F.transform(F.array_intersect(F.map_keys("own"), F.map_keys("theirs")), lambda k: F.struct(
+        F.col("own")[k].alias("own"), F.col("theirs")[k].alias("theirs")))
     checked = (texts.join(small_dimension(named.checkpoint()), same)
                .withColumn("words", template(F.col("text")))
                .withColumn("own", _slots("text", "words", "start", "end"))
                .drop("words").join(small_dimension(items), "item_id")
                .withColumn("theirs", _slots("item_text", "words", "item_start", "item_end"))
-               .withColumn("pairs", F.size(F.array_distinct(pairs))))
-    consistent = ((F.size("own") == F.size("theirs")) & (F.col("pairs") == F.size(F.array_distinct("own")))
-                  & (F.col("pairs") == F.size(F.array_distinct("theirs"))))
-    return checked.where(consistent).select("doc_id", "text_hash", "item_id").distinct()
+               .withColumn("pairs", pairs))
+    distinct = lambda values: F.size(F.array_distinct(values))
+    coincidences = 2 * distinct("pairs") - distinct("pairs.own") - distinct("pairs.theirs")
+    return checked.where(2 * coincidences <= F.size("pairs")).select("doc_id", "text_hash", "item_id").distinct()
 
 
 def decontaminate(docs: DataFrame, items: DataFrame) -> DataFrame:

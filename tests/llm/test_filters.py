@@ -40,6 +40,16 @@ def test_words_with_inner_capitals_or_at_signs_do_not_shift_the_slots(spark):
     assert leaks(spark, REPEATED, texts) == {0, 1, 2}
 
 
+def test_new_values_may_coincide(spark):
+    item = "a farmer has 3 baskets with 5 apples in each of them and walks 5 km to the market to sell them all"
+    same = item.replace("3", "4").replace("5", "4")
+    apart = item.replace("5 apples", "6 apples").replace("5 km", "7 km")
+    assert leaks(spark, item, [same, apart]) == {0, 1}
+    other = "a man called Anna and then Anna again before Anna came to see what Anna had wanted from them all day"
+    unlike = other.replace("Anna", "Bert", 1).replace("Anna", "Carl", 1).replace("Anna", "Dora", 1)
+    assert leaks(spark, other, [other, unlike]) == {0}
+
+
 @pytest.mark.parametrize("weights", [
     {"a": 5.0, "b": 3.0, "c": 1.5, "d": 0.001}, {"big": 9.5} | {f"s{k}": 1.0 for k in range(19)},
     {"big": 99.5} | {f"s{k}": 1.0 + k % 7 / 10 for k in range(199)}], ids=["four", "twenty", "two-hundred"])

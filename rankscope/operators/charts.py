@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankscope.functions.columns import base_language, days_between, ratio_half_up
@@ -91,23 +91,37 @@ FIRST_ROW_COLUMNS = ["date", "rank", "region", "episodeUri", "duration_ms", "sho
                      "release_date", "explicit", "show_explicit", "show_media_type", "language"]
 
 
-def movement_dataset(rows: DataFrame, series: str = "show_name", title: str = "episodeName") -> DataFrame:
-    """One training row per (series, title): climb label plus features.
+def labelled_titles(rows: DataFrame, series: str = "show_name", title: str = "episodeName",
+                    also: Sequence[Column] = ()) -> DataFrame:
+    """The earliest chart row of each (series, title) with its climb label.
 
-    ``rows`` are distinct chart rows. A pair's row is its earliest chart row by
-    (date, rank, region, episodeUri), found with one aggregate instead of a
-    window, so a popular pair is combined map-side. Popularity counts cover
-    the whole period.
+    The earliest row by (date, rank, region, episodeUri) is found with one
+    aggregate instead of a window, so a popular pair is combined map-side.
+    ``also`` adds named aggregates over all rows of the pair.
     """
     labels = with_movement(rows.select("date", "region", "rank", "episodeUri", series).distinct(),
                            by=("region", series))
     order_key = F.struct(*[F.col(c) for c in FIRST_ROW_COLUMNS])
     first = (rows.groupBy(series, title)
-             .agg(F.min(order_key).alias("_first"), F.count(F.lit(1)).alias("times_in_top_200_episode"))
-             .select(series, title, "_first.*", "times_in_top_200_episode"))
-    with_label = join_null_safe(first, labels.select("date", "region", "rank", "episodeUri", series,
-                                                     "prev_rank", "rank_movement"),
-                                ["date", "region", "rank", "episodeUri", series])
+             .agg(F.min(order_key).alias("_first"), F.count(F.lit(1)).alias("times_in_top_200_episode"), *also))
+    first = first.select(series, title, "_first.*", *first.columns[3:])
+    return join_null_safe(first, labels.select("date", "region", "rank", "episodeUri", series,
+                                               "prev_rank", "rank_movement"),
+                          ["date", "region", "rank", "episodeUri", series])
+
+
+def at_earliest(col: str) -> Column:
+    """The smallest non-NULL ``col`` among a group's earliest rows by (date, rank, region, episodeUri)."""
+    return F.min(F.struct("date", "rank", "region", "episodeUri", F.col(col).isNull(), F.col(col).alias("value")))["value"].alias(col)
+
+
+def movement_dataset(rows: DataFrame, series: str = "show_name", title: str = "episodeName") -> DataFrame:
+    """One training row per (series, title): climb label plus features.
+
+    ``rows`` are distinct chart rows; features come from the pair's earliest
+    one. Popularity counts cover the whole period.
+    """
+    with_label = labelled_titles(rows, series, title)
     pop = series_popularity(rows, series, title).select(
         series, F.col("n_titles").alias("total_episodes_per_show"),
         F.col("total_appearances").alias("total_times_in_top_200"),

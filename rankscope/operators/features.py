@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rankscope.operators.aft import one_hot_array
 from rankscope.operators.relational import small_dimension
+from rankscope.operators.running import number_rows
 
 CATEGORY_COLUMNS = ("region", "show_media_type", "base_language")
 NUMERIC_FEATURES = ("duration_ms", "show_total_episodes", "released_since_days", "times_in_top_200_episode",
@@ -34,6 +35,43 @@ def category_indexes(df: DataFrame, cols: Sequence[str] = CATEGORY_COLUMNS) -> D
     return counts.select("column_name", "value", "n", (F.row_number().over(w) - 1).cast("int").alias("idx"))
 
 
+def screened(rows: DataFrame, pairs: Sequence[tuple[str, str]], numeric: Sequence[str] = ()) -> DataFrame:
+    """feature_a, feature_b, n and correlation for pairs of text columns, however many values these have.
+
+    A column's non-NULL values are numbered over all ``rows`` by falling row
+    count, ties in code-point order; columns in ``numeric`` are used as they
+    are. ``correlation`` is Pearson's over rows where both sides are there, NULL
+    for fewer than two or if one side doesn't vary. Rows are counted per pair of
+    values first, and only those counts are joined to the numbers.
+    """
+    out = None
+    for a, b in pairs:
+        cells = rows.groupBy(F.col(a).alias("a"), F.col(b).alias("b")).agg(F.count(F.lit(1)).alias("w"))
+        for side, col, name in (("a", a, "x"), ("b", b, "y")):
+            if col in numeric:
+                cells = cells.withColumn(name, F.col(side).cast("double"))
+                continue
+            values = cells.where(F.col(side).isNotNull()).groupBy(side).agg(F.sum("w").alias("n"))
+            idx = number_rows(values, [F.col("n").desc(), F.col(side).asc()], name)
+            cells = cells.join(idx.select(side, F.col(name).cast("double").alias(name)), side, "left")
+        both = cells.where(F.col("x").isNotNull() & F.col("y").isNotNull()).select("w", "x", "y")
+        names = [F.lit(c if c in numeric else f"{c}_idx").alias(f"feature_{s}") for s, c in (("a", a), ("b", b))]
+        row = weighted_correlation(both).select(*names, "n", "correlation")
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
+def weighted_correlation(cells: DataFrame) -> DataFrame:
+    """n and Pearson correlation of ``x`` and ``y``, each pair standing for ``w`` rows."""
+    w, x, y = F.col("w"), F.col("x"), F.col("y")
+    n = F.sum("w")
+    mean = cells.agg((F.sum(w * x) / n).alias("x"), (F.sum(w * y) / n).alias("y"))
+    dx, dy = x - mean.select("x").scalar(), y - mean.select("y").scalar()
+    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    r = F.try_divide(F.sum(w * dx * dy), F.sqrt(F.sum(w * dx * dx)) * F.sqrt(F.sum(w * dy * dy)))
+    return cells.agg(F.coalesce(n, F.lit(0)).cast("bigint").alias("n"), F.when(varies, r).alias("correlation"))
+
+
 def with_indexes(df: DataFrame, indexes: DataFrame, cols: Sequence[str] = CATEGORY_COLUMNS,
                  suffix: str = "_idx") -> DataFrame:
     """Add ``<col>_idx`` for each category column (NULL for NULL or unknown values)."""

@@ -1,4 +1,4 @@
-"""Running totals over ordered values without a single-task window.
+"""Running totals and row numbers over ordered values without a single-task window.
 
 An ordered cumulative sum over every distinct value of a column (exact
 quantiles, ROC points) would need one window partition holding all those
@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankscope.operators.relational import small_dimension
+from rankscope.session import checkpoint_dir
 
 
 def running_totals(df: DataFrame, part: Sequence[str], order: str, weights: Sequence[str],
@@ -49,3 +50,20 @@ def running_totals(df: DataFrame, part: Sequence[str], order: str, weights: Sequ
     out = summed.join(offsets, part + ["_bucket"], "inner")
     return out.select(*df.columns, *[(F.col(f"_off_{w}") + F.col(f"_in_{w}")).alias(f"{prefix}{w}")
                                      for w in weights])
+
+
+def number_rows(df: DataFrame, order: Sequence[str | Column], name: str = "idx") -> DataFrame:
+    """Add ``name``: the row's place in a total order, from 0.
+
+    One distributed sort orders the rows and numbers them within each task;
+    the rows of earlier tasks, one count each, are then added. So any number of
+    rows, and any number of ties in the first keys, spread over all tasks. The
+    sorted rows are checkpointed, since another sort could cut them elsewhere.
+    """
+    checkpoint_dir(df.sparkSession)
+    rows = df.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()).checkpoint()
+    rows = rows.withColumn("_task", F.shiftright("_at", 33))
+    counts = rows.groupBy("_task").agg(F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_first"))
+    earlier = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("_task", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
+    return rows.join(small_dimension(starts), "_task").select(*df.columns, (F.col("_at") + F.col("_shift")).alias(name))

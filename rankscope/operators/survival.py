@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankscope.functions.columns import ratio_half_up, ratio_to_step
+from rankscope.operators.relational import join_null_safe, small_dimension
+from rankscope.session import checkpoint_dir
 
 SPELL_KEYS = ("episodeUri", "region")
 # Covariates taken from a spell's first row.
@@ -233,6 +235,78 @@ def kaplan_meier(spell_df: DataFrame, by: Sequence[str] = (), duration: str = "d
     return curve.select(*by, "time", "at_risk", "deaths", "censored", "survival", "se", "lower", "upper")
 
 
+def first_level(value: Column, name: str, date: str = "date", rank: str = "rank") -> Column:
+    """A spell's level of a factor: the smallest non-NULL ``value`` among its
+    rows on the first date at that day's smallest rank."""
+    return F.min(F.struct(F.col(date).alias("d"), F.col(rank).alias("r"), value.isNull().alias("n"), value.alias("v")))["v"].alias(name)
+
+
+def log_rank(spell_df: DataFrame, factors: Sequence[str], duration: str = "duration", event: str = "event") -> DataFrame:
+    """Log-rank comparison of each level of each factor with all other spells.
+
+    Per (factor, level): spells, observed events, and the events expected if
+    the level dropped out like the factor's other spells, with their variance
+    and chi-square (NULL without variance). Spells with a NULL level don't
+    count for that factor. Spells are counted once per (factor, level,
+    duration); all else works on those counts, so the joins and windows see
+    one row per level and duration.
+    """
+    levels = spell_df.select(duration, event, *[F.col(f).cast("string").alias(f) for f in factors]) \
+        .unpivot([duration, event], list(factors), "factor", "level").where(F.col("level").isNotNull())
+    counts = levels.groupBy("factor", "level", F.col(duration).alias("t")).agg(
+        F.count(F.lit(1)).alias("c"), F.count_if(F.col(event) == 1).alias("d"))
+    checkpoint_dir(spell_df.sparkSession)
+    counts = counts.checkpoint()
+    later = Window.orderBy(F.col("t").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    times = counts.groupBy("factor", "t").agg(F.sum("c").alias("c"), F.sum("d").alias("all_events"))
+    times = times.select("factor", F.col("t").alias("time"), "all_events",
+                         F.sum("c").over(later.partitionBy("factor")).alias("all_at_risk")).where("all_events > 0")
+    # A level's spells at risk stay the same between two of its own durations.
+    own = Window.partitionBy("factor", "level")
+    at_risk = counts.select("factor", "level", "t", F.coalesce(F.lag("t").over(own.orderBy("t")), F.lit(0)).alias("after"),
+                            F.sum("c").over(later.partitionBy("factor", "level")).alias("at_risk"))
+    at_times = at_risk.join(small_dimension(times), "factor").where((F.col("time") > F.col("after")) & (F.col("time") <= F.col("t")))
+    d, n = F.col("all_events"), F.col("all_at_risk")
+    share = F.col("at_risk") / n
+    spread = F.when(n > 1, d * share * (1 - share) * (n - d) / (n - 1)).otherwise(0.0)
+    tested = at_times.groupBy("factor", "level").agg(F.sum(d * share).alias("expected"), F.sum(spread).alias("variance"))
+    totals = counts.groupBy("factor", "level").agg(F.sum("c").alias("n_spells"), F.sum("d").alias("observed"))
+    chi = F.round(F.pow(F.col("observed") - F.col("expected"), 2) / F.col("variance"), 6)
+    return totals.join(tested, ["factor", "level"], "left").fillna(0.0, ["expected", "variance"]).select(
+        "factor", "level", "n_spells", "observed", "expected", "variance", F.when(F.col("variance") > 0, chi).alias("chi_square"))
+
+
+def stay_forecast(spell_df: DataFrame, by: Sequence[str], weeks: int = 8, duration: str = "duration", event: str = "event") -> DataFrame:
+    """For each spell that is still running, the chance that it lasts ``k`` weeks longer, k = 1 to ``weeks``.
+
+    The chance is S(d + 7k - 1) / S(d - 1), with d the days so far and S the
+    product-limit curve of the spell's ``by`` group. It is NULL past the
+    group's longest duration, unless S is 0 by then. Chances are worked out per
+    group and duration, and joined to the spells.
+    """
+    by = list(by)
+    checkpoint_dir(spell_df.sparkSession)
+    counts = spell_df.groupBy(*by, F.col(duration).alias("d")).agg(
+        F.count_if(F.col(event) == 1).alias("deaths"), F.count_if(F.col(event) != 1).alias("running")).checkpoint()
+    upto = Window.partitionBy(*by).orderBy("d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    at_risk = F.sum(F.col("deaths") + F.col("running")).over(
+        Window.partitionBy(*by).orderBy(F.col("d").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    curve = counts.withColumn("p", (at_risk - F.col("deaths")) / at_risk).select(*by, "d", F.product("p").over(upto).alias("s"))
+    steps = curve.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct("d", "s"))).alias("steps"))
+
+    def at(day: Column) -> Column:
+        passed = F.filter("steps", lambda step: step["d"] <= day)
+        return F.coalesce(F.try_element_at(passed, F.lit(-1))["s"], F.lit(1.0))
+
+    ends = F.col("d") + 7 * F.col("weeks") - 1
+    known = (ends <= F.element_at("steps", -1)["d"]) | (F.element_at("steps", -1)["s"] == 0)
+    chances = (join_null_safe(counts.where("running > 0").select(*by, "d"), steps, by)
+               .withColumn("weeks", F.explode(F.sequence(F.lit(1), F.lit(weeks))))
+               .select(*by, F.col("d").alias(duration), "weeks", F.when(known, at(ends) / at(F.col("d") - 1)).alias("probability")))
+    running = spell_df.where(F.col(event) != 1)
+    return join_null_safe(running, small_dimension(chances), [*by, duration])
+
+
 def weibull_quantile(prediction: Column, scale: float, p: float) -> Column:
     """Quantile p of a Weibull AFT prediction: ``λ · (-ln(1 - p))^σ``."""
     return prediction * F.lit(math.pow(-math.log(1.0 - p), scale))

@@ -12,9 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rankscope.operators.relational import small_dimension
+from rankscope.session import checkpoint_dir
+
 
 def episode_vector_sums(vectors: DataFrame, key: str = "episodeUri",
                         col: str = "description_embedding") -> DataFrame:
@@ -53,3 +56,47 @@ def group_centroids(rows: DataFrame, vectors: DataFrame, by: Sequence[str], key:
     return per.select(*by, F.col("n_rows").cast("bigint").alias("n_rows"),
                       F.col("n_vectors").cast("bigint").alias("n_vectors"),
                       F.transform(vector_to_array("_total"), lambda x: x / F.col("n_vectors")).alias("centroid"))
+
+
+def _dot(a: Column | str, b: Column | str) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+
+
+def unit_vectors(df: DataFrame, col: str) -> DataFrame:
+    """The same rows with ``col`` scaled to length 1; rows with an all-zero vector are left out.
+
+    Vectors are divided by their largest entry first, so very short and very
+    long ones keep their direction.
+    """
+    largest = F.array_max(F.transform(col, F.abs))
+    scaled = df.withColumn("_largest", largest).where(F.col("_largest") > 0) \
+        .withColumn(col, F.transform(col, lambda x: x / F.col("_largest")))
+    norm = scaled.withColumn("_norm", F.sqrt(_dot(col, col)))
+    return norm.withColumn(col, F.transform(col, lambda x: x / F.col("_norm"))).drop("_largest", "_norm")
+
+
+def mean_similarity(df: DataFrame, group: str, col: str) -> DataFrame:
+    """Mean cosine similarity over all pairs of rows, within each group and between every two.
+
+    No pair of rows is formed: the similarities of all pairs between two groups
+    add up to the product of the groups' summed unit vectors. Within a group
+    half of what exceeds the rows' own products is theirs. Only those sums, one
+    per group, are paired. Gives group_a <= group_b, n_pairs and mean_cosine
+    (NULL without pairs).
+    """
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.stat import Summarizer
+
+    units = unit_vectors(df, col).select(group, array_to_vector(col).alias("_v"), _dot(col, col).alias("_own"))
+    sums = units.groupBy(F.col(group).alias("g")).agg(F.count(F.lit(1)).alias("n"), F.sum("_own").alias("own"),
+                                                     Summarizer.sum(F.col("_v")).alias("_s"))
+    checkpoint_dir(df.sparkSession)
+    sums = sums.select("g", "n", "own", vector_to_array("_s").alias("s")).checkpoint()
+    a, b = sums.alias("a"), small_dimension(sums).alias("b")
+    same = F.col("a.g") == F.col("b.g")
+    pairs = F.when(same, F.col("a.n") * (F.col("a.n") - 1) / 2).otherwise(F.col("a.n") * F.col("b.n")).cast("bigint")
+    total = _dot("a.s", "b.s")
+    total = F.when(same, (total - F.col("a.own")) / 2).otherwise(total)
+    return a.join(b, F.col("a.g") <= F.col("b.g")).select(
+        F.col("a.g").alias(f"{group}_a"), F.col("b.g").alias(f"{group}_b"), pairs.alias("n_pairs"),
+        F.try_divide(total, pairs).alias("mean_cosine"))

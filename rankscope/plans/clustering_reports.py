@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rankscope.functions.columns import base_language
 from rankscope.operators import clustering, text, vectors
 from rankscope.operators.relational import label_codes, small_dimension
 from rankscope.plans.chart_reports import chart_rows
@@ -121,6 +122,42 @@ def show_market_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return centroids_of(spark, tables_dir, ("showUri", "region"))
 
 
+def show_languages(rows: DataFrame) -> DataFrame:
+    """showUri and the base language most of its chart rows have, the first in code-point order if several do."""
+    counts = (rows.select("showUri", base_language("language").alias("language")).where(F.col("showUri").isNotNull() & F.col("language").isNotNull())
+              .groupBy("showUri", "language").agg(F.count(F.lit(1)).alias("n")))
+    return counts.groupBy("showUri").agg(F.min(F.struct(-F.col("n"), "language"))["language"].alias("language"))
+
+
+ENCODER_LANGUAGE_BIAS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM chart_entries),
+v AS (SELECT DISTINCT * FROM text_vectors),
+s AS (SELECT episodeUri, unnest(description_embedding) AS vec FROM v),
+el AS (SELECT r.showUri, i, AVG(CAST(x AS DOUBLE)) AS m
+       FROM (SELECT episodeUri, generate_subscripts(vec, 1) AS i, unnest(vec) AS x FROM s) e
+       JOIN r ON r.episodeUri = e.episodeUri GROUP BY r.showUri, i),
+spoken AS (SELECT showUri, split_part(language, '-', 1) AS language, COUNT(*) AS n FROM r WHERE language IS NOT NULL GROUP BY ALL),
+own AS (SELECT showUri, language FROM spoken
+        QUALIFY ROW_NUMBER() OVER (PARTITION BY showUri ORDER BY n DESC, language) = 1),
+shows AS (SELECT showUri, own.language, list(m ORDER BY i) AS vec FROM el JOIN own USING (showUri)
+          GROUP BY showUri, own.language HAVING SUM(m * m) > 0),
+pairs AS (SELECT a.language AS x, b.language AS y, list_cosine_similarity(a.vec, b.vec) AS c
+          FROM shows a JOIN shows b ON a.language < b.language OR (a.language = b.language AND a.showUri < b.showUri)),
+means AS (SELECT x, y, COUNT(*) AS n, AVG(c) AS c FROM pairs GROUP BY x, y),
+l AS (SELECT DISTINCT language FROM shows)
+SELECT a.language AS language_a, b.language AS language_b, COALESCE(n, 0) AS n_pairs, c AS mean_cosine
+FROM l a JOIN l b ON a.language <= b.language LEFT JOIN means ON x = a.language AND y = b.language
+"""
+
+
+def encoder_language_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the sentence encoder groups shows by language: mean similarity of
+    all pairs of shows within each language and between every two languages."""
+    rows = chart_rows(spark, tables_dir)
+    shows = centroids_of(spark, tables_dir, ("showUri",)).join(show_languages(rows), "showUri")
+    return vectors.mean_similarity(shows.select("language", "centroid"), "language", "centroid")
+
+
 def market_points(spark: SparkSession, tables_dir: str, centroids: DataFrame | None = None):
     """Market centroids projected on two principal components, checkpointed
     so every later fit reads the small projected table, not its lineage."""

@@ -118,6 +118,48 @@ def feature_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.correlations(features.with_indexes(*indexed_training_set(spark, tables_dir)), CORRELATION_PAIRS)
 
 
+TEXT_SCREEN_PAIRS = (("show_name", "rank_movement"), ("show_publisher", "rank_movement"))
+LANGUAGE_SCREEN_PAIRS = (("language", "languages"), ("language", "show_languages"))
+
+SCREEN_TEXT_COLUMNS_SQL = f"""
+WITH {TRAINING_CTE},
+titles AS (SELECT f.show_name, l.rank_movement,
+                  (SELECT MIN(r.show_publisher) FROM r
+                   WHERE r.date = f.date AND r.rank = f.rank AND r.region = f.region AND r.episodeUri = f.episodeUri
+                     AND r.show_name IS NOT DISTINCT FROM f.show_name
+                     AND r.episodeName IS NOT DISTINCT FROM f.episodeName) AS show_publisher
+           FROM ranked f JOIN labels l ON l.date = f.date AND l.region = f.region AND l.rank = f.rank
+            AND l.episodeUri = f.episodeUri AND l.show_name IS NOT DISTINCT FROM f.show_name WHERE f.rn = 1),
+{", ".join(f"""ix_{c} AS (SELECT {c} AS v, ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, {c}) - 1 AS i
+                           FROM {t} WHERE {c} IS NOT NULL GROUP BY {c})"""
+           for t, c in (("titles", "show_name"), ("titles", "show_publisher"), ("r", "language"), ("r", "languages"),
+                        ("r", "show_languages")))},
+pairs_xy AS (
+{" UNION ALL ".join(f"SELECT '{a}_idx' AS feature_a, 'rank_movement' AS feature_b, CAST(ia.i AS DOUBLE) AS x, "
+                    f"CAST(rank_movement AS DOUBLE) AS y FROM titles LEFT JOIN ix_{a} ia ON ia.v = {a}"
+                    for a, _ in TEXT_SCREEN_PAIRS)} UNION ALL
+{" UNION ALL ".join(f"SELECT '{a}_idx', '{b}_idx', CAST(ia.i AS DOUBLE), CAST(ib.i AS DOUBLE) FROM r "
+                    f"LEFT JOIN ix_{a} ia ON ia.v = {a} LEFT JOIN ix_{b} ib ON ib.v = {b}"
+                    for a, b in LANGUAGE_SCREEN_PAIRS)}),
+grouped AS (SELECT feature_a, feature_b, COUNT(*) AS n, COVAR_SAMP(x, y) AS c, STDDEV_SAMP(x) * STDDEV_SAMP(y) AS s
+            FROM pairs_xy WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY feature_a, feature_b),
+names AS (SELECT DISTINCT feature_a, feature_b FROM pairs_xy)
+SELECT feature_a, feature_b, COALESCE(n, 0) AS n, CASE WHEN n >= 2 AND s > 0 THEN c / s END AS correlation
+FROM names LEFT JOIN grouped USING (feature_a, feature_b)
+"""
+
+
+def screen_text_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether show and publisher go with the climb label, and the language
+    columns with each other: columns that say nothing, or the same, can go."""
+    rows = chart_rows(spark, tables_dir)
+    titles = charts.labelled_titles(rows, also=[charts.at_earliest("show_publisher")])
+    checkpoint_dir(spark)
+    titles = titles.select("show_name", "show_publisher", features.LABEL).checkpoint()
+    return features.screened(titles, TEXT_SCREEN_PAIRS, numeric=[features.LABEL]).unionByName(
+        features.screened(rows.select("language", "languages", "show_languages"), LANGUAGE_SCREEN_PAIRS))
+
+
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """'train' or 'test' for every training row, from a seeded key hash."""
     return training_set(spark, tables_dir).select(*features.ROW_KEY, features.split_side().alias("split"))

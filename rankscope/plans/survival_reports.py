@@ -427,6 +427,71 @@ def entry_time_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
                          per_code["mean_days"])
 
 
+DROP_OUT_FACTORS = ("region", "base_language", "show_media_type", "explicit", "is_playable", "is_externally_hosted")
+
+DROP_OUT_FACTORS_SQL = f"""
+WITH {SPELLS_CTE},
+firstrows AS (SELECT s.episodeUri, s.region, s.duration, s.event, MIN(split_part(k.language, '-', 1)) AS base_language,
+                     MIN(k.show_media_type) AS show_media_type, MIN(k.explicit) AS explicit,
+                     MIN(k.is_playable) AS is_playable, MIN(k.is_externally_hosted) AS is_externally_hosted
+              FROM spells s JOIN keyed k ON k.episodeUri = s.episodeUri AND k.region = s.region
+                                        AND k.date = s.first_date AND k.rank = s.first_rank
+              GROUP BY s.episodeUri, s.region, s.duration, s.event),
+lv AS ({" UNION ALL ".join(f"SELECT '{f}' AS factor, CAST({f} AS VARCHAR) AS level, duration, event FROM firstrows "
+                           f"WHERE {f} IS NOT NULL" for f in DROP_OUT_FACTORS)}),
+per AS (SELECT factor, level, duration, COUNT(*) AS c, SUM(event) AS d FROM lv GROUP BY factor, level, duration),
+times AS (SELECT factor, duration AS t, SUM(d) AS all_events,
+                 SUM(SUM(c)) OVER (PARTITION BY factor ORDER BY duration DESC) AS all_at_risk
+          FROM per GROUP BY factor, duration),
+groups AS (SELECT factor, level, SUM(c) AS n_spells, SUM(d) AS observed FROM per GROUP BY factor, level),
+risk AS (SELECT g.factor, g.level, t.all_events AS ev, t.all_at_risk AS al, SUM(p.c) / t.all_at_risk AS share
+         FROM groups g JOIN times t ON t.factor = g.factor AND t.all_events > 0
+         JOIN per p ON p.factor = g.factor AND p.level = g.level AND p.duration >= t.t
+         GROUP BY g.factor, g.level, t.t, t.all_events, t.all_at_risk),
+stats AS (SELECT factor, level, SUM(ev * share) AS e,
+                 SUM(CASE WHEN al > 1 THEN ev * share * (1 - share) * (al - ev) / (al - 1) ELSE 0 END) AS v
+          FROM risk GROUP BY factor, level)
+SELECT g.factor, g.level, CAST(g.n_spells AS BIGINT) AS n_spells, CAST(g.observed AS BIGINT) AS observed,
+       COALESCE(e, 0) AS expected, COALESCE(v, 0) AS variance,
+       CASE WHEN v > 0 THEN ROUND((observed - e) * (observed - e) / v, 6) END AS chi_square
+FROM groups g LEFT JOIN stats s ON s.factor = g.factor AND s.level = g.level
+"""
+
+
+def drop_out_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which markets, languages, media types and flags go with dropping out of
+    the chart sooner or later than all other spells do."""
+    chart = _chart(spark, tables_dir).withColumn("base_language", base_language("language"))
+    levels = [survival.first_level(F.col(f), f) for f in DROP_OUT_FACTORS if f not in survival.SPELL_KEYS]
+    return survival.log_rank(survival.spells(chart, fields=(), also=levels), DROP_OUT_FACTORS)
+
+
+FORECAST_CHART_STAY_SQL = f"""
+WITH {SPELLS_CTE},
+per AS (SELECT region, duration, COUNT(*) AS c, SUM(event) AS d FROM spells GROUP BY region, duration),
+risk AS (SELECT *, SUM(c) OVER (PARTITION BY region ORDER BY duration DESC) AS n FROM per),
+curve AS (SELECT region, duration AS t, n, d,
+                 product(CAST(n - d AS DOUBLE) / n) OVER (PARTITION BY region ORDER BY duration) AS s FROM risk),
+longest AS (SELECT region, MAX(t) AS t, MIN(s) AS s FROM curve GROUP BY region),
+now AS (SELECT DISTINCT s.region, s.duration, w.weeks FROM spells s, (SELECT unnest(range(1, 9)) AS weeks) w WHERE event = 0),
+looked AS (SELECT now.*,
+                  COALESCE((SELECT MIN(s) FROM curve c WHERE c.region = now.region AND c.t <= now.duration + 7 * weeks - 1), 1) AS later,
+                  COALESCE((SELECT MIN(s) FROM curve c WHERE c.region = now.region AND c.t <= now.duration - 1), 1) AS so_far
+           FROM now)
+SELECT s.episodeUri, s.region, CAST(l.weeks AS INT) AS weeks, s.duration AS days_so_far,
+       CASE WHEN s.duration + 7 * l.weeks - 1 <= g.t OR g.s = 0 THEN later / so_far END AS probability
+FROM spells s JOIN looked l ON l.region = s.region AND l.duration = s.duration JOIN longest g ON g.region = s.region
+WHERE s.event = 0
+"""
+
+
+def forecast_chart_stay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance of each episode now in a chart to stay one to eight weeks longer,
+    from how long the market's episodes have stayed so far."""
+    stays = survival.stay_forecast(chart_spells_of(spark, tables_dir).select("episodeUri", "region", "duration", "event"), ["region"])
+    return stays.select("episodeUri", "region", "weeks", F.col("duration").alias("days_so_far"), "probability")
+
+
 @dataclass
 class AftFit:
     """A fitted time-in-chart model with its design rows and term names."""

@@ -20,6 +20,10 @@ MARKETS = "markets"
 COUNTRIES = "countries"
 
 
+# Stands for NULL while a CSV file is parsed: two characters that Unicode keeps free, so no text holds them.
+CSV_NULL = "\ufffe\uffff"
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -36,17 +40,24 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
              header: bool = True, sep: str = ",", infer: bool = False,
-             multiline: bool = False) -> DataFrame:
+             multiline: bool = False, strict: bool = False) -> DataFrame:
     """Scan a CSV file or folder; quote and escape are both ``"``.
 
-    With ``multiline`` a quoted line break stays inside its field, at the
-    cost of one task per file. A declared schema binds by position in
-    Spark, so pass ``schema=None`` and use :func:`rankscope.sources.drops.conform`
-    to cast by name when the header order is not guaranteed.
+    An empty field is NULL and a quoted one (``""``) is empty text. With
+    ``multiline`` a quoted line break stays inside its field, at the cost of
+    one task per file; records then end with a line feed. ``strict`` fails on
+    a record with too few or too many fields or with a stray quote. A declared
+    schema binds by position in Spark, so pass ``schema=None`` and cast by name
+    when the header order is not guaranteed.
     """
     reader = (spark.read.option("header", header).option("sep", sep)
               .option("quote", '"').option("escape", '"')
+              .option("nullValue", CSV_NULL).option("emptyValue", "")
               .option("multiLine", multiline))
+    if multiline:
+        reader = reader.option("lineSep", "\n")
+    if strict:
+        reader = reader.option("mode", "FAILFAST").option("unescapedQuoteHandling", "RAISE_ERROR").option("enforceSchema", False)
     if schema is not None:
         reader = reader.schema(schema)
     else:

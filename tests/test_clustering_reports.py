@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from rankscope.operators import clustering
+from rankscope.operators import clustering, vectors
 from rankscope.plans import clustering_reports as kr
 from tests.conftest import assert_same_as_sql
 
@@ -14,7 +14,8 @@ from tests.conftest import assert_same_as_sql
     (kr.split_description_sentences, kr.SPLIT_DESCRIPTION_SENTENCES_SQL),
     (kr.market_centroids, kr.MARKET_CENTROIDS_SQL),
     (kr.show_market_centroids, kr.SHOW_MARKET_CENTROIDS_SQL),
-], ids=["sentences", "market_centroids", "show_market_centroids"])
+    (kr.encoder_language_bias, kr.ENCODER_LANGUAGE_BIAS_SQL),
+], ids=["sentences", "market_centroids", "show_market_centroids", "language_bias"])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_text_and_centroids_match_sql(spark, request, folder, query, sql):
     tables = request.getfixturevalue(folder)
@@ -127,3 +128,18 @@ def test_salted_text_join_equals_plain_join(spark, odd):
     a = sorted(((key(r), r["description_embedding"]) for r in salted.collect()), key=lambda t: t[0])
     b = sorted(((key(r), r["description_embedding"]) for r in plain.collect()), key=lambda t: t[0])
     assert len(a) == rows.count() and a == b
+
+
+def test_mean_similarity_equals_all_pairs(spark):
+    rng = np.random.default_rng(5)
+    rows = [(g, (rng.normal(size=4) * 10.0 ** rng.integers(-160, 160)).tolist()) for g in "aaabbc"] + [("c", [0.0] * 4)]
+    got = {(r["g_a"], r["g_b"]): (r["n_pairs"], r["mean_cosine"]) for r in
+           vectors.mean_similarity(spark.createDataFrame(rows, "g string, v array<double>"), "g", "v").collect()}
+    unit = [(g, np.array(v) / max(np.abs(v)) / np.linalg.norm(np.array(v) / max(np.abs(v)))) for g, v in rows[:-1]]
+    want = {}
+    for i, (g, v) in enumerate(unit):
+        for h, w in unit[i + 1:]:
+            want.setdefault((g, h), []).append(v @ w)
+    assert set(got) == set(want) | {("c", "c")} and got["c", "c"] == (0, None)
+    for pair, cosines in want.items():
+        assert got[pair][0] == len(cosines) and abs(got[pair][1] - np.mean(cosines)) < 1e-9

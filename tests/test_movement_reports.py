@@ -19,6 +19,7 @@ CASES = [
     (mr.baseline_roc_curve, mr.BASELINE_ROC_CURVE_SQL),
     (mr.baseline_roc_auc, mr.BASELINE_ROC_AUC_SQL),
     (mr.baseline_confusion_matrix, mr.BASELINE_CONFUSION_MATRIX_SQL),
+    (mr.screen_text_columns, mr.SCREEN_TEXT_COLUMNS_SQL),
 ]
 
 

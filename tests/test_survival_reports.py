@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from rankscope.operators import aft
+from rankscope.operators import aft, survival
 from rankscope.plans import survival_reports as sr
 from tests.conftest import assert_same_as_sql
 
@@ -30,6 +30,8 @@ CASES = [
     (sr.mean_time_to_entry, sr.MEAN_TIME_TO_ENTRY_SQL),
     (sr.entry_time_by_country, sr.ENTRY_TIME_BY_COUNTRY_SQL),
     (sr.aft_design_matrix, sr.AFT_DESIGN_MATRIX_SQL),
+    (sr.drop_out_factors, sr.DROP_OUT_FACTORS_SQL),
+    (sr.forecast_chart_stay, sr.FORECAST_CHART_STAY_SQL),
 ]
 
 
@@ -74,3 +76,27 @@ def test_rmse_counts_every_row(spark):
     scored = spark.createDataFrame([(3.0, 1.0), (1.0, 1.0), (5.0, 1.0)], "duration double, prediction double")
     row = aft.rmse(scored).first()
     assert row["n"] == 3 and abs(row["rmse"] - math.sqrt(20 / 3)) < 1e-12
+
+
+def test_log_rank_of_a_hand_worked_example(spark):
+    # Two groups of three: events at 1 and 3 in a (one censored at 4), at 2 and 4 in b (one censored at 2).
+    rows = [("a", 1, 1), ("a", 3, 1), ("a", 4, 0), ("b", 2, 1), ("b", 2, 0), ("b", 4, 1)]
+    spells = spark.createDataFrame(rows, "side string, duration int, event int").selectExpr("*", "'one' AS same", "CAST(NULL AS string) AS none")
+    got = {(r["factor"], r["level"]): r for r in survival.log_rank(spells, ["side", "same", "none"]).collect()}
+    assert set(got) == {("side", "a"), ("side", "b"), ("same", "one")}
+    a = got["side", "a"]
+    expected = 3 / 6 + 2 / 5 + 2 / 3 + 1 / 2
+    variance = 1 / 4 + 2 / 5 * 3 / 5 + 2 / 3 * 1 / 3 + 1 / 4
+    assert (a["n_spells"], a["observed"]) == (3, 2)
+    assert abs(a["expected"] - expected) < 1e-12 and abs(a["variance"] - variance) < 1e-12
+    assert a["chi_square"] == round((2 - expected) ** 2 / variance, 6)
+    assert got["same", "one"]["variance"] == 0 and got["same", "one"]["chi_square"] is None
+
+
+def test_stay_forecast_never_rises_with_weeks(spark, sf001):
+    chances = {}
+    for r in sr.forecast_chart_stay(spark, sf001).collect():
+        chances.setdefault((r["episodeUri"], r["region"]), []).append((r["weeks"], r["probability"]))
+    for listed in chances.values():
+        known = [p for _, p in sorted(listed) if p is not None]
+        assert len(listed) == 8 and known == sorted(known, reverse=True) and all(0 <= p <= 1 for p in known)

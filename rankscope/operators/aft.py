@@ -72,8 +72,34 @@ def design_inputs(spell_df: DataFrame) -> DataFrame:
 
 @dataclass
 class Design:
-    rows: DataFrame
+    """Spells with their numeric covariates and category numbers, and the values behind those."""
+    spells: DataFrame
     indexes: dict[str, DataFrame]
+    keys: tuple[str, ...]
+
+    @property
+    def rows(self) -> DataFrame:
+        """Per spell: duration, event and the covariates as one array, one-hot slots written out."""
+        slots = [one_hot_array(F.col(f"_{c}_idx"), F.col(f"_{c}_k")) for c in CATEGORICAL_COVARIATES]
+        return self.spells.select(*self.keys, "duration", "event", F.concat("numeric", *slots).alias("features"))
+
+    def vectors(self) -> DataFrame:
+        """Per spell: duration, event and the same covariates as a sparse vector,
+        whose size doesn't grow with the number of markets and languages."""
+        from pyspark.ml.feature import OneHotEncoder, VectorAssembler, VectorSizeHint
+        from pyspark.ml.functions import array_to_vector
+
+        # A category with a single value has no slot.
+        sizes = self.spells.agg(*[F.max(f"_{c}_k").alias(c) for c in CATEGORICAL_COVARIATES]).first()
+        coded = [c for c in CATEGORICAL_COVARIATES if (sizes[c] or 0) > 1]
+        staged = self.spells.withColumn("_numeric", array_to_vector("numeric"))
+        if coded:
+            encoder = OneHotEncoder(inputCols=[f"_{c}_idx" for c in coded], outputCols=[f"_{c}_slots" for c in coded], dropLast=True)
+            staged = encoder.fit(staged).transform(staged)
+        assembler = VectorAssembler(inputCols=["_numeric", *[f"_{c}_slots" for c in coded]], outputCol="features")
+        # The assembler asks for the width of the first vector, so it is stated here.
+        sized = VectorSizeHint(inputCol="_numeric", size=len(NUMERIC_NAMES)).transform(staged)
+        return assembler.transform(sized).select(*self.keys, "duration", "event", "features")
 
     def feature_names(self) -> list[str]:
         """Covariate names in design order; one-hot slots as column=value."""
@@ -85,28 +111,32 @@ class Design:
 
 
 def design_matrix(spell_df: DataFrame, keys: Sequence[str] = ("episodeUri", "region")) -> Design:
-    """Per spell: duration, event and the covariate array."""
+    """Per spell: duration, event and the covariates, numeric ones first."""
     rows = design_inputs(spell_df)
     indexes = {c: category_index(rows, c) for c in CATEGORICAL_COVARIATES}
     staged = rows
-    parts = [F.array(*[e for _, e in numeric_covariates()])]
     for c in CATEGORICAL_COVARIATES:
         dim = small_dimension(indexes[c].select(F.col("value").alias(c), F.col("idx").alias(f"_{c}_idx"),
                                                 F.col("k").alias(f"_{c}_k")))
         staged = staged.join(dim, c, "left")
-        parts.append(one_hot_array(F.col(f"_{c}_idx"), F.col(f"_{c}_k")))
-    out = staged.select(*keys, F.col("duration").cast("double").alias("duration"),
-                        F.col("event").cast("int").alias("event"), F.concat(*parts).alias("features"))
-    return Design(out, indexes)
+    numbers = [f"_{c}_{part}" for c in CATEGORICAL_COVARIATES for part in ("idx", "k")]
+    out = staged.select(*keys, F.col("duration").cast("double").alias("duration"), F.col("event").cast("int").alias("event"),
+                        F.array(*[e for _, e in numeric_covariates()]).alias("numeric"), *numbers)
+    return Design(out, indexes, tuple(keys))
 
 
-def fit_aft(design: DataFrame, max_iter: int = 100, quantiles: Sequence[float] = (0.3, 0.6)):
-    """Fit ``ln T = b + x·β + σε`` with Weibull errors; returns the MLlib model."""
+def _as_vector(design: DataFrame) -> DataFrame:
     from pyspark.ml.functions import array_to_vector
+    is_array = design.schema["features"].dataType.typeName() == "array"
+    return design.withColumn("features", array_to_vector("features")) if is_array else design
+
+
+def fit_aft(design: DataFrame, max_iter: int = 100, quantiles: Sequence[float] = (0.3, 0.6)):
+    """Fit ``ln T = b + x·β + σε`` with Weibull errors on arrays or vectors of
+    ``features``; returns the MLlib model."""
     from pyspark.ml.regression import AFTSurvivalRegression
 
-    train = design.select(array_to_vector("features").alias("features"),
-                          F.col("duration").alias("label"), F.col("event").cast("double").alias("censor"))
+    train = _as_vector(design).select("features", F.col("duration").alias("label"), F.col("event").cast("double").alias("censor"))
     est = AFTSurvivalRegression(featuresCol="features", labelCol="label", censorCol="censor",
                                 maxIter=max_iter, quantileProbabilities=list(quantiles),
                                 quantilesCol="quantiles")
@@ -123,9 +153,9 @@ def coefficients(model, names: Sequence[str]) -> list[tuple[str, float]]:
 
 def predict(model, design: DataFrame, keys: Sequence[str] = ("episodeUri", "region")) -> DataFrame:
     """prediction = exp(b + x·β) and its 30% and 60% quantiles per design row."""
-    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.functions import vector_to_array
 
-    scored = model.transform(design.withColumn("features", array_to_vector("features")))
+    scored = model.transform(_as_vector(design))
     q = vector_to_array("quantiles")
     return scored.select(*keys, "duration", "event", "prediction",
                          F.get(q, 0).alias("q30"), F.get(q, 1).alias("q60"))

@@ -19,6 +19,7 @@ from rankscope.operators import clustering, text, vectors
 from rankscope.operators.relational import label_codes, small_dimension
 from rankscope.plans.chart_reports import chart_rows
 from rankscope.session import checkpoint_dir, work_dir
+from rankscope.sources.models import stored_model
 from rankscope.sources.tables import (CHART_ENTRIES, COUNTRIES, MARKETS, TEXT_VECTORS, compact, read_table,
                                       write_partitioned)
 
@@ -46,17 +47,35 @@ def split_description_sentences(spark: SparkSession, tables_dir: str) -> DataFra
     return text.split_sentences(pairs, ["episodeUri"], "description")
 
 
-def embed_descriptions(spark: SparkSession, tables_dir: str, dim: int = 64, out_dir: str | None = None) -> DataFrame:
-    """Chart rows with the sentence vectors of their description, saved as a
-    table. Each distinct description is encoded once with the built-in
-    hashing encoder and joined back to its rows."""
+def embed_texts_of(spark: SparkSession, tables_dir: str, column: str, out_dir: str, dim: int = 64) -> DataFrame:
+    """Chart rows with the sentence vectors of one text column, saved as a table.
+
+    The encoder is learned from the column's own texts and stored, so it is
+    trained once for each state of the chart table. Each distinct text is
+    encoded once and joined back to its rows.
+    """
+    from pyspark.ml.feature import Word2VecModel
+
     rows = chart_rows(spark, tables_dir)
-    embedded = text.embed_columns(rows, ["description"], dim)
-    path = f"{out_dir or work_dir(spark, 'embed_descriptions')}/embedded_chart"
-    embedded.write.mode("errorifexists").parquet(path)
+    chart = read_table(spark, tables_dir, CHART_ENTRIES)
+    texts = chart.select(column)
+    model, _ = stored_model(chart, f"word-vectors-{column}-{dim}", Word2VecModel.load,
+                            lambda: (text.fit_word_vectors(texts, column, dim), []))
+    path = f"{out_dir}/embedded_chart"
+    text.embed_columns(rows, [column], dim, models={column: model}).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
+def embed_descriptions(spark: SparkSession, tables_dir: str, dim: int = 64, out_dir: str | None = None) -> DataFrame:
+    """Chart rows with the sentence vectors of their episode description."""
+    return embed_texts_of(spark, tables_dir, "description", out_dir or work_dir(spark, "embed_descriptions"), dim)
+
+
+def embed_show_descriptions(spark: SparkSession, tables_dir: str, dim: int = 64, out_dir: str | None = None) -> DataFrame:
+    """Chart rows with the sentence vectors of their show description."""
+    return embed_texts_of(spark, tables_dir, "show_description", out_dir or work_dir(spark, "embed_show_descriptions"), dim)
+
+
 def centroids_of(spark: SparkSession, tables_dir: str, by=("region",)) -> DataFrame:
     rows = chart_rows(spark, tables_dir)
     return vectors.group_centroids(rows, read_table(spark, tables_dir, TEXT_VECTORS), list(by))

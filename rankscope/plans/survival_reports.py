@@ -18,6 +18,7 @@ from rankscope.operators import aft, survival
 from rankscope.operators.profiling import histogram
 from rankscope.operators.relational import small_dimension
 from rankscope.session import work_dir
+from rankscope.sources.models import stored_model
 from rankscope.sources.tables import CHART_ENTRIES, COUNTRIES, MARKETS, read_table
 
 # First chart day of the charts: the entry cohort starts here.
@@ -494,17 +495,16 @@ def forecast_chart_stay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @dataclass
 class AftFit:
-    """A fitted time-in-chart model with its design rows and term names."""
+    """A fitted time-in-chart model with its term names and the design it scores."""
     model: object
-    design: DataFrame
     names: list[str]
-    model_path: str | None = None
+    design: aft.Design
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(aft.coefficients(self.model, self.names), "term string, estimate double")
 
     def predictions(self) -> DataFrame:
-        return aft.predict(self.model, self.design)
+        return aft.predict(self.model, self.design.vectors())
 
 
 def aft_design(spark: SparkSession, tables_dir: str) -> aft.Design:
@@ -552,22 +552,26 @@ def aft_design_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aft_design(spark, tables_dir).rows
 
 
-def fit_time_in_chart(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> AftFit:
-    """Fit the Weibull AFT model on persisted design rows and keep the model
-    (saved under ``out_dir`` when given)."""
+def fit_time_in_chart(spark: SparkSession, tables_dir: str) -> AftFit:
+    """The Weibull model of days in chart. It is fitted once for each state of
+    the chart table and stored; later calls load it."""
+    from pyspark.ml.regression import AFTSurvivalRegressionModel
+
     design = aft_design(spark, tables_dir)
-    rows = design.rows.persist()
-    model = aft.fit_aft(rows)
-    path = None
-    if out_dir is not None:
-        path = f"{out_dir}/aft_model"
-        model.write().save(path)
-    return AftFit(model, rows, design.feature_names(), path)
+
+    def fit() -> tuple[object, list[str]]:
+        rows = design.vectors().persist()
+        model = aft.fit_aft(rows)
+        rows.unpersist()
+        return model, design.feature_names()
+
+    model, names = stored_model(_chart(spark, tables_dir), "time-in-chart", AFTSurvivalRegressionModel.load, fit)
+    return AftFit(model, names, design)
 
 
 def fit_aft_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Named coefficients, intercept and scale of the time-in-chart model."""
-    return fit_time_in_chart(spark, tables_dir, work_dir(spark, "aft")).coefficients(spark)
+    return fit_time_in_chart(spark, tables_dir).coefficients(spark)
 
 
 def predict_survival_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,13 +38,16 @@ def stored_model(table: DataFrame, purpose: str, load: Callable[[str], Any],
     """The model of ``purpose`` for the present state of ``table``, with its term names.
 
     ``fit`` is called only if none is stored. A model counts as stored once its
-    path is noted, so one whose writing was cut off is never loaded.
+    path is noted, so one whose writing was cut off is never loaded. If ``fit``
+    gives no model, None is returned and nothing stored.
     """
     spark = table.sparkSession
     folder = f"{checkpoint_dir(spark)}/rankscope/models/{purpose}/{state_of(table)}"
     if found := _saved(spark, folder):
         return load(found[0]), list(found[1])
     model, names = fit()
+    if model is None:
+        return None, names
     path = f"{folder}/{uuid.uuid4().hex}"
     model.write().save(path)
     note = spark.createDataFrame([(path, names)], "path string, names array<string>")

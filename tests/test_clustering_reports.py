@@ -143,3 +143,33 @@ def test_mean_similarity_equals_all_pairs(spark):
     assert set(got) == set(want) | {("c", "c")} and got["c", "c"] == (0, None)
     for pair, cosines in want.items():
         assert got[pair][0] == len(cosines) and abs(got[pair][1] - np.mean(cosines)) < 1e-9
+
+
+def test_word_vectors_bring_synonyms_together(spark):
+    from rankscope.operators import text
+
+    # Planted: "movie" and "film" keep the same company, as do "goal" and "score"; each pair has its own.
+    rng = np.random.default_rng(3)
+    company = {"screen": "actor scene director camera plot ticket".split(), "pitch": "team player league match coach stadium".split()}
+    topics = [("screen", ["movie", "film"]), ("pitch", ["goal", "score"])]
+    texts = []
+    for k in range(3000):
+        topic, pair = topics[k % 2]
+        words = rng.choice(company[topic], 6).tolist()
+        words.insert(3, pair[k // 2 % 2])
+        texts.append((" ".join(words) + ".",))
+    df = spark.createDataFrame(texts, "t string")
+    model = text.fit_word_vectors(df, "t", 16)
+    asked = spark.createDataFrame([("a", "Movie. Film! Goal. Score. unheardof."), ("b", ""), ("c", None)], "k string, t string")
+    found = {r["k"]: r["v"] for r in text.encode_sentences(asked, "k", "t", model, 16, "v").collect()}
+    movie, film, goal, score, unknown = map(np.array, found["a"])
+    assert min(movie @ film, goal @ score) > max(movie @ goal, movie @ score, film @ goal, film @ score) + 0.3
+    assert not unknown.any() and found["b"] == found["c"] == []
+    assert text.fit_word_vectors(df.limit(0), "t", 16) is None
+
+
+def test_show_descriptions_are_embedded_too(spark, odd, tmp_path):
+    out = kr.embed_show_descriptions(spark, odd, out_dir=str(tmp_path))
+    assert out.count() == kr.chart_rows(spark, odd).count()
+    assert not out.where("(show_description IS NULL) <> (show_description_embedding IS NULL)").count()
+    assert out.selectExpr("max(size(show_description_embedding))").first()[0] >= 1

@@ -61,6 +61,27 @@ def test_aft_fit_terms_and_quantiles(spark, sf001):
         assert abs(r["q30"] - want) <= 1e-9 * abs(want)
 
 
+def test_later_queries_load_the_stored_model(spark, sf001, monkeypatch):
+    first = {r["term"]: r["estimate"] for r in sr.fit_aft_survival(spark, sf001).collect()}
+    monkeypatch.setattr(aft, "fit_aft", lambda design: pytest.fail("fitted again"))
+    assert {r["term"]: r["estimate"] for r in sr.fit_aft_survival(spark, sf001).collect()} == first
+    scored = sr.predict_survival_quantiles(spark, sf001)
+    assert sr.aft_rmse(spark, sf001).first()["n"] == scored.count() > 0
+
+
+@pytest.mark.parametrize("markets", [1, 5])
+def test_sparse_design_equals_the_written_out_one(spark, markets):
+    rows = [(f"e{k}", f"m{k % markets}", 1 + k % 9, k % 2, k, 10, 60_000 + k, k % 3 == 0, True, False, "audio", "en" if k % 4 else "de-AT")
+            for k in range(40)]
+    spells = spark.createDataFrame(rows, "episodeUri string, region string, duration int, event int, first_rank int, show_total_episodes int, "
+                                         "duration_ms long, explicit boolean, is_playable boolean, is_externally_hosted boolean, "
+                                         "show_media_type string, language string")
+    design = aft.design_matrix(spells)
+    arrays = {r["episodeUri"]: r["features"] for r in design.rows.collect()}
+    vectors = {r["episodeUri"]: r["features"].toArray().tolist() for r in design.vectors().collect()}
+    assert arrays == vectors and len(arrays) == 40 and len(arrays["e0"]) == len(design.feature_names())
+
+
 def test_aft_recovers_known_weibull_with_censored_rows(spark):
     rng = np.random.default_rng(7)
     x = rng.integers(0, 2, 6000).astype(float)

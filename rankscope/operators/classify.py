@@ -99,12 +99,62 @@ def feature_importances(model, names: Sequence[str] = TREE_FEATURES) -> list[tup
     return [(n, float(v)) for n, v in zip(names, values)]
 
 
-def tree_grid(bins_floor: int):
-    """Depth x bins x rows per node x minimum gain: 4 x 3 x 3 x 3 settings."""
-    grid = []
-    for depth in (3, 5, 10, 15):
-        for bins in (32, 64, 128):
-            for per_node in (1, 5, 10):
-                for gain in (0.0, 0.01, 0.1):
-                    grid.append((depth, bins, per_node, gain))
-    return grid, bins_floor
+GRID_DEPTHS, GRID_BINS, GRID_ROWS_PER_NODE, GRID_GAINS = (3, 5, 10, 15), (32, 64, 128), (1, 5, 10), (0.0, 0.01, 0.1)
+
+
+def hits_by_depth(model, rows: DataFrame, depths: Sequence[int], path: str, label: str = LABEL) -> dict[int, int]:
+    """Correct predictions on ``rows`` of a fitted tree cut off at each depth.
+
+    Trees grow greedily, so a tree fitted with a smaller depth is the top of a
+    deeper one. A row's leaf tells which node it reaches at any depth: rows are
+    counted per leaf and label, and each leaf's counts go to its ancestors. The
+    model is written to ``path``, since only a stored one shows its inner nodes.
+    """
+    model.write().save(path)
+    nodes = {n["id"]: n for n in rows.sparkSession.read.parquet(f"{path}/data")
+             .select("id", "prediction", "leftChild", "rightChild").collect()}
+    at_depth, stack = [], [(0, [])]
+    while stack:
+        node, above = stack.pop()
+        line = [*above, nodes[node]["prediction"]]
+        if nodes[node]["leftChild"] < 0:
+            at_depth.append([line[min(d, len(line) - 1)] for d in depths])
+        else:
+            stack += [(nodes[node]["rightChild"], line), (nodes[node]["leftChild"], line)]
+    hits = dict.fromkeys(depths, 0)
+    scored = model.copy().setLeafCol("leaf").transform(rows)
+    for r in scored.groupBy(F.col("leaf").cast("int").alias("leaf"), F.col(label).alias("label")).count().collect():
+        for d, prediction in zip(depths, at_depth[r["leaf"]]):
+            hits[d] += r["count"] * (prediction == r["label"])
+    return hits
+
+
+def cross_validated_trees(rows: DataFrame, bins_floor: int, path: str, folds: int = 5, parallelism: int = 8,
+                          label: str = LABEL) -> dict[tuple, float]:
+    """Mean accuracy over ``folds`` of every (depth, bins, rows per node, gain) of the grid.
+
+    ``rows`` have ``features``, the label and their ``fold``. One fit with the
+    largest depth serves all depths. Settings whose bins come to the same once
+    raised to ``bins_floor`` share their fits too. Fits run as concurrent jobs.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark import inheritable_thread_target
+    from pyspark.ml.classification import DecisionTreeClassifier
+
+    sizes = {r["fold"]: r["count"] for r in rows.groupBy("fold").count().collect()}
+
+    def one(task: tuple[int, int, int, float]) -> dict[int, float]:
+        fold, bins, per_node, gain = task
+        tree = DecisionTreeClassifier(featuresCol="features", labelCol=label, impurity="gini", seed=SEED, maxDepth=max(GRID_DEPTHS),
+                                      maxBins=bins, minInstancesPerNode=per_node, minInfoGain=gain)
+        model = tree.fit(rows.where(F.col("fold") != fold))
+        hits = hits_by_depth(model, rows.where(F.col("fold") == fold), GRID_DEPTHS, f"{path}/{fold}-{bins}-{per_node}-{gain}", label)
+        return {d: n / sizes[fold] for d, n in hits.items()}
+
+    bins_of = {b: max(b, bins_floor) for b in GRID_BINS}
+    tasks = [(f, b, m, g) for f in sorted(sizes) for b in sorted(set(bins_of.values())) for m in GRID_ROWS_PER_NODE for g in GRID_GAINS]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        found = dict(zip(tasks, pool.map(inheritable_thread_target(one), tasks)))
+    return {(d, b, m, g): sum(found[f, bins_of[b], m, g][d] for f in sizes) / len(sizes)
+            for d in GRID_DEPTHS for b in GRID_BINS for m in GRID_ROWS_PER_NODE for g in GRID_GAINS}

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rankscope.operators import charts, classify, features, metrics
 from rankscope.plans.chart_reports import chart_rows
-from rankscope.session import checkpoint_dir
+from rankscope.session import checkpoint_dir, work_dir
 
 # The fixed baseline: previous rank scaled by one below a full chart.
 BASELINE_SCALE = 201.0
@@ -379,40 +379,24 @@ def tune_tree_grid(spark: SparkSession, tables_dir: str, folds: int = 5, paralle
     """Five-fold cross-validated accuracy of 108 tree settings on the train side.
 
     The category indexer and the assembler are fitted once on the train side
-    and the assembled rows are persisted, so each of the 540 fits trains only
-    a tree. Folds are a seeded hash of the row key.
+    and the assembled rows are persisted, so each fit trains only a tree.
+    Folds are a seeded hash of the row key.
     """
     from pyspark.ml import Pipeline
-    from pyspark.ml.classification import DecisionTreeClassifier
-    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
     job = MovementJob.prepare(spark, tables_dir)
-    grid, floor = classify.tree_grid(job.bins_floor)
-    prep = classify.tree_pipeline("tree", {}, floor)
-    stages = prep.getStages()
+    stages = classify.tree_pipeline("tree", {}, job.bins_floor).getStages()
     encode = Pipeline(stages=stages[:-1]).fit(classify.numeric_inputs(job.train))
     fold = F.pmod(F.xxhash64(F.lit("fold-42"), *[F.col(k) for k in features.ROW_KEY]), F.lit(folds)).cast("int")
     assembled = (encode.transform(classify.numeric_inputs(job.train)).withColumn("fold", fold)
                  .select("features", features.LABEL, "fold"))
     # Each tree level is one job over every partition: size the partitions to
     # the data so small inputs do not pay for hundreds of empty tasks.
-    n_rows = job.train.count()
-    parts = max(1, -(-n_rows // rows_per_partition))
+    parts = max(1, -(-job.train.count() // rows_per_partition))
     rows = assembled.repartition(parts).persist()
-    tree = DecisionTreeClassifier(featuresCol="features", labelCol=features.LABEL, impurity="gini",
-                                  seed=classify.SEED)
-    maps = [ParamGridBuilder().baseOn({tree.maxDepth: d, tree.maxBins: max(b, floor),
-                                       tree.minInstancesPerNode: m, tree.minInfoGain: g}).build()[0]
-            for d, b, m, g in grid]
-    cv = CrossValidator(estimator=tree, estimatorParamMaps=maps, numFolds=folds, foldCol="fold",
-                        evaluator=MulticlassClassificationEvaluator(labelCol=features.LABEL,
-                                                                    metricName="accuracy"),
-                        parallelism=parallelism, seed=42)
-    model = cv.fit(rows)
+    scores = classify.cross_validated_trees(rows, job.bins_floor, work_dir(spark, "tree_grid"), folds, parallelism)
     rows.unpersist()
-    scores = [(d, b, m, float(g), float(a)) for (d, b, m, g), a in zip(grid, model.avgMetrics)]
-    best = sorted(scores, key=lambda r: (-r[4], r[0], r[1], r[2], r[3]))[0]
-    out = [(d, b, m, g, a, (d, b, m, g) == best[:4]) for d, b, m, g, a in scores]
+    best = min(scores, key=lambda setting: (-scores[setting], setting))
+    out = [(*setting, float(accuracy), setting == best) for setting, accuracy in scores.items()]
     return spark.createDataFrame(out, "max_depth int, max_bins int, min_instances int, min_gain double, "
                                       "cv_accuracy double, best boolean")

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 
+from rankscope.operators import classify, features
 from rankscope.plans import movement_reports as mr
 from tests.conftest import assert_same_as_sql
 
@@ -58,3 +60,45 @@ def test_classifiers_report_valid_scores(spark, sf001):
     imp = mr.classify.feature_importances(job.fit("tree_tuned"))
     total = sum(v for _, v in imp)
     assert all(v >= 0 for _, v in imp) and (abs(total - 1.0) < 1e-9 or total == 0.0)
+
+
+def planted(spark, n: int = 4000):
+    """Movement rows made up for the test: shows climb from ranks over 100 if explicit, else from 'us'; a tenth goes the other way."""
+    draw = random.Random(4)
+    rows = []
+    for k in range(n):
+        prev, explicit, region = draw.randint(1, 201), draw.random() < 0.5, draw.choice(["us", "de", "fr"])
+        up = prev > 100 if explicit else region == "us"
+        rows.append((f"s{k}", "e", int(up != (draw.random() < 0.1)), prev, explicit, region, "audio", draw.choice(["en", None]), False,
+                     *[float(draw.randint(0, 99)) for _ in features.NUMERIC_FEATURES]))
+    return spark.createDataFrame(rows, "show_name string, episode_name string, rank_movement int, prev_rank int, explicit boolean, "
+                                       "region string, show_media_type string, base_language string, show_explicit boolean, "
+                                       + ", ".join(f"{c} double" for c in features.NUMERIC_FEATURES))
+
+
+def test_classifiers_find_a_planted_rule(spark):
+    rows = planted(spark).withColumn("split", features.split_side()).persist()
+    job = mr.MovementJob(rows, rows.where("split = 'train'"), rows.where("split = 'test'"), 32)
+    scores = {r["model"]: r["accuracy"] for r in job.reports(("logistic", "tree_base", "forest_tuned")).collect()}
+    # A linear model can't join the two halves of the rule; the trees can.
+    assert 0.6 < scores["logistic"] < 0.85 < min(scores["tree_base"], scores["forest_tuned"]) <= 0.95
+    importance = dict(classify.feature_importances(job.fit("tree_base")))
+    assert set(sorted(importance, key=importance.get)[-3:]) == {"prev_rank", "explicit", "region"}
+
+
+def test_one_deep_tree_scores_like_separate_ones(spark, tmp_path):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import DecisionTreeClassifier
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+
+    rows = classify.numeric_inputs(planted(spark, 1500))
+    encode = Pipeline(stages=classify.tree_pipeline("tree", {}, 32).getStages()[:-1]).fit(rows)
+    rows = encode.transform(rows).selectExpr("features", "rank_movement", "cast(substring(show_name, 2) AS int) % 2 AS fold").persist()
+    scores = classify.cross_validated_trees(rows, 32, str(tmp_path), folds=2)
+    assert len(scores) == 108
+    judge = MulticlassClassificationEvaluator(labelCol="rank_movement", metricName="accuracy")
+    for depth, bins, per_node, gain in [(3, 32, 1, 0.0), (5, 64, 5, 0.0), (10, 128, 10, 0.0), (15, 32, 1, 0.0), (10, 64, 1, 0.01), (5, 32, 5, 0.1)]:
+        tree = DecisionTreeClassifier(labelCol="rank_movement", seed=classify.SEED, maxDepth=depth, maxBins=bins,
+                                      minInstancesPerNode=per_node, minInfoGain=gain)
+        own = [judge.evaluate(tree.fit(rows.where(f"fold <> {f}")).transform(rows.where(f"fold = {f}"))) for f in (0, 1)]
+        assert abs(scores[depth, bins, per_node, gain] - sum(own) / 2) < 1e-12

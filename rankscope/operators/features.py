@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rankscope.operators.aft import one_hot_array
 from rankscope.operators.relational import small_dimension
 from rankscope.operators.running import number_rows
+from rankscope.session import checkpoint_dir
 
 CATEGORY_COLUMNS = ("region", "show_media_type", "base_language")
 NUMERIC_FEATURES = ("duration_ms", "show_total_episodes", "released_since_days", "times_in_top_200_episode",
@@ -41,12 +42,14 @@ def screened(rows: DataFrame, pairs: Sequence[tuple[str, str]], numeric: Sequenc
     A column's non-NULL values are numbered over all ``rows`` by falling row
     count, ties in code-point order; columns in ``numeric`` are used as they
     are. ``correlation`` is Pearson's over rows where both sides are there, NULL
-    for fewer than two or if one side doesn't vary. Rows are counted per pair of
-    values first, and only those counts are joined to the numbers.
+    for fewer than two or if one side doesn't vary. Rows are counted once per
+    combination of values, and all else works on those counts.
     """
+    checkpoint_dir(rows.sparkSession)
+    counted = rows.groupBy(*dict.fromkeys(c for pair in pairs for c in pair)).agg(F.count(F.lit(1)).alias("_w")).checkpoint()
     out = None
     for a, b in pairs:
-        cells = rows.groupBy(F.col(a).alias("a"), F.col(b).alias("b")).agg(F.count(F.lit(1)).alias("w"))
+        cells = counted.groupBy(F.col(a).alias("a"), F.col(b).alias("b")).agg(F.sum("_w").alias("w"))
         for side, col, name in (("a", a, "x"), ("b", b, "y")):
             if col in numeric:
                 cells = cells.withColumn(name, F.col(side).cast("double"))

@@ -154,9 +154,7 @@ def screen_text_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     columns with each other: columns that say nothing, or the same, can go."""
     rows = chart_rows(spark, tables_dir)
     titles = charts.labelled_titles(rows, also=[charts.at_earliest("show_publisher")])
-    checkpoint_dir(spark)
-    titles = titles.select("show_name", "show_publisher", features.LABEL).checkpoint()
-    return features.screened(titles, TEXT_SCREEN_PAIRS, numeric=[features.LABEL]).unionByName(
+    return features.screened(titles.select("show_name", "show_publisher", features.LABEL), TEXT_SCREEN_PAIRS, numeric=[features.LABEL]).unionByName(
         features.screened(rows.select("language", "languages", "show_languages"), LANGUAGE_SCREEN_PAIRS))
 
 

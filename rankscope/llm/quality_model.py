@@ -1,6 +1,6 @@
 """A text quality classifier on learned subword vectors.
 
-Every word, pair of neighbouring words and run of three bytes is hashed to one
+Every word, pair of neighbouring words and run of three characters is hashed to one
 of ``BUCKETS`` vectors. A document is the average of its vectors, and a
 softmax of that average gives its class. Vectors and softmax are trained
 together by stochastic gradient descent on labelled documents.
@@ -33,15 +33,15 @@ def _hashed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     # The difference makes one feature of all words that follow themselves.
     pairs = mix(words[1:] - words[:-1] + np.uint64(7))
     inner = owner[1:] == owner[:-1] if len(owner) else np.zeros(0, bool)
-    byte = data.astype(np.uint32)
-    runs3 = (byte[:-2] | byte[1:-1] << np.uint32(8) | byte[2:] << np.uint32(16)) if len(data) > 2 else byte[:0]
-    runs3 = (runs3 * np.uint32(2654435761)) >> np.uint32(16)
-    source = np.repeat(np.arange(len(texts)), np.diff(offsets))
-    whole = source[:-2] == source[2:] if len(data) > 2 else np.zeros(0, bool)
+    # Bytes 128 to 191 continue a character.
+    chars = np.flatnonzero((data & 0xC0) != 0x80)
+    source = np.searchsorted(offsets, chars, side="right") - 1
+    ends = np.append(chars[3:], len(data))[: max(0, len(chars) - 2)]
+    runs3 = run_hashes(data, chars[: len(ends)], ends, EXACT)
+    whole = source[: len(ends)] == source[2:]
     mask = np.uint64(BUCKETS - 1)
-    buckets = np.concatenate([(words & mask).astype(np.int64), (pairs[inner] & mask).astype(np.int64),
-                              runs3[whole].astype(np.int64)])
-    return buckets, np.concatenate([owner, owner[1:][inner], source[:-2][whole] if len(data) > 2 else source[:0]])
+    buckets = np.concatenate([(x & mask).astype(np.int32) for x in (words, pairs[inner], runs3[whole])])
+    return buckets, np.concatenate([owner, owner[1:][inner], source[: len(ends)][whole]])
 
 
 def _arrow(work, kind: str):
@@ -67,16 +67,17 @@ def _counts(texts: pa.Array) -> pa.Array:
 def train(sample: DataFrame, seed: int = 1) -> np.ndarray:
     """What each bucket adds to the log odds of label 1, and last the constant.
 
-    ``sample`` (``text``, ``label``) is collected as feature counts, so it must
+    ``sample`` (``text``, ``label``) is collected as packed feature counts, so it must
     be bounded. Averages and the softmax of two classes are linear in the
     vectors, so only each vector's product with the difference of the class
     weights is kept.
     """
-    rows = sample.select("label", _arrow(_counts, "array<float>")("text").alias("x")).collect()
+    table = sample.select(F.col("label").cast("int"), _arrow(_counts, "array<float>")("text").alias("x")).toArrow()
     docs = []
-    for r in rows:
-        x = np.array(r.x, np.float32)
-        docs.append((x[: len(x) // 2].astype(np.int64), x[len(x) // 2 :], int(r.label)))
+    for labels, counts in zip(table["label"].chunks, table["x"].chunks):
+        # Views of what was collected: no number is copied.
+        values, ends = counts.values.to_numpy(), counts.offsets.to_numpy()
+        docs += [(*np.split(values[a:b], 2), label) for a, b, label in zip(ends[:-1], ends[1:], labels.to_pylist())]
     random = np.random.default_rng(seed)
     vectors = random.uniform(-1 / WIDTH, 1 / WIDTH, (BUCKETS, WIDTH)).astype(np.float32)
     classes, constant = np.zeros((2, WIDTH), np.float32), np.zeros(2, np.float32)
@@ -84,6 +85,7 @@ def train(sample: DataFrame, seed: int = 1) -> np.ndarray:
     for _ in range(EPOCHS):
         for k in random.permutation(len(docs)):
             found, share, label = docs[k]
+            found = found.astype(np.int64)
             rate = RATE * (1 - step / steps)
             step += 1
             mean = share @ vectors[found]
@@ -110,7 +112,11 @@ def quality(text: Column, weights: np.ndarray) -> Column:
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """Documents with ``score``, the probability that ``text`` is of good quality."""
+    """Documents with ``score``, the probability that ``text`` is of good quality.
+
+    Null and empty texts have the score of a text without features. Repeated
+    rows stay, with the same score; a column ``score`` of the input is replaced.
+    """
     rows = packed(docs, quality=quality(F.col("text"), weights))
     return unpacked(rows, docs.columns, score=F.col("quality"))
 

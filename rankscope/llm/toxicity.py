@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,8 @@ SUPPORT, LEAST_ODDS = 3, 3
 FULL_ODDS = 20
 #: Letters from which a term may be misspelled by one edit, and bytes of context on either side.
 FUZZY_FROM, WINDOW = 5, 60
+#: Words that a task keeps the nearest terms of.
+REMEMBERED = 100_000
 FEATURES = ("exact", "exact_quoted", "misspelled", "misspelled_quoted", "together")
 
 _WORD = np.zeros(256, bool)
@@ -44,7 +47,7 @@ def learn_lexicon(sample: DataFrame) -> dict[str, float]:
     words = sample.select("label", F.explode(F.array_distinct(F.split(spaced, " "))).alias("term"))
     totals = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
-    counts = (words.where(F.length("term") >= 4).groupBy("term")
+    counts = (words.where(F.length("term") > 0).groupBy("term")
               .agg(F.sum(F.col("label")).alias("t"), F.sum(1 - F.col("label")).alias("c")))
     odds = (F.col("t") + 0.5) / (F.col("c") + 0.5)
     telling = (F.col("c") == 0) | (F.log(odds * (clean + 1) / (toxic + 1)) > LEAST_ODDS)
@@ -58,15 +61,17 @@ def _three(a, b, c):
     return ((a << 16 | b << 8 | c) * 40503 >> 8) & 0xFFFF
 
 
-def _shortened(word: str) -> list[str]:
-    """The word, and the word without each of its letters."""
-    return [word, *[word[:k] + word[k + 1 :] for k in range(len(word))]]
-
-
-def _one_edit(a: str, b: str) -> bool:
-    """Whether one letter replaced, added or left out makes two different words equal."""
-    at = next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
-    return a[at + 1 :] == b[at + 1 :] or a[at + 1 :] == b[at:] or a[at:] == b[at + 1 :]
+def _read(states: set[tuple[int, int]], word: str, letter: str) -> set[tuple[int, int]]:
+    """The states (letters of ``word`` read, edits made) of its automaton after one more letter of a term."""
+    out = set()
+    for at, edits in states:
+        if word[at : at + 1] == letter:
+            out.add((at + 1, edits))
+        elif edits == 0:
+            out |= {(at, 1), (at + 1, 1)}
+            if word[at + 1 : at + 2] == letter:
+                out.add((at + 2, 1))
+    return {state for state in out if state[0] <= len(word)}
 
 
 class Lexicon:
@@ -74,11 +79,8 @@ class Lexicon:
 
     def __init__(self, terms: list[str], weights: list[float] | None = None):
         self.weights = dict(zip(terms, weights or [1.0] * len(terms)))
-        #: Words within one edit of a term share a key with it: the word itself, or it without one of its letters.
-        self.near: dict[str, set[str]] = {}
-        for term in terms:
-            for short in _shortened(term) if len(term) >= FUZZY_FROM else ():
-                self.near.setdefault(short, set()).add(term)
+        #: Terms that may be misspelled, letter by letter; the whole term stands under the empty key.
+        self.trie: dict = {}
         #: Two edits would be needed to change both the first and the last letters of a term: two
         #: and three letters if it has five, three and three if it has more; shorter ones aren't misspelled.
         self.heads, self.long_heads, self.tails = (np.zeros(1 << 16, bool) for _ in range(3))
@@ -86,14 +88,31 @@ class Lexicon:
             raw = np.frombuffer(term.encode(), np.uint8).astype(np.int64)
             if len(term) > FUZZY_FROM:
                 self.long_heads[_three(*raw[:3])] = True
-            else:
+            elif len(raw) > 1:
                 self.heads[raw[0] << 8 | raw[1]] = True
             if len(term) >= FUZZY_FROM:
                 self.tails[_three(*raw[-3:])] = True
+                node = self.trie
+                for letter in term:
+                    node = node.setdefault(letter, {})
+                node[""] = term
         sizes = [len(term.encode()) for term in terms] or [0]
         self.least, self.most = min(sizes) - 4, max(sizes) + 4
         self.known: dict[int, tuple[int, float]] = {}
 
+    def misspelled(self, word: str) -> list[str]:
+        """Terms of the trie within one edit of a word."""
+        found, stack = [], [(self.trie, {(0, 0)})]
+        while stack:
+            node, states = stack.pop()
+            for letter, below in node.items():
+                if not letter:
+                    if any(len(word) - at + edits <= 1 for at, edits in states):
+                        found.append(below)
+                elif after := _read(states, word, letter):
+                    stack.append((below, after))
+        return found
+
     def nearest(self, word: str) -> tuple[int, float]:
         """0 if the word is a term, 1 if it is one edit from a term that may be misspelled, else 2; and the term's weight.
 
@@ -101,7 +120,7 @@ class Lexicon:
         """
         if word in self.weights:
             return 0, self.weights[word]
-        near = {term for short in _shortened(word) for term in self.near.get(short, ()) if _one_edit(word, term)}
+        near = self.misspelled(word)
         return (1, max(self.weights[term] for term in near)) if near else (2, 0.0)
 
 
@@ -113,29 +132,28 @@ def _quoted(data: bytes, at: int, to: int) -> bool:
 
 
 def _features(texts: pa.Array, lexicon: Lexicon) -> pa.Array:
-    data, offsets = text_bytes(texts)
+    data, offsets = text_bytes(pc.utf8_lower(texts))
     out = np.zeros((len(texts), len(FEATURES)))
     inside = _WORD[data]
     if len(data) > 2:
         inside[1:-1] |= _MASK[data[1:-1]] & inside[:-2] & inside[2:]
     at, to = runs(inside, offsets)
     size = to - at
-    fits = (size >= max(3, lexicon.least)) & (size <= lexicon.most)
+    fits = (size >= lexicon.least) & (size <= lexicon.most)
+    at, to = at[fits], to[fits]
+    low = np.concatenate([data, [0, 0]]).astype(np.int64)
+    fits = (lexicon.heads[low[at] << 8 | low[at + 1]] | lexicon.long_heads[_three(low[at], low[at + 1], low[at + 2])]
+            | lexicon.tails[_three(low[to - 3], low[to - 2], low[to - 1])] | (to - at < 3))
     at, to = at[fits], to[fits]
-    low = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.int64)
-    if len(at):
-        fits = (lexicon.heads[low[at] << 8 | low[at + 1]] | lexicon.long_heads[_three(low[at], low[at + 1], low[at + 2])]
-                | lexicon.tails[_three(low[to - 3], low[to - 2], low[to - 1])])
-        at, to = at[fits], to[fits]
     keys, first, which = np.unique(run_hashes(data, at, to, CASELESS), return_index=True, return_inverse=True)
     raw = data.tobytes()
-    if len(lexicon.known) > 1_000_000:
+    if len(lexicon.known) > REMEMBERED:
         lexicon.known.clear()
     edits, weights = np.empty(len(keys), np.int64), np.empty(len(keys))
     for k, key in enumerate(keys.tolist()):
         found = lexicon.known.get(key)
         if found is None:
-            found = lexicon.known[key] = lexicon.nearest(raw[at[first[k]] : to[first[k]]].decode(errors="ignore").lower())
+            found = lexicon.known[key] = lexicon.nearest(raw[at[first[k]] : to[first[k]]].decode(errors="ignore"))
         edits[k], weights[k] = found
     edits, weights = (edits[which], weights[which]) if len(which) else (edits, weights)
     hits = np.flatnonzero(edits < 2)
@@ -180,18 +198,19 @@ class ToxicityModel:
 
     @classmethod
     def fit(cls, sample: DataFrame) -> ToxicityModel:
-        """Learn from ``text`` and ``label``, which must be bounded; without labels every score is 0.5."""
+        """Learn from ``text`` and ``label``, which must be bounded; where nothing can be learned no text counts as toxic."""
         terms = learn_lexicon(sample)
         rows = sample.select("label", context_counts(F.col("text"), terms).alias("x")).collect() if terms else []
         if not rows:
-            return cls(terms, [0.0] * (len(FEATURES) + 1))
+            return cls(terms, [0.0] * len(FEATURES) + [-1.0])
         weights = _fit(np.array([r.x for r in rows]), np.array([r.label for r in rows], float))
         return cls(terms, weights.tolist())
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Documents with ``score``, the probability that ``text`` is toxic.
 
-        Null and empty texts have the score of a text without hits.
+        Null and empty texts have the score of a text without hits. Repeated
+        rows stay, with the same score; a column ``score`` of the input is replaced.
         """
         rows = packed(docs, x=context_counts(F.col("text"), self.terms))
         total = sum((F.col("x")[k] * w for k, w in enumerate(self.weights[:-1])), start=F.lit(self.weights[-1]))
@@ -201,7 +220,10 @@ class ToxicityModel:
 def fitted(spark: SparkSession, folder: str) -> ToxicityModel:
     """The model learned from the labelled documents of a folder."""
     sample = training_sample(read(spark, folder, "documents"), read(spark, folder, "labels"), "toxic", SAMPLE)
-    return ToxicityModel.fit(sample.persist())
+    sample = sample.persist()
+    model = ToxicityModel.fit(sample)
+    sample.unpersist()
+    return model
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,4 +231,4 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents").select("doc_id", "text")
     return fitted(spark, folder).score(docs).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
-        (F.col("score") > 0.5).cast("int").alias("predicted"))
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))

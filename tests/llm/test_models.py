@@ -34,6 +34,18 @@ def test_lexicon_finds_every_term_within_one_edit():
         assert (counts[0] > 0, counts[2] > 0) == (near == 0, near == 1), word
 
 
+def test_capitals_of_every_alphabet_and_short_terms_are_found():
+    lexicon = toxicity.Lexicon(["идиот", "ass", "x"])
+    words = ["ИДИОТ", "Идиот", "ASS", "as", "X", "y", "идиоты", ""]
+    got = toxicity._features(pa.array(words), lexicon).to_pylist()
+    assert [(c[0] > 0, c[2] > 0) for c in got] == [(True, False)] * 3 + [(False, False), (True, False), (False, False), (False, True), (False, False)]
+
+
+def test_threshold_belongs_to_the_toxic_side(spark, made_up, monkeypatch):
+    monkeypatch.setattr(toxicity, "fitted", lambda spark, folder: toxicity.ToxicityModel({}, [0.0] * (len(toxicity.FEATURES) + 1)))
+    assert {(r.score, r.predicted) for r in toxicity.toxicity_scores(spark, made_up).collect()} == {(0.5, 1)}
+
+
 def test_quotation_is_told_from_abuse():
     plain, quoted = toxicity._features(pa.array(["you are an idiot", 'they wrote "what an idiot" once']),
                                        toxicity.Lexicon(["idiot"])).to_pylist()
@@ -77,7 +89,7 @@ def test_toxic_terms_of_a_rare_language_are_learned(spark):
 def test_models_without_labels_still_score(spark):
     none = spark.createDataFrame([], "text string, label int")
     texts = spark.createDataFrame([("any text",)], "text string")
-    assert toxicity.ToxicityModel.fit(none).score(texts).first().score == 0.5
+    assert toxicity.ToxicityModel.fit(none).score(texts).first().score < 0.5
     assert 0 <= quality_model.score_quality(texts, quality_model.train(none)).first().score <= 1
 
 
@@ -88,3 +100,12 @@ def test_all_documents_stay_if_no_term_was_learned(spark, tmp_path, labels):
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == 9
     assert {r.predicted for r in toxicity.toxicity_scores(spark, str(tmp_path)).collect()} == {0}
+
+
+def test_models_keep_odd_rows(spark, clashing):
+    sample = labelled(spark, "wretch scoundrel", "kind polite")
+    weights, model = quality_model.train(sample), toxicity.ToxicityModel.fit(sample)
+    for score in (lambda docs: quality_model.score_quality(docs, weights), model.score):
+        found = score(clashing)
+        assert found.count() == clashing.count() and set(found.columns) == {*clashing.columns, "score"}
+        assert not found.where("score IS NULL").count() and not score(clashing.limit(0)).count()

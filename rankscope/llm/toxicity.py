@@ -61,17 +61,18 @@ def _three(a, b, c):
     return ((a << 16 | b << 8 | c) * 40503 >> 8) & 0xFFFF
 
 
-def _read(states: set[tuple[int, int]], word: str, letter: str) -> set[tuple[int, int]]:
-    """The states (letters of ``word`` read, edits made) of its automaton after one more letter of a term."""
-    out = set()
-    for at, edits in states:
-        if word[at : at + 1] == letter:
-            out.add((at + 1, edits))
-        elif edits == 0:
-            out |= {(at, 1), (at + 1, 1)}
-            if word[at + 1 : at + 2] == letter:
-                out.add((at + 2, 1))
-    return {state for state in out if state[0] <= len(word)}
+class Node:
+    """A node of the trie: its children by letter, the term that ends here, and
+    its grandchildren by their own letter alone, which is how a letter is skipped.
+    Under the empty letter stand the children that end a term.
+    """
+
+    __slots__ = ("children", "skipped", "term")
+
+    def __init__(self):
+        self.children: dict[str, Node] = {}
+        self.skipped: dict[str, list[Node]] = {}
+        self.term: str | None = None
 
 
 class Lexicon:
@@ -79,8 +80,8 @@ class Lexicon:
 
     def __init__(self, terms: list[str], weights: list[float] | None = None):
         self.weights = dict(zip(terms, weights or [1.0] * len(terms)))
-        #: Terms that may be misspelled, letter by letter; the whole term stands under the empty key.
-        self.trie: dict = {}
+        #: The root of all terms that may be misspelled.
+        self.trie = Node()
         #: Two edits would be needed to change both the first and the last letters of a term: two
         #: and three letters if it has five, three and three if it has more; shorter ones aren't misspelled.
         self.heads, self.long_heads, self.tails = (np.zeros(1 << 16, bool) for _ in range(3))
@@ -92,25 +93,45 @@ class Lexicon:
                 self.heads[raw[0] << 8 | raw[1]] = True
             if len(term) >= FUZZY_FROM:
                 self.tails[_three(*raw[-3:])] = True
-                node = self.trie
-                for letter in term:
-                    node = node.setdefault(letter, {})
-                node[""] = term
+                self._add(term)
         sizes = [len(term.encode()) for term in terms] or [0]
         self.least, self.most = min(sizes) - 4, max(sizes) + 4
         self.known: dict[int, tuple[int, float]] = {}
 
+    def _add(self, term: str) -> None:
+        parent, node = None, self.trie
+        for letter in term:
+            if letter not in node.children:
+                node.children[letter] = Node()
+                if parent:
+                    parent.skipped.setdefault(letter, []).append(node.children[letter])
+            parent, node = node, node.children[letter]
+        if node.term is None:
+            node.term = term
+            parent.skipped.setdefault("", []).append(node)
+
     def misspelled(self, word: str) -> list[str]:
-        """Terms of the trie within one edit of a word."""
-        found, stack = [], [(self.trie, {(0, 0)})]
-        while stack:
-            node, states = stack.pop()
-            for letter, below in node.items():
-                if not letter:
-                    if any(len(word) - at + edits <= 1 for at, edits in states):
-                        found.append(below)
-                elif after := _read(states, word, letter):
-                    stack.append((below, after))
+        """Terms of the trie one edit from a word that is no term.
+
+        The word's automaton has two rows of states: before the edit it follows
+        the word down the trie, and at every letter it may move to the second
+        row by leaving the letter out, replacing it or reading one more. From
+        there it can only follow the rest of the word.
+        """
+        found, node = [], self.trie
+        for at in range(len(word) + 1):
+            after = word[at + 1 : at + 2]
+            states = [(node, at + 1)] if at < len(word) else []
+            states += [(below, at + 2) for below in node.skipped.get(after, ())] if at < len(word) else []
+            states += [(below, at + 1) for below in node.skipped.get(word[at : at + 1], ())]
+            for state, read in states:
+                while read < len(word) and state:
+                    state, read = state.children.get(word[read]), read + 1
+                if state and state.term:
+                    found.append(state.term)
+            node = node.children.get(word[at]) if at < len(word) else None
+            if not node:
+                break
         return found
 
     def nearest(self, word: str) -> tuple[int, float]:

@@ -40,10 +40,10 @@ FRAGMENTS = 16
 BITMAP = 8
 #: Ranges in which the n-grams of sets over LONG are counted, a power of two.
 CELLS, LONG = 1024, 1000
-#: N-grams that come last in the order, at most: those among the first of many texts.
-COMMON, MANY = 100_000, 50
+#: N-grams that come last in the order, at most: those among the first of many texts. Every task has a copy, of 8 MB.
+COMMON, MANY = 1 << 20, 50
 #: Counters that n-grams share to find the common ones; more than twice COMMON, so few others get as high.
-COUNTERS = 1 << 18
+COUNTERS = 1 << 22
 #: Members of each n-gram's group that the others are compared with first.
 LEADERS = 3
 BITS = [f"bits{k}" for k in range(BITMAP)]
@@ -67,7 +67,9 @@ def _lists(each: list[np.ndarray]) -> pa.Array:
 
 def _first(grams: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
     """The n-grams of which a set at the threshold must share one."""
-    last = np.isin(grams, common, assume_unique=True) if len(common) else np.zeros(len(grams), bool)
+    last = np.zeros(len(grams), bool)
+    if len(common):
+        last = common[np.minimum(np.searchsorted(common, grams), len(common) - 1)] == grams
     return np.concatenate([grams[~last], grams[last]])[: len(grams) - -(-percent * len(grams) // 100) + 1]
 
 

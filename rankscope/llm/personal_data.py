@@ -1,10 +1,10 @@
 """Find personal data: known forms, and identifiers that stand where those do.
 
 Known forms are e-mail and IP addresses, payment cards and phone numbers. They
-are the seeds. What stands before a seed and the shape of the seed make a
-lexical pattern. Patterns are scored by how often their instances are known,
-instances by their patterns, a few rounds in turn, so that trusted patterns
-bring in identifiers of forms that no rule describes.
+are the seeds. The words before a seed make a lexical pattern. Patterns are
+scored by how many of their instances are known, instances by the patterns
+they stand in, a few rounds in turn, so that trusted patterns bring in
+identifiers of forms that no rule describes.
 """
 
 from __future__ import annotations
@@ -14,24 +14,28 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankscope.operators.relational import small_dimension
 from rankscope.session import checkpoint_dir
 
 from .tables import read
 
 KINDS = ("email", "ip", "card", "phone", "other")
-#: Repeats are possessive where nothing after them could need a character back.
-EMAIL = r"([A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)"
-IP = r"([0-9]++\.[0-9]++\.[0-9]++\.[0-9]++)"
+#: Repeats are possessive where nothing after them could need a character back. A match that fails where a run of
+#: its first characters begins fails within the run too, so it is tried only there or where the last match ended.
+EMAIL = r"((?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)"
+IP = r"((?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++)"
 #: Shorter runs of digits can't hold a card number; a longer one is taken whole.
 CARD = r"([0-9](?:[\x20-]?[0-9]){11,}+)"
 PHONE = r"(\+[0-9][\x20().0-9-]+[0-9])"
 #: A run of visible characters with a digit or an @ in it, without signs at its ends.
-IDENTIFIER = r"((?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]{0,64}+[0-9@](?:[^\x20\x09-\x0D]*[\p{L}0-9])?)"
+IDENTIFIER = r"((?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@](?:[^\x20\x09-\x0D]*[\p{L}0-9])?)"
 
 #: Matches of a text that are gathered at a time; characters before a match that may be its context.
 RUN, BEFORE = 256, 40
 #: Rounds of scoring; least score of a pattern and of an instance; least known instances of a pattern.
 ROUNDS, TRUST, LEAST_KNOWN = 3, 0.8, 5
+#: Trusted patterns, of at most BEFORE characters each, that are sent to all tasks; more are joined by a shuffle.
+MOST_SENT = 100_000
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -115,27 +119,28 @@ def _candidates(rows: DataFrame) -> DataFrame:
         F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])).alias("seed"))))
     each = rows.where(F.col("body").rlike("[0-9@]")).select(F.inline(marked))
     context = F.regexp_extract(F.lower("before"), r"([^\x20\x09-\x0D]+[\x20\x09-\x0D]+[^\x20\x09-\x0D]+)[\x20\x09-\x0D]*$", 1)
-    shape = F.regexp_replace(F.regexp_replace("value", r"\p{L}+", "a"), "[0-9]+", "9")
-    return each.select("row", "start", "end", F.lower("value").alias("value"), context.alias("context"), shape.alias("shape"), "seed")
+    return each.select("row", "start", "end", F.lower("value").alias("value"), context.alias("context"), "seed")
 
 
 def _trusted(candidates: DataFrame) -> DataFrame:
     """Values that the graph of patterns and instances holds for identifiers, though no rule does.
 
-    A pattern's score is the mean score of its instances, an instance's that of
-    its patterns; seeds keep 1. Both sides are counted per distinct value and
+    A pattern's score is the mean score of its instances. An instance's is the
+    mean score of the places where it stands, those in patterns without trust
+    counting 0; seeds keep 1. Both sides are counted per distinct value and
     pattern, so neither a frequent pattern nor a frequent value is gathered.
     """
     edges = (candidates.where(F.col("context") != "")
-             .groupBy("value", "context", "shape").agg(F.max("seed").alias("seed")).checkpoint())
-    scores = edges.select("value", "context", "shape", "seed", F.col("seed").cast("double").alias("score"))
+             .groupBy("value", "context").agg(F.max("seed").alias("seed"), F.count("*").alias("n")).checkpoint())
+    scores = edges.select("value", "context", "seed", F.col("seed").cast("double").alias("score"))
     for _ in range(ROUNDS):
         patterns = (scores.groupBy("context").agg(F.avg("score").alias("trust"), F.sum("score").alias("known"))
-                    .where((F.col("trust") >= TRUST / 2) & (F.col("known") >= LEAST_KNOWN)))
-        values = (edges.join(patterns, "context").groupBy("value").agg(F.avg("trust").alias("trust")))
-        scores = (edges.join(values, "value", "left")
-                  .withColumn("score", F.when(F.col("seed"), 1.0).otherwise(F.coalesce("trust", F.lit(0.0))))
-                  .select("value", "context", "shape", "seed", "score").checkpoint())
+                    .where((F.col("trust") >= TRUST / 2) & (F.col("known") >= LEAST_KNOWN)).select("context", "trust"))
+        trust = F.sum(F.col("n") * F.coalesce("trust", F.lit(0.0))) / F.sum("n")
+        values = edges.join(small_dimension(patterns.checkpoint(), MOST_SENT), "context", "left").groupBy("value").agg(trust.alias("trust"))
+        scores = (edges.join(values, "value")
+                  .withColumn("score", F.when(F.col("seed"), 1.0).otherwise(F.col("trust")))
+                  .select("value", "context", "seed", "score").checkpoint())
     return scores.where(~F.col("seed") & (F.col("score") >= TRUST)).select("value").distinct()
 
 

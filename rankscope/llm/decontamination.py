@@ -1,7 +1,7 @@
 """Find documents that hold benchmark items, also with other numbers and names.
 
-Texts become templates: numbers, the units after them and names inside a
-sentence are replaced by typed placeholders. Windows of template words are
+Texts become templates: numbers, the units after them and capitalised words,
+which may be names, are replaced by typed placeholders. Windows of template words are
 hashed and joined to those of the items. A match counts if most slots agree
 too: a number, unit or name of the item should stand for one value in the
 document, and the other way round. New values may coincide now and then.
@@ -19,6 +19,8 @@ from .tables import read
 
 #: Template words of a window; windows that prove a copy whatever the length of the item.
 WINDOW, ENOUGH = 8, 12
+#: Template words of the shortest item that is searched for: fewer stand in any text.
+SHORTEST = 3
 #: Share of an item's windows that proves a copy of a short item.
 SHARE = 0.5
 
@@ -28,7 +30,7 @@ UNITS = ("mm|cm|m|km|in|ft|mi|miles?|inch(?:es)?|feet|met(?:er|re)s?|mg|g|kg|t|t
          "|ms|s|sec|seconds?|min|minutes?|h|hours?|days?|weeks?|months?|years?|C|F|K|degrees?|kB|MB|GB|TB|W|kW|V|A"
          r"|USD|EUR|GBP|dollars?|euros?|cents?|percent|%|\$|€|£")
 UNIT = rf"(?<=\p{{N}}\x20?)(?:{UNITS})(?![\p{{L}}\p{{N}}])"
-NAME = r"(?<=[\p{L}\p{N},;]\x20)\p{Lu}\p{Ll}+"
+NAME = r"(?<!\p{L})\p{Lu}\p{Ll}+"
 SLOT = f"{NUMBER}|{UNIT}|{NAME}"
 
 
@@ -40,12 +42,12 @@ def template(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}@]+"), "")
 
 
-def _windows(df: DataFrame, *keys: str) -> DataFrame:
-    """Hashes (128 bits) of all windows of ``words``, with their position."""
+def _windows(df: DataFrame, size: int, *keys: str) -> DataFrame:
+    """Hashes (128 bits) of all windows of ``size`` of the ``words``, with their position."""
     w = F.col("words")
-    starts = F.sequence(F.lit(0), F.size(w) - WINDOW)
-    each = [w[F.col("at") + k] for k in range(WINDOW)]
-    return (df.where(F.size(w) >= WINDOW).select(*keys, "words", F.explode(starts).alias("at"))
+    starts = F.sequence(F.lit(0), F.size(w) - size)
+    each = [w[F.col("at") + k] for k in range(size)]
+    return (df.where(F.size(w) >= size).select(*keys, "words", F.explode(starts).alias("at"))
             .select(*keys, "at", F.xxhash64(*each).alias("hash"), F.xxhash64(F.lit(1), *each).alias("hash2")))
 
 
@@ -66,21 +68,30 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     the item's template windows, or ``ENOUGH`` of them, and at most one
     coincidence for every two slots: two values of one side for a single one of the other.
     ``docs`` needs ``doc_id`` and ``text``, ``items`` ``item_id`` and ``text``.
-    Null and empty texts hold nothing; items of fewer than ``WINDOW`` words
-    can't be told from chance and are never found. Equal rows give one result.
+    An item of fewer than ``WINDOW`` words is one window, and all of its slots
+    must have the item's own values. Null and empty texts hold nothing; items
+    of fewer than ``SHORTEST`` words are never found. Equal rows give one result.
     """
     checkpoint_dir(docs.sparkSession)
     texts = (docs.select("doc_id", "text").where(F.col("text").isNotNull())
              .withColumn("text_hash", F.xxhash64("text")))
     items = (items.select("item_id", F.col("text").alias("item_text")).where(F.col("item_text").isNotNull()).distinct()
              .withColumn("words", template(F.col("item_text"))))
-    wanted = _windows(items, "item_id").withColumnRenamed("at", "item_at")
-    sizes = items.select("item_id", (F.size("words") - WINDOW + 1).alias("n_windows"))
-    found = _windows(texts.withColumn("words", template(F.col("text"))), "doc_id", "text_hash")
-    matches = (found.join(small_dimension(wanted), ["hash", "hash2"])
+    length = F.size("words")
+    items = items.where(length >= SHORTEST).checkpoint()
+    sizes = items.select("item_id", F.greatest(length - WINDOW + 1, F.lit(1)).alias("n_windows"))
+    templates = texts.withColumn("words", template(F.col("text")))
+    # Documents get windows of other sizes only where short items have them.
+    short = [r.size for r in items.where(length < WINDOW).select(length.alias("size")).distinct().collect()]
+    matches = None
+    for size in (WINDOW, *short):
+        asked = _windows(items.where((length >= WINDOW) if size == WINDOW else (length == size)), size, "item_id").withColumnRenamed("at", "item_at")
+        some = _windows(templates, size, "doc_id", "text_hash").join(small_dimension(asked), ["hash", "hash2"]).withColumn("width", F.lit(size))
+        matches = some if matches is None else matches.unionAll(some)
+    matches = (matches
                .groupBy("doc_id", "text_hash", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
                .agg(F.count_distinct("item_at").alias("n"), F.min("item_at").alias("item_start"),
-                    (F.max("item_at") + WINDOW).alias("item_end"))
+                    F.max(F.col("item_at") + F.col("width")).alias("item_end"))
                .join(small_dimension(sizes), "item_id")
                .where((F.col("n") >= ENOUGH) | (F.col("n") >= SHARE * F.col("n_windows"))))
     # the few documents left are read again for the values of their slots
@@ -93,12 +104,13 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     checked = (texts.join(small_dimension(named.checkpoint()), same)
                .withColumn("words", template(F.col("text")))
                .withColumn("own", _slots("text", "words", "start", "end"))
-               .drop("words").join(small_dimension(items), "item_id")
+               .drop("words").join(small_dimension(items.withColumn("short", F.size("words") < WINDOW)), "item_id")
                .withColumn("theirs", _slots("item_text", "words", "item_start", "item_end"))
                .withColumn("pairs", pairs))
     distinct = lambda values: F.size(F.array_distinct(values))
     coincidences = 2 * distinct("pairs") - distinct("pairs.own") - distinct("pairs.theirs")
-    return checked.where(2 * coincidences <= F.size("pairs")).select("doc_id", "text_hash", "item_id").distinct()
+    same_values = F.forall("pairs", lambda p: p["own"] == p["theirs"])
+    return checked.where(F.when(F.col("short"), same_values).otherwise(2 * coincidences <= F.size("pairs"))).select("doc_id", "text_hash", "item_id").distinct()
 
 
 def decontaminate(docs: DataFrame, items: DataFrame) -> DataFrame:

@@ -9,7 +9,10 @@ models exceeds what the rarity of secrets demands.
 
 from __future__ import annotations
 
+import builtins
+import random
 import re
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -38,27 +41,48 @@ RARITY = 1e8
 SAMPLE = 20_000
 
 
+def identifiers(n: int, seed: int = 1) -> list[str]:
+    """``n`` ordinary identifiers: names of Python's modules and of the functions of Spark and numpy,
+    and new ones that join their words as code and file systems do."""
+    names = sorted({*sys.stdlib_module_names, *dir(builtins), *dir(F), *dir(np), *dir(str), *dir(re)})
+    parts = sorted({w.lower() for name in names for w in re.findall("[A-Z]?[a-z]{2,}", name)})
+    draw, out = random.Random(seed), list(names)
+    while len(out) < n:
+        some = draw.choices(parts, k=draw.randint(2, 6))
+        if draw.random() < 0.2:
+            some.insert(draw.randint(1, len(some)), str(draw.randint(0, 2030)))
+        joined = draw.choice(["", "_", "/", "-", "camel", "Camel"])
+        if joined.lower() == "camel":
+            out.append("".join(w if k == 0 and joined == "camel" else w.capitalize() for k, w in enumerate(some)))
+        else:
+            out.append(("/" if joined == "/" else "") + joined.join(some))
+    return out[:n]
+
+
 def labelled_samples(docs: DataFrame, rows: int = SAMPLE) -> DataFrame:
-    """Strings with a label ``secret``: ordinary words and numbers, and random strings.
+    """Strings with a label ``secret``: words, identifiers, numbers and sequences, and random strings.
 
-    Ordinary words come from the ``rows`` texts of the smallest hash; random
-    strings are digests written in the alphabets that keys use. Both are
+    Words come from all of the ``rows`` / 10 texts of the smallest hash;
+    random strings are digests written in the alphabets that keys use. All are
     bounded by ``rows``, whatever the size of ``docs``.
     """
-    texts = docs.select("text").where(F.col("text").isNotNull()).orderBy(F.xxhash64("text"), "text").limit(rows // 10)
-    word = F.explode(F.slice(words(F.col("text")), 1, 200)).alias("value")
-    ordinary = (texts.select(word).where(F.col("value").rlike(r"^[A-Za-z_/=+-]{6,40}[.,;:]?$"))
+    spark, texts = docs.sparkSession, docs.select("text").where(F.col("text").isNotNull()).withColumn("hash", F.xxhash64("text"))
+    # Only hashes are ordered; the texts that they stand for are then read.
+    chosen = texts.select("hash").distinct().orderBy("hash").limit(rows // 10)
+    ordinary = (texts.join(F.broadcast(chosen), "hash").select(F.explode(words(F.col("text"))).alias("value"))
+                .where(F.col("value").rlike(r"^[A-Za-z_/=+-]{6,40}[.,;:]?$"))
                 .select(F.regexp_replace("value", r"[.,;:]$", "").alias("value")).distinct()
                 .orderBy(F.xxhash64("value")).limit(rows))
-    n = docs.sparkSession.range(rows // 4, numPartitions=1)
+    named = spark.createDataFrame([(name,) for name in identifiers(rows)], "value string")
+    n = spark.range(rows // 4, numPartitions=1)
     digest = F.sha2(F.concat(F.lit("sample"), F.col("id").cast("string")), 256)
-    numbers = n.select(F.regexp_replace(digest, "[a-f]", "").alias("value"))
-    random = n.select(F.explode(F.array(
+    numbers = n.select(F.explode(F.array(F.regexp_replace(digest, "[a-f]", ""), F.translate(digest, "0123456789abcdef", "ACGT" * 4))).alias("value"))
+    random_ones = n.select(F.explode(F.array(
         F.substring(digest, 1, 40), F.upper(F.substring(digest, 1, 40)),
         F.substring(F.base64(F.unhex(digest)), 1, 40),
         F.regexp_replace(F.upper(F.base64(F.unhex(digest))), "[^A-Z0-9]", ""))).alias("value"))
-    return (ordinary.unionAll(numbers).select("value", F.lit(False).alias("secret"))
-            .unionAll(random.select("value", F.lit(True).alias("secret"))))
+    return (ordinary.unionAll(named).unionAll(numbers).select("value", F.lit(False).alias("secret"))
+            .unionAll(random_ones.select("value", F.lit(True).alias("secret"))))
 
 
 def _transitions(values: list[str]) -> np.ndarray:
@@ -142,6 +166,7 @@ def find_secrets(docs: DataFrame, ratio: np.ndarray) -> DataFrame:
 
     Null and empty texts have none. Spans of the known forms are never changed
     by the models; a random-looking run that touches one isn't listed again.
+    Repeated rows stay, with the same spans; a column ``secrets`` of the input is replaced.
     """
     rows = packed(docs, spans=secret_spans(F.col("text"), ratio))
     return unpacked(rows, docs.columns, secrets=F.col("spans"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+import time
 from collections import Counter
 
 import pytest
@@ -40,6 +42,19 @@ def test_words_with_inner_capitals_or_at_signs_do_not_shift_the_slots(spark):
     assert leaks(spark, REPEATED, texts) == {0, 1, 2}
 
 
+def test_names_that_start_sentences_may_change(spark):
+    item = "Tom has 5 apples. Tom buys 3 more apples. Tom gives 2 apples away. How many apples does Tom have?"
+    numbers = item.replace("5", "8").replace("3", "4").replace("2 ", "6 ")
+    texts = [item, f"A quiz. {numbers}", numbers.replace("Tom", "Anna"), "Tom has apples. Anna has none. How many pears does Bert have?"]
+    assert leaks(spark, item, texts) == {0, 1, 2}
+
+
+def test_short_items_are_found_with_their_own_values(spark):
+    texts = ["A quiz. What is 7 times 8? I forgot.", "What is 7 times 9?", "What is it 7 times?", "", "what"]
+    assert leaks(spark, "What is 7 times 8?", texts) == {0}
+    assert leaks(spark, "Paris", ["Paris", "Paris is a city"]) == set()
+
+
 def test_new_values_may_coincide(spark):
     item = "a farmer has 3 baskets with 5 apples in each of them and walks 5 km to the market to sell them all"
     same = item.replace("3", "4").replace("5", "4")
@@ -89,3 +104,38 @@ def test_one_of_each_group_of_copies_stays(clashing):
     assert kept.columns == clashing.columns
     ids = Counter((r.doc_id, (r.text or "")[:5]) for r in kept.collect())
     assert ids == {(None, "the q"): 1, (None, ""): 1, (1, "the q"): 1, (1, "other"): 1, (2, ""): 1, (3, ""): 1}
+
+
+def spans_found(spark, texts: list[str]) -> dict[int, list[str]]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r.doc_id: [s.value for s in r.spans] for r in personal_data.find_personal_data(docs).collect()}
+
+
+def test_patterns_find_identifiers_but_not_numbers_that_stand_elsewhere(spark):
+    # made-up addresses, and one account in a form that no rule describes
+    mails = [f"please write to user{k}@mail.example.org soon" for k in range(30)]
+    years = ["please write to 2024 soon"] + ["it was in the year 2024 that they left"] * 20
+    found = spans_found(spark, [*mails, *years, "please write to jane#4711 soon"])
+    assert all(len(found[k]) == 1 for k in range(30))
+    assert not any(found[30 + k] for k in range(len(years))) and found[30 + len(years)] == ["jane#4711"]
+
+
+def test_long_runs_take_about_as_long_as_their_length(spark):
+    texts = ["@ " + "a" * 200_000, "1" * 200_000 + ".", "a@b " + "x" * 200_000 + " 1", "-" * 200_000 + "7 joe@mail.example.org"]
+    start = time.monotonic()
+    assert [len(v) for _, v in sorted(spans_found(spark, texts).items())] == [0, 0, 0, 1]
+    assert time.monotonic() - start < 60
+
+
+def test_random_strings_are_told_from_identifiers(spark, made_up):
+    # strings drawn at random for the test; none is a credential
+    draw = random.Random(9)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    drawn = ["".join(draw.choices(letters, k=36)) for _ in range(200)]
+    ordinary = ["getElementsByClassNameAndTagName", "/usr/local/lib/python3/site-packages", "ACGTTGCAACGTACGGTCATTGCAAGGTTCCA",
+                "AbstractSingletonProxyFactoryBean", "spark_sql_adaptive_coalesce_partitions", "12345678901234567890",
+                "internationalization", "/home/user/projects/data-pipeline/output", "======================"]
+    model = secret_scan.train(secret_scan.labelled_samples(spark.read.parquet(f"{made_up}/documents.parquet")))
+    docs = spark.createDataFrame([(k, f"we keep {v} here") for k, v in enumerate(drawn + ordinary)], "doc_id long, text string")
+    found = {r.doc_id for r in secret_scan.find_secrets(docs, model).where("size(secrets) > 0").collect()}
+    assert not [ordinary[k - 200] for k in found if k >= 200] and len(found) >= 190

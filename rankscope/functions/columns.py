@@ -39,11 +39,6 @@ def ratio_to_step(num: Column | str, den: Column | str, steps_per_unit: int = 2)
     return F.when(d != 0, F.floor((2.0 * k * n + d) / (2.0 * d)) / k)
 
 
-def round_to_step(x: Column | str, step: float = 0.5) -> Column:
-    """Half-up rounding of a double to the nearest multiple of ``step``."""
-    return F.floor(col_of(x) / step + 0.5) * step
-
-
 def days_between(end: Column | str, start: Column | str) -> Column:
     """Signed whole days ``end - start``; NULL if either side is NULL."""
     return F.datediff(col_of(end), col_of(start))
@@ -54,17 +49,7 @@ def flag(c: Column | str) -> Column:
     return col_of(c).cast("int").cast("double")
 
 
-def indicator(c: Column | str, value) -> Column:
-    """1 where the column equals ``value``, else 0; NULL gives 0."""
-    return F.when(col_of(c) == F.lit(value), 1).otherwise(0)
-
-
 def positive_probability(prob: Column | str) -> Column:
     """Element 1 of a class-probability vector (the probability of class 1)."""
     from pyspark.ml.functions import vector_to_array
     return F.get(vector_to_array(col_of(prob)), 1)
-
-
-def safe_div(num: Column | str, den: Column | str) -> Column:
-    """Division that gives NULL instead of failing on a zero denominator."""
-    return F.try_divide(col_of(num).cast("double"), col_of(den).cast("double"))

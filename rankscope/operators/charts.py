@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rankscope.functions.columns import base_language, days_between, ratio_half_up
 from rankscope.operators.relational import join_null_safe
+from rankscope.session import checkpoint_dir
 
 # Rank given to a row with no previous row: one below a full 200-deep chart.
 OUTSIDE_RANK = 201
@@ -150,3 +151,29 @@ def missing_days(df: DataFrame, by: str = "region", date: str = "date") -> DataF
     return gaps.where(F.col("gap_start") <= F.col("gap_end")).select(
         by, "gap_start", "gap_end", (F.datediff("gap_end", "gap_start") + 1).alias("days"),
         (F.col("gap_end") == end).alias("at_end"))
+
+
+def versions(df: DataFrame, key: str, attributes: Sequence[str], date: str = "date") -> DataFrame:
+    """Every version of a key's attributes with the days it held.
+
+    On each date with rows of the key an attribute has one value, the smallest
+    non-NULL one. A version is a run of the key's dates on which all values
+    stay the same (NULL equals NULL); days without rows don't end it.
+    ``valid_to`` is the day before the next version begins, NULL for the last.
+    Long texts are compared by digest, so the window holds a few bytes a day,
+    and joined back from one day of each version.
+    """
+    days = df.where(F.col(key).isNotNull()).groupBy(key, date).agg(*[F.min(a).alias(a) for a in attributes])
+    digest = F.sha2(F.to_json(F.struct(*attributes), {"ignoreNullFields": "false"}), 256)
+    checkpoint_dir(df.sparkSession)
+    days = days.withColumn("_digest", digest).checkpoint()
+    order = Window.partitionBy(key).orderBy(date)
+    starts = F.coalesce(F.lag("_digest").over(order) != F.col("_digest"), F.lit(True)).cast("int")
+    runs = days.select(key, date, starts.alias("_start"))
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = runs.withColumn("version", F.sum("_start").over(upto).cast("int")).groupBy(key, "version").agg(
+        F.min(date).alias("valid_from"), F.count(F.lit(1)).cast("int").alias("days_charted"))
+    ends = F.date_sub(F.lead("valid_from").over(Window.partitionBy(key).orderBy("version")), 1)
+    runs = runs.withColumn("valid_to", ends)
+    first = days.drop("_digest").withColumnRenamed(date, "valid_from")
+    return runs.join(first, [key, "valid_from"]).select(key, "version", "valid_from", "valid_to", "days_charted", *attributes)

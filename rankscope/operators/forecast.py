@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from rankscope.functions.columns import positive_probability
 from rankscope.operators.charts import OUTSIDE_RANK
+from rankscope.operators.cleaning import indicators
 
-FEATURES = ("rank", "depth", "prev_rank", "change", "days_in_chart", "best_rank", "mean_rank", "markets", "market_days", "best_elsewhere", "episodes")
+FEATURES = ("rank", "depth", "prev_rank", "change", "days_in_chart", "best_rank", "mean_rank", "markets", "market_days",
+            "best_elsewhere", "episodes",
+            "is_new")
 SEED = 42
 
 
@@ -24,7 +27,8 @@ def items(chart: DataFrame) -> DataFrame:
     ``next_date`` is NULL on a market's last date and ``next_rank`` where the
     show is absent then; ``climbed`` is NULL while the next chart is unknown.
     """
-    per_day = chart.groupBy("date", "region", "showUri").agg(F.min("rank").alias("rank"), F.count_distinct("episodeUri").alias("episodes"))
+    per_day = indicators(chart, {"chartRankMove": "NEW"}).groupBy("date", "region", "showUri").agg(
+        F.min("rank").alias("rank"), F.count_distinct("episodeUri").alias("episodes"), F.max("chartRankMove_is").alias("is_new"))
     days = per_day.groupBy("region", "date").agg(F.max("rank").alias("depth"))
     in_market = Window.partitionBy("region").orderBy("date")
     days = days.select("region", "date", "depth", F.lag("date").over(in_market).alias("_before"), F.lead("date").over(in_market).alias("next_date"))

@@ -32,16 +32,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return out.drop(*[f"_r_{k}" for k in keys])
 
 
-def attach_totals(df: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join group aggregates back to detail rows; a NULL key gets NULL totals."""
-    return df.join(totals, list(keys), "left")
-
-
-def keep_keys(df: DataFrame, keys_df: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Rows of ``df`` whose key appears in ``keys_df`` (a semi join)."""
-    return df.join(keys_df.select(*on), list(on), "left_semi")
-
-
 def frequencies(df: DataFrame, col: str, top: int | None = None,
                 count_name: str = "n_rows", nulls_last: bool = True) -> DataFrame:
     """Rows per value, largest first, ties by value; NULL is a group.
@@ -84,28 +74,6 @@ def label_codes(codes: DataFrame, lookup: DataFrame, code: str, lookup_code: str
                          *extra)
 
 
-def metric_by_country(countries: DataFrame, metric: DataFrame, country_code: str,
-                      metric_code: str, exclude_name: str | None = "Antarctica",
-                      name_col: str = "name") -> DataFrame:
-    """Every country (but ``exclude_name``) with its metric matched on code, or NULL."""
-    base = countries if exclude_name is None else countries.where(
-        F.coalesce(F.col(name_col) != F.lit(exclude_name), F.lit(True)))
-    return base.join(metric, base[country_code] == metric[metric_code], "left")
-
-
-def with_partition_size(df: DataFrame, by: Sequence[str], name: str) -> DataFrame:
-    """Size of each row's group on every row (as an aggregate joined back)."""
-    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias(name))
-    return join_null_safe(df, sizes, by)
-
-
-def with_partition_bounds(df: DataFrame, col: str, by: Sequence[str], lo: str = "first", hi: str = "last") -> DataFrame:
-    """Smallest and largest ``col`` of each row's group, on every row (an
-    aggregate joined back, so a large group is combined map-side)."""
-    bounds = df.groupBy(*by).agg(F.min(col).alias(lo), F.max(col).alias(hi))
-    return join_null_safe(df, bounds, by)
-
-
 def join_spread(big: DataFrame, small: DataFrame, key: str, hot_rows: int = 1_000_000,
                 spread: int = 64, how: str = "left", counts: DataFrame | None = None) -> DataFrame:
     """Equi-join ``big`` to ``small`` (one row per ``key``) without one task

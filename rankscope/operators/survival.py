@@ -10,7 +10,6 @@ distinct duration, never one row per spell.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -305,8 +304,3 @@ def stay_forecast(spell_df: DataFrame, by: Sequence[str], weeks: int = 8, durati
                .select(*by, F.col("d").alias(duration), "weeks", F.when(known, at(ends) / at(F.col("d") - 1)).alias("probability")))
     running = spell_df.where(F.col(event) != 1)
     return join_null_safe(running, small_dimension(chances), [*by, duration])
-
-
-def weibull_quantile(prediction: Column, scale: float, p: float) -> Column:
-    """Quantile p of a Weibull AFT prediction: ``λ · (-ln(1 - p))^σ``."""
-    return prediction * F.lit(math.pow(-math.log(1.0 - p), scale))

@@ -100,3 +100,36 @@ def mean_similarity(df: DataFrame, group: str, col: str) -> DataFrame:
     return a.join(b, F.col("a.g") <= F.col("b.g")).select(
         F.col("a.g").alias(f"{group}_a"), F.col("b.g").alias(f"{group}_b"), pairs.alias("n_pairs"),
         F.try_divide(total, pairs).alias("mean_cosine"))
+
+
+def weighted_mean(df: DataFrame, by: Sequence[str], col: str, weight: str) -> DataFrame:
+    """Per group of ``by``: the element-wise mean of ``col``, each row counting ``weight`` times."""
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.stat import Summarizer
+
+    scaled = df.select(*by, F.col(weight).alias("_w"), array_to_vector(F.transform(col, lambda x: x * F.col(weight))).alias("_v"))
+    sums = scaled.groupBy(*by).agg(F.sum("_w").alias("_n"), Summarizer.sum(F.col("_v")).alias("_s"))
+    return sums.select(*by, F.transform(vector_to_array("_s"), lambda x: x / F.col("_n")).alias(col))
+
+
+#: Means shorter than this are rounding noise and have no direction.
+SHORTEST_MEAN = 1e-6
+
+
+def cosine(a: Column | str, b: Column | str) -> Column:
+    """Cosine similarity, NULL if either vector is shorter than ``SHORTEST_MEAN``."""
+    norms = [F.sqrt(_dot(v, v)) for v in (a, b)]
+    return F.when((norms[0] >= SHORTEST_MEAN) & (norms[1] >= SHORTEST_MEAN), _dot(a, b) / (norms[0] * norms[1]))
+
+
+def without_group_means(df: DataFrame, unit: str, group: str, col: str, weight: str) -> DataFrame:
+    """Per ``unit`` its mean vector ``mean``, and ``beyond``: the same once each
+    ``group``'s overall mean is taken out of its vectors.
+
+    ``df`` has one mean vector and the number of vectors behind it per (unit,
+    group); taking a constant out of vectors takes it out of their mean.
+    """
+    groups = weighted_mean(df, [group], col, weight).withColumnRenamed(col, "_overall")
+    rest = df.join(small_dimension(groups), group).withColumn("_rest", F.zip_with(col, "_overall", lambda x, m: x - m))
+    return (weighted_mean(df, [unit], col, weight).withColumnRenamed(col, "mean")
+            .join(weighted_mean(rest, [unit], "_rest", weight).withColumnRenamed("_rest", "beyond"), unit))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankscope.operators import charts, cleaning, relational
+from rankscope.session import work_dir
 from rankscope.sources.tables import CHART_ENTRIES, MARKETS, read_table
 
 # The 29 columns of a chart table, in stored order.
@@ -212,3 +213,31 @@ FROM runs GROUP BY region, run
 def missing_chart_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of days on which a market has no chart; one at the end makes its episodes look dropped out."""
     return charts.missing_days(read_table(spark, tables_dir, CHART_ENTRIES))
+
+
+SHOW_ATTRIBUTES = ("show_name", "show_publisher", "show_description", "show_media_type", "show_explicit")
+
+SHOW_HISTORY_SQL = f"""
+WITH days AS (SELECT showUri, date, {", ".join(f"MIN({a}) AS {a}" for a in SHOW_ATTRIBUTES)}
+              FROM chart_entries GROUP BY showUri, date),
+marked AS (SELECT *, CASE WHEN ROW_NUMBER() OVER w > 1
+                           {" ".join(f"AND {a} IS NOT DISTINCT FROM LAG({a}) OVER w" for a in SHOW_ATTRIBUTES)}
+                          THEN 0 ELSE 1 END AS starts
+           FROM days WINDOW w AS (PARTITION BY showUri ORDER BY date)),
+numbered AS (SELECT *, CAST(SUM(starts) OVER (PARTITION BY showUri ORDER BY date) AS INT) AS version FROM marked),
+runs AS (SELECT showUri, version, MIN(date) AS valid_from, CAST(COUNT(*) AS INT) AS days_charted,
+                {", ".join(f"MIN({a}) AS {a}" for a in SHOW_ATTRIBUTES)} FROM numbered GROUP BY showUri, version)
+SELECT showUri, version, valid_from,
+       CAST(LEAD(valid_from) OVER (PARTITION BY showUri ORDER BY version) - 1 AS DATE) AS valid_to, days_charted,
+       {", ".join(SHOW_ATTRIBUTES)}
+FROM runs
+"""
+
+
+def show_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every version of each show's attributes, written as a table of its own,
+    so chart rows need not repeat them."""
+    path = f"{out_dir or work_dir(spark, 'show_history')}/show_history"
+    chart = read_table(spark, tables_dir, CHART_ENTRIES)
+    charts.versions(chart, "showUri", SHOW_ATTRIBUTES).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

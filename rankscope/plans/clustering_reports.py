@@ -177,6 +177,66 @@ def encoder_language_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vectors.mean_similarity(shows.select("language", "centroid"), "language", "centroid")
 
 
+MARKET_SIMILARITY_BEYOND_LANGUAGE_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM chart_entries WHERE language IS NOT NULL),
+v AS (SELECT DISTINCT * FROM text_vectors),
+s AS (SELECT episodeUri, unnest(description_embedding) AS vec FROM v),
+cells AS (SELECT region, split_part(language, '-', 1) AS lang, i, CAST(x AS DOUBLE) AS x
+          FROM (SELECT episodeUri, generate_subscripts(vec, 1) AS i, unnest(vec) AS x FROM s) e JOIN r USING (episodeUri)),
+lm AS (SELECT lang, i, AVG(x) AS m FROM cells GROUP BY lang, i),
+rm AS (SELECT region, i, AVG(x) AS m, AVG(x - lm.m) AS d FROM cells JOIN lm USING (lang, i) GROUP BY region, i),
+regions AS (SELECT region, list(m ORDER BY i) AS m, list(d ORDER BY i) AS d, sqrt(SUM(m * m)) AS nm, sqrt(SUM(d * d)) AS nd
+            FROM rm GROUP BY region)
+SELECT a.region AS region_a, b.region AS region_b, ma.language = mb.language AS same_language,
+       CASE WHEN least(a.nm, b.nm) >= {vectors.SHORTEST_MEAN} THEN list_dot_product(a.m, b.m) / (a.nm * b.nm) END AS cosine,
+       CASE WHEN least(a.nd, b.nd) >= {vectors.SHORTEST_MEAN} THEN list_dot_product(a.d, b.d) / (a.nd * b.nd) END AS cosine_beyond_language
+FROM regions a JOIN regions b ON a.region < b.region
+LEFT JOIN markets ma ON ma.market = a.region LEFT JOIN markets mb ON mb.market = b.region
+"""
+
+
+def market_similarity_beyond_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Similarity of every two markets' descriptions, before and after taking
+    each language's mean vector out: do markets group by content, or only by language?"""
+    rows = chart_rows(spark, tables_dir).where(F.col("language").isNotNull()).withColumn("spoken", base_language("language"))
+    checkpoint_dir(spark)
+    cells = vectors.group_centroids(rows, read_table(spark, tables_dir, TEXT_VECTORS), ["region", "spoken"]).checkpoint()
+    means = vectors.without_group_means(cells, "region", "spoken", "centroid", "n_vectors")
+    markets = read_table(spark, tables_dir, MARKETS).select(F.col("market").alias("region"), F.col("language").alias("of"))
+    means = means.join(small_dimension(markets), "region", "left").checkpoint()
+    # One row per market on either side: the pairs are the report itself.
+    a, b = means.alias("a"), small_dimension(means).alias("b")
+    return a.join(b, F.col("a.region") < F.col("b.region")).select(
+        F.col("a.region").alias("region_a"), F.col("b.region").alias("region_b"), (F.col("a.of") == F.col("b.of")).alias("same_language"),
+        vectors.cosine("a.mean", "b.mean").alias("cosine"), vectors.cosine("a.beyond", "b.beyond").alias("cosine_beyond_language"))
+
+
+MARKET_TOPIC_WORDS_SQL = r"""
+WITH rows AS (SELECT DISTINCT region, split_part(language, '-', 1) AS lang, episodeUri, description FROM chart_entries
+              WHERE language IS NOT NULL AND description IS NOT NULL AND description <> 'None'),
+items AS (SELECT DISTINCT region, lang, episodeUri FROM rows),
+words AS (SELECT DISTINCT region, lang, episodeUri, lower(unnest(regexp_extract_all(description, '\p{L}[\p{L}\p{M}]*'))) AS word FROM rows),
+own AS (SELECT region, lang, word, COUNT(*) AS a FROM words GROUP BY region, lang, word),
+n AS (SELECT region, lang, COUNT(*) AS n, SUM(COUNT(*)) OVER (PARTITION BY lang) - COUNT(*) AS k FROM items GROUP BY region, lang),
+both_sides AS (SELECT own.*, n.n, n.k, SUM(a) OVER (PARTITION BY lang, word) - a AS b FROM own JOIN n USING (region, lang)),
+scored AS (SELECT *, (a + b) / CAST(n + k AS DOUBLE) AS e FROM both_sides WHERE k > 0 AND a * k > b * n),
+s AS (SELECT *, 2 * (a * ln(a / (n * e)) + CASE WHEN b > 0 THEN b * ln(b / (k * e)) ELSE 0 END) AS score FROM scored)
+SELECT region, lang AS base_language,
+       CAST(ROW_NUMBER() OVER (PARTITION BY region, lang ORDER BY round(score, 6) DESC, word) AS INT) AS position,
+       word, a AS n_episodes, score
+FROM s QUALIFY position <= 20
+"""
+
+
+def market_topic_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty words that most set each market's episode descriptions apart
+    from other markets' in the same language."""
+    chart = read_table(spark, tables_dir, CHART_ENTRIES).where(F.col("language").isNotNull() & (F.col("description") != "None"))
+    items = chart.groupBy("region", base_language("language").alias("base_language"), "episodeUri").agg(
+        F.collect_set("description").alias("texts"))
+    return text.telling_words(items, "region", "base_language", "texts").withColumnRenamed("n_items", "n_episodes")
+
+
 def market_points(spark: SparkSession, tables_dir: str, centroids: DataFrame | None = None):
     """Market centroids projected on two principal components, checkpointed
     so every later fit reads the small projected table, not its lineage."""

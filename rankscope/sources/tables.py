@@ -65,11 +65,6 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
     return reader.csv(path)
 
 
-def write_parquet(df: DataFrame, path: str) -> None:
-    """Save a table, nested arrays included, to a new path."""
-    df.write.mode("errorifexists").parquet(path)
-
-
 def write_partitioned(df: DataFrame, path: str, by: list[str] | str) -> None:
     """One folder per key; keys absent from ``df`` keep their old files."""
     cols = [by] if isinstance(by, str) else list(by)

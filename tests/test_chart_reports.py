@@ -20,6 +20,7 @@ CASES = [
     (cr.market_display_names, cr.MARKET_DISPLAY_NAMES_SQL),
     (cr.surplus_duplicate_rows, cr.SURPLUS_DUPLICATE_ROWS_SQL),
     (cr.missing_chart_days, cr.MISSING_CHART_DAYS_SQL),
+    (cr.show_history, cr.SHOW_HISTORY_SQL),
 ]
 
 

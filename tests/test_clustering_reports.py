@@ -15,7 +15,9 @@ from tests.conftest import assert_same_as_sql
     (kr.market_centroids, kr.MARKET_CENTROIDS_SQL),
     (kr.show_market_centroids, kr.SHOW_MARKET_CENTROIDS_SQL),
     (kr.encoder_language_bias, kr.ENCODER_LANGUAGE_BIAS_SQL),
-], ids=["sentences", "market_centroids", "show_market_centroids", "language_bias"])
+    (kr.market_similarity_beyond_language, kr.MARKET_SIMILARITY_BEYOND_LANGUAGE_SQL),
+    (kr.market_topic_words, kr.MARKET_TOPIC_WORDS_SQL),
+], ids=["sentences", "market_centroids", "show_market_centroids", "language_bias", "beyond_language", "topic_words"])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_text_and_centroids_match_sql(spark, request, folder, query, sql):
     tables = request.getfixturevalue(folder)

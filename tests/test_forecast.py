@@ -34,11 +34,13 @@ def test_outcomes_of_a_small_chart(spark):
     day = lambda k: dt.date(2024, 9, k)
     rows = [(day(1), "us", "a", 2), (day(1), "us", "b", 1), (day(3), "us", "a", 1), (day(3), "us", "a", 4), (day(3), "us", "c", 2),
             (day(2), "de", "a", 5)]
-    chart = spark.createDataFrame(rows, "date date, region string, showUri string, rank int").withColumn("episodeUri", F.lit("e"))
+    chart = spark.createDataFrame(rows, "date date, region string, showUri string, rank int")\
+        .withColumns({"episodeUri": F.lit("e"), "chartRankMove": F.when(F.col("showUri") != "b", "NEW")})
     got = {(r["date"].day, r["region"], r["showUri"]): (r["rank"], r["prev_rank"], r["next_date"], r["next_rank"], r["climbed"])
            for r in forecast.items(chart.union(chart)).collect()}
     assert got == {(1, "us", "a"): (2, 201, day(3), 1, 1), (1, "us", "b"): (1, 201, day(3), None, 0), (3, "us", "a"): (1, 2, None, None, None),
                    (3, "us", "c"): (2, 201, None, None, None), (2, "de", "a"): (5, 201, None, None, None)}
+    assert {(r["showUri"], r["is_new"]) for r in forecast.items(chart).collect()} == {("a", 1), ("b", 0), ("c", 1)}
     assert spark.range(1).select(forecast.learning_end(chart).alias("d")).first()["d"] == day(2)
 
 
@@ -57,7 +59,8 @@ def test_forecasts_beat_chance_and_reuse_their_model(spark, sf001, tmp_path, mon
 
 
 def test_nothing_to_learn_from(spark, tmp_path):
-    one = spark.createDataFrame([(dt.date(2024, 9, 1), "us", "a", "e", 1)], "date date, region string, showUri string, episodeUri string, rank int")
+    one = spark.createDataFrame([(dt.date(2024, 9, 1), "us", "a", "e", "NEW", 1)],
+                                "date date, region string, showUri string, episodeUri string, chartRankMove string, rank int")
     one.write.parquet(f"{tmp_path}/chart_entries.parquet")
     row = fr.run_climb_forecast(spark, str(tmp_path), f"{tmp_path}/out").forecasts.first()
     assert row["probability"] is None and row["predicted"] is None and row["climbed"] is None

@@ -171,11 +171,19 @@ class TagWeights:
 
 
 def main_text(page: str | None, weights: TagWeights) -> str:
-    """The lines of the best stretch of a page; empty for a page without words."""
-    found = [part for part, _ in content(page or "", weights.outside)]
+    """The lines of the best stretch of a page; empty for a page without words.
+
+    Where a page labels one element with words as its main text, words outside of it score nothing.
+    """
+    found, inside = [], []
+    for part, within in content(page or "", weights.outside):
+        found.append(part)
+        inside.append(within)
+    words = [0 if part.name else len(part.text.split()) for part in found]
+    labelled = sum(part.name in MAIN and not part.closing for part in found) == 1 and any(n and i for n, i in zip(words, inside))
     best, region, total, begin = 0.0, (0, 0), 0.0, 0
     for k, part in enumerate(found):
-        total += -weights.costs.get(part.key, LEAST_COST) if part.name else WORD * len(part.text.split())
+        total += -weights.costs.get(part.key, LEAST_COST) if part.name else WORD * words[k] * (inside[k] or not labelled)
         if total <= 0:
             total, begin = 0.0, k + 1
         elif total > best:

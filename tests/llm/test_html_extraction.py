@@ -20,8 +20,10 @@ MENU = "<nav><ul><li><a href='/'>Home</a><li><a href='/b'>All of our other pages
     (f"<body><header>Our paper</header><main>{STORY}<div class=\"advert\">Buy now <div>or later</div></div><form>Mail <input></form>"
      "<script>if (a < b) document.write('<p>no</p>')</script><!-- <p>neither</p> --></main><footer>Never closed", LINES),
     (f"<div class='ad'>Never closed <article>{STORY}</article>", LINES),
+    ("<body><article><h1>Short</h1></article><div>A long line below that no name tells from content</div></body>", "Short"),
+    ("<body><article></article><p>All text stands outside</p></body>", "All text stands outside"),
     ("just a text", "just a text"), ("a < b <", "a < b <"), ("<p>cut off <a href='", "cut off"), ("<nav>Home</nav>", ""), ("", ""), (None, ""),
-], ids=["article", "classes", "inside", "unclosed", "plain", "signs", "cut", "menu", "empty", "null"])
+], ids=["article", "classes", "inside", "unclosed", "short", "empty-label", "plain", "signs", "cut", "menu", "empty", "null"])
 def test_main_text(page, text):
     assert html_extraction.main_text(page, html_extraction.TagWeights({})) == text
 

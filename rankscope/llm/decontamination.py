@@ -75,27 +75,29 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     checkpoint_dir(docs.sparkSession)
     texts = (docs.select("doc_id", "text").where(F.col("text").isNotNull())
              .withColumn("text_hash", F.xxhash64("text")))
-    items = (items.select("item_id", F.col("text").alias("item_text")).where(F.col("item_text").isNotNull()).distinct()
-             .withColumn("words", template(F.col("item_text"))))
+    # A copy in capitals or small letters has other names, so each item is searched for in these forms too.
+    forms = F.explode(F.array_distinct(F.array("text", F.upper("text"), F.lower("text"))))
+    items = (items.where(F.col("text").isNotNull()).select("item_id", forms.alias("item_text")).distinct()
+             .withColumn("form", F.xxhash64("item_id", "item_text")).withColumn("words", template(F.col("item_text"))))
     length = F.size("words")
     items = items.where(length >= SHORTEST).checkpoint()
-    sizes = items.select("item_id", F.greatest(length - WINDOW + 1, F.lit(1)).alias("n_windows"))
+    sizes = items.select("form", F.greatest(length - WINDOW + 1, F.lit(1)).alias("n_windows"))
     templates = texts.withColumn("words", template(F.col("text")))
     # Documents get windows of other sizes only where short items have them.
     short = [r.size for r in items.where(length < WINDOW).select(length.alias("size")).distinct().collect()]
     matches = None
     for size in (WINDOW, *short):
-        asked = _windows(items.where((length >= WINDOW) if size == WINDOW else (length == size)), size, "item_id").withColumnRenamed("at", "item_at")
+        asked = _windows(items.where((length >= WINDOW) if size == WINDOW else (length == size)), size, "form").withColumnRenamed("at", "item_at")
         some = _windows(templates, size, "doc_id", "text_hash").join(small_dimension(asked), ["hash", "hash2"]).withColumn("width", F.lit(size))
         matches = some if matches is None else matches.unionAll(some)
     matches = (matches
-               .groupBy("doc_id", "text_hash", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
+               .groupBy("doc_id", "text_hash", "form", (F.col("at") - F.col("item_at")).alias("shift"))
                .agg(F.count_distinct("item_at").alias("n"), F.min("item_at").alias("item_start"),
                     F.max(F.col("item_at") + F.col("width")).alias("item_end"))
-               .join(small_dimension(sizes), "item_id")
+               .join(small_dimension(sizes), "form")
                .where((F.col("n") >= ENOUGH) | (F.col("n") >= SHARE * F.col("n_windows"))))
     # the few documents left are read again for the values of their slots
-    named = matches.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("own_hash"), "item_id", "item_start",
+    named = matches.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("own_hash"), "form", "item_start",
                            "item_end", (F.col("item_start") + F.col("shift")).alias("start"),
                            (F.col("item_end") + F.col("shift")).alias("end"))
     same = texts["doc_id"].eqNullSafe(named["id"]) & (texts["text_hash"] == named["own_hash"])
@@ -104,13 +106,14 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     checked = (texts.join(small_dimension(named.checkpoint()), same)
                .withColumn("words", template(F.col("text")))
                .withColumn("own", _slots("text", "words", "start", "end"))
-               .drop("words").join(small_dimension(items.withColumn("short", F.size("words") < WINDOW)), "item_id")
+               .drop("words").join(small_dimension(items.withColumn("short", F.size("words") < WINDOW)), "form")
                .withColumn("theirs", _slots("item_text", "words", "item_start", "item_end"))
                .withColumn("pairs", pairs))
     distinct = lambda values: F.size(F.array_distinct(values))
     coincidences = 2 * distinct("pairs") - distinct("pairs.own") - distinct("pairs.theirs")
     same_values = F.forall("pairs", lambda p: p["own"] == p["theirs"])
-    return checked.where(F.when(F.col("short"), same_values).otherwise(2 * coincidences <= F.size("pairs"))).select("doc_id", "text_hash", "item_id").distinct()
+    agree = F.when(F.col("short"), same_values).otherwise(2 * coincidences <= F.size("pairs"))
+    return checked.where(agree).select("doc_id", "text_hash", "item_id").distinct()
 
 
 def decontaminate(docs: DataFrame, items: DataFrame) -> DataFrame:

@@ -49,6 +49,10 @@ def test_names_that_start_sentences_may_change(spark):
     assert leaks(spark, item, texts) == {0, 1, 2}
 
 
+def test_copies_in_capitals_and_small_letters_are_found(spark):
+    assert leaks(spark, ITEM, [f"SOME WORDS {ITEM.upper()}", f"some words {ITEM.lower()}", "Some Words Of No Item At All Stand Here, In Capitals"]) == {0, 1}
+
+
 def test_short_items_are_found_with_their_own_values(spark):
     texts = ["A quiz. What is 7 times 8? I forgot.", "What is 7 times 9?", "What is it 7 times?", "", "what"]
     assert leaks(spark, "What is 7 times 8?", texts) == {0}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from rankscope.plans import ingest
 from rankscope.sources import drops
 
 
@@ -27,4 +28,6 @@ def test_delivery_lines_stay_where_they_are(lines):
     assert len(got) == 39 and {(n + 1, n // 10) for n in range(38)} <= got
 
 
-
+def test_rows_with_a_rank_of_their_own_stay_where_they_are(lines):
+    got = placed(ingest.one_row_per_rank(drops.conform(lines).unionAll(drops.conform(lines).where("rank = 5"))), "rank")
+    assert len(got) == 39 and {(n + 1, n // 10) for n in range(38) if n != 4} <= got

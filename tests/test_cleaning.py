@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from rankscope.operators import cleaning
 from rankscope.plans import ingest
 from rankscope.sources import drops
 
@@ -23,6 +24,11 @@ def lines(spark):
     return drops.as_delivery_text(spark.range(0, 40, 1, 4).selectExpr(*[f"{named.get(c, 'NULL')} AS {c}" for c in columns]))
 
 
+def test_distinct_rows_stay_where_they_are(lines):
+    got = placed(cleaning.chart_rows(lines), "line_no")
+    assert len(got) == 39 and {(n + 1, n // 10) for n in range(38)} <= got
+
+
 def test_delivery_lines_stay_where_they_are(lines):
     got = placed(drops.conform(lines), "line_no")
     assert len(got) == 39 and {(n + 1, n // 10) for n in range(38)} <= got
@@ -31,3 +37,9 @@ def test_delivery_lines_stay_where_they_are(lines):
 def test_rows_with_a_rank_of_their_own_stay_where_they_are(lines):
     got = placed(ingest.one_row_per_rank(drops.conform(lines).unionAll(drops.conform(lines).where("rank = 5"))), "rank")
     assert len(got) == 39 and {(n + 1, n // 10) for n in range(38) if n != 4} <= got
+
+
+def test_many_repeated_rows(spark):
+    rows = spark.createDataFrame([(1, None), (1, None), (None, "a"), (None, "a"), (2, "b")], "x int, y string")
+    for limit in (0, 1, 2):
+        assert sorted(map(tuple, cleaning.chart_rows(rows, limit).collect()), key=str) == [(1, None), (2, "b"), (None, "a")]

@@ -175,3 +175,13 @@ def test_show_descriptions_are_embedded_too(spark, odd, tmp_path):
     assert out.count() == kr.chart_rows(spark, odd).count()
     assert not out.where("(show_description IS NULL) <> (show_description_embedding IS NULL)").count()
     assert out.selectExpr("max(size(show_description_embedding))").first()[0] >= 1
+
+
+@pytest.mark.parametrize("column, embed", [("description", kr.embed_descriptions)])
+def test_rows_of_a_text_are_stored_side_by_side(spark, odd, tmp_path, column, embed):
+    from itertools import groupby
+
+    embed(spark, odd, out_dir=str(tmp_path))
+    for file in (tmp_path / "embedded_chart").glob("*.parquet"):
+        texts = [r[0] for r in spark.read.parquet(str(file)).select(column).coalesce(1).collect()]
+        assert len(list(groupby(texts))) == len(set(texts))

@@ -9,8 +9,10 @@ tree and forest pipelines on the train side only, and scores the test side.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -334,7 +336,13 @@ class MovementJob:
         return m.select(F.lit(name).alias("model"), n_train.alias("n_train"), F.col("n").alias("n_test"),
                         "accuracy", "precision", "recall", "f1", auc.alias("auc"))
 
+    def fit_all(self, names) -> None:
+        """Fit several models at once: each fit is a chain of short jobs that leaves most cores idle."""
+        with ThreadPoolExecutor(max_workers=len(names)) as pool:
+            list(pool.map(inheritable_thread_target(self.fit), names))
+
     def reports(self, names=MODEL_NAMES) -> DataFrame:
+        self.fit_all(names)
         out = None
         for name in names:
             r = self.report(name)

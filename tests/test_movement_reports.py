@@ -102,3 +102,15 @@ def test_one_deep_tree_scores_like_separate_ones(spark, tmp_path):
                                       minInstancesPerNode=per_node, minInfoGain=gain)
         own = [judge.evaluate(tree.fit(rows.where(f"fold <> {f}")).transform(rows.where(f"fold = {f}"))) for f in (0, 1)]
         assert abs(scores[depth, bins, per_node, gain] - sum(own) / 2) < 1e-12
+
+
+def test_models_are_fitted_at_once(monkeypatch):
+    from threading import Barrier
+
+    together = Barrier(len(mr.MODEL_NAMES))
+    monkeypatch.setattr(mr.classify, "fit", lambda pipeline, train: together.wait(timeout=30))
+    monkeypatch.setattr(mr.MovementJob, "pipeline", lambda job, name: name)
+    monkeypatch.setattr(mr.MovementJob, "report", lambda job, name: None)
+    job = mr.MovementJob(None, None, None, 32)
+    job.reports()
+    assert set(job.models) == set(mr.MODEL_NAMES)

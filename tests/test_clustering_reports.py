@@ -177,7 +177,7 @@ def test_show_descriptions_are_embedded_too(spark, odd, tmp_path):
     assert out.selectExpr("max(size(show_description_embedding))").first()[0] >= 1
 
 
-@pytest.mark.parametrize("column, embed", [("description", kr.embed_descriptions)])
+@pytest.mark.parametrize("column, embed", [("description", kr.embed_descriptions), ("show_description", kr.embed_show_descriptions)])
 def test_rows_of_a_text_are_stored_side_by_side(spark, odd, tmp_path, column, embed):
     from itertools import groupby
 

@@ -185,3 +185,16 @@ def test_rows_of_a_text_are_stored_side_by_side(spark, odd, tmp_path, column, em
     for file in (tmp_path / "embedded_chart").glob("*.parquet"):
         texts = [r[0] for r in spark.read.parquet(str(file)).select(column).coalesce(1).collect()]
         assert len(list(groupby(texts))) == len(set(texts))
+
+
+def test_rows_joined_by_sorting_are_not_sorted_again(spark, odd, capsys):
+    from rankscope.operators import text
+
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text.embed_columns(kr.chart_rows(spark, odd), ["description"], together=True).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    above, join, _ = capsys.readouterr().out.partition("SortMergeJoin")
+    assert join and "Sort [" not in above

@@ -32,7 +32,7 @@ from rankscope.session import work_dir
 
 from .components import components, settled
 from .tables import join_spread, read
-from .words import mix, shingle_sets, text_bytes
+from .words import SLICE, mix, shingle_sets, text_bytes
 
 #: Ranges that the global order is cut into, a power of two.
 FRAGMENTS = 16
@@ -50,12 +50,12 @@ BITS = [f"bits{k}" for k in range(BITMAP)]
 
 
 def _parts(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about 4 MB of text."""
+    """The same rows in batches of about ``2 * SLICE`` bytes of text."""
     for batch in batches:
         _, offsets = text_bytes(batch.column(column))
         at = 0
         while at < batch.num_rows:
-            to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + (4 << 20))))
+            to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + 2 * SLICE)))
             yield batch.slice(at, to - at)
             at = to
 

@@ -2,7 +2,8 @@
 
 A word is a run of characters other than ASCII white space (space, tab to
 carriage return); A-Z count as a-z. Texts are read as the UTF-8 bytes that
-Arrow holds, a few megabytes at a time.
+Arrow holds, a part of a megabyte at a time: arrays made from them are many
+times as large, and every worker keeps the memory of its largest ones.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that one pass of numpy works on.
-SLICE = 1 << 20
+SLICE = 1 << 18
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -58,7 +59,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def by_parts(texts: pa.Array, work: Callable[[pa.Array], pa.Array], size: int = 4 * SLICE) -> pa.Array:
+def by_parts(texts: pa.Array, work: Callable[[pa.Array], pa.Array], size: int = 2 * SLICE) -> pa.Array:
     """``work`` on runs of whole texts of about ``size`` bytes each, its results as one array."""
     _, offsets = text_bytes(texts)
     out, at = [], 0

@@ -31,7 +31,7 @@ from rankscope.operators.relational import small_dimension
 from rankscope.session import work_dir
 
 from .components import components, settled
-from .tables import join_spread, read
+from .tables import in_small_batches, join_spread, read
 from .words import SLICE, mix, shingle_sets, text_bytes
 
 #: Ranges that the global order is cut into, a power of two.
@@ -175,7 +175,7 @@ def linked_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     component is null if no other row has one.
     """
     spark = docs.sparkSession
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    docs = in_small_batches(docs).select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
     path = work_dir(spark, "ngram-sets")
     bits = ", ".join(f"{b} long" for b in BITS)
     (docs.select(F.col("doc_id").cast("long"), "text", "text_hash")

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from rankscope.session import work_dir
 
-from .tables import read
+from .tables import in_small_batches, read
 from .words import EXACT, run_hashes, text_bytes
 
 #: Ids of a block, and ids after which a chunk ends with its document.
@@ -204,7 +204,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, order: tuple[str, .
     follow one another, by the hash of their text; null ones come first. An
     empty table writes an empty table.
     """
-    ranged = docs.repartitionByRange(*order).sortWithinPartitions(*order, F.xxhash64("text"))
+    ranged = in_small_batches(docs).repartitionByRange(*order).sortWithinPartitions(*order, F.xxhash64("text"))
     chunks = ranged.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         lambda batches: _chunks(batches, tokenizer), CHUNK_SCHEMA)
     chunks.write.option("compression", "none").parquet(path)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .labels import held_out, training_sample
-from .tables import packed, read, unpacked
+from .tables import in_small_batches, packed, read, unpacked
 from .words import CASELESS, by_parts, run_hashes, runs, text_bytes
 
 #: Labelled documents that the lexicon and the weights are learned from, at most.
@@ -220,7 +220,7 @@ class ToxicityModel:
     @classmethod
     def fit(cls, sample: DataFrame) -> ToxicityModel:
         """Learn from ``text`` and ``label``, which must be bounded; where nothing can be learned no text counts as toxic."""
-        terms = learn_lexicon(sample)
+        terms = learn_lexicon(in_small_batches(sample))
         rows = sample.select("label", context_counts(F.col("text"), terms).alias("x")).collect() if terms else []
         if not rows:
             return cls(terms, [0.0] * len(FEATURES) + [-1.0])
@@ -233,7 +233,7 @@ class ToxicityModel:
         Null and empty texts have the score of a text without hits. Repeated
         rows stay, with the same score; a column ``score`` of the input is replaced.
         """
-        rows = packed(docs, x=context_counts(F.col("text"), self.terms))
+        rows = packed(in_small_batches(docs), x=context_counts(F.col("text"), self.terms))
         total = sum((F.col("x")[k] * w for k, w in enumerate(self.weights[:-1])), start=F.lit(self.weights[-1]))
         return unpacked(rows, docs.columns, score=1 / (1 + F.exp(-total)))
 

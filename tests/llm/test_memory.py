@@ -7,6 +7,8 @@ import tracemalloc
 import pyarrow as pa
 import pytest
 
+from pyspark.sql import functions as F
+
 from rankscope.llm import ngram_join, toxicity, words
 
 
@@ -30,3 +32,12 @@ def test_arrays_stay_small(work):
         assert tracemalloc.get_traced_memory()[1] < 24 << 20
     finally:
         tracemalloc.stop()
+
+
+@pytest.mark.parametrize("work", [ngram_join.linked_groups, toxicity.ToxicityModel({"stupid": 1.0}, [0.0] * 6).score])
+def test_python_gets_a_few_megabytes_at_once(spark, work):
+    session = spark.newSession()
+    work(session.createDataFrame([(1, "made up")], "doc_id long, text string"))
+    sizes = lambda batches: (pa.record_batch([pa.array([b.nbytes])], ["size"]) for b in batches)
+    texts = session.range(0, 8000, 1, 1).select(F.repeat(F.lit("word "), F.lit(1000)).alias("text"))
+    assert max(r["size"] for r in texts.mapInArrow(sizes, "size long").collect()) < 6 << 20

@@ -6,7 +6,8 @@ All n-grams stand in one global order: by hash, the most common ones last.
 2. Two linked sets share one of the first few n-grams of each (how few follows
    from the threshold), so only those are exchanged. No pair is missed.
 3. Vertices that share such an n-gram are first compared with a few of them
-   only, each with the likeliest; afterwards pairs are formed between vertices
+   only, each with the likeliest; where many share one and are not yet
+   connected, with a few others. Afterwards pairs are formed between vertices
    not yet known to be connected, and of those between two groups the
    likeliest comes first. A large group of near copies so costs a few pairs
    per member.
@@ -163,6 +164,30 @@ def _linked(pairs: DataFrame, vertices: DataFrame, docs: DataFrame, n: int, perc
     return common.where(F.col("common") * (100 + percent) >= percent * (F.col("size_a") + F.col("size_b"))).select("a", "b")
 
 
+def _to_leaders(members: DataFrame, info: DataFrame, percent: int, k: int) -> DataFrame:
+    """Each vertex with the likeliest of the leaders of its n-grams outside its own group; every ``k`` has other leaders."""
+    leaders = members.groupBy("gram").agg(*[
+        F.min(F.struct(F.xxhash64("gram", "vertex", F.lit(i)).alias("order"), F.struct(F.col("vertex").alias("leader"), "root").alias("of")))["of"]
+        .alias(f"leader{i}") for i in range(k * LEADERS, (k + 1) * LEADERS)])
+    leader = F.explode(F.array(*[c for c in leaders.columns if c != "gram"])).alias("of")
+    to_leader = (join_spread(members, leaders, ["gram"], "vertex").select("vertex", "root", leader)
+                 .where(F.col("of.root") != F.col("root")).select("vertex", "of.leader").distinct())
+    likeliest = F.min(F.struct(_differing("x", "y").alias("bits"), F.col("leader").alias("b"), F.col("y.size").alias("size_b")))
+    return (to_leader.join(info.alias("x"), "vertex")
+            .join(info.withColumnRenamed("vertex", "leader").alias("y"), "leader").where(_possible("x", "y", percent))
+            .groupBy(F.col("vertex").alias("a"), F.col("x.size").alias("size_a")).agg(likeliest.alias("to"))
+            .select("a", "to.b", "size_a", "to.size_b"))
+
+
+def _undecided(shared: DataFrame, known: DataFrame, least: int) -> DataFrame:
+    """``gram``, ``vertex`` and ``root`` of n-grams that more than ``least`` vertices share, not all of one known group."""
+    members = (shared.select("gram", "vertex").join(known, "vertex", "left")
+               .withColumn("root", F.coalesce("root", "vertex")))
+    mixed = (members.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("count"))
+             .where((F.col("low") != F.col("high")) & (F.col("count") > least)).select("gram"))
+    return join_spread(members, mixed, ["gram"], "vertex")
+
+
 def linked_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
 
@@ -210,26 +235,14 @@ def linked_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     # those that stand among the first of two vertices or more, and a few vertices to compare the others with
     several = grams.groupBy("gram").count().where(F.col("count") > 1).select("gram")
     shared = join_spread(grams, several, ["gram"], "vertex").checkpoint()
-    leaders = shared.groupBy("gram").agg(*[
-        F.min(F.struct(F.xxhash64("gram", "vertex", F.lit(k)).alias("order"), "vertex"))["vertex"].alias(f"leader{k}")
-        for k in range(LEADERS)])
-
-    leader = F.explode(F.array(*[f"leader{k}" for k in range(LEADERS)])).alias("leader")
-    to_leader = (join_spread(shared, leaders, ["gram"], "vertex").select("vertex", leader)
-                 .where(F.col("leader") != F.col("vertex")).distinct())
-    likeliest = F.min(F.struct(_differing("x", "y").alias("bits"), F.col("leader").alias("b"), F.col("y.size").alias("size_b")))
-    pairs = (to_leader.join(info.alias("x"), "vertex")
-             .join(info.withColumnRenamed("vertex", "leader").alias("y"), "leader").where(_possible("x", "y", percent))
-             .groupBy(F.col("vertex").alias("a"), F.col("x.size").alias("size_a")).agg(likeliest.alias("to"))
-             .select("a", "to.b", "size_a", "to.size_b"))
+    pairs = _to_leaders(shared.withColumn("root", F.col("vertex")), info, percent, 0)
     links = settled(_linked(pairs, vertices, docs, n, percent))
+    # Near copies that missed each other form several groups, whose pairs would be as many as their sizes multiplied.
+    # Where that is more than the pairs with other leaders, those come first.
+    crowds = _undecided(shared, components(links), 2 * LEADERS)
+    links = settled(links.unionAll(_linked(_to_leaders(crowds, info, percent, 1), vertices, docs, n, percent)))
 
-    known = components(links)
-    members = (shared.select("gram", "vertex").join(known, "vertex", "left")
-               .withColumn("root", F.coalesce("root", "vertex")))
-    mixed = (members.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-             .where(F.col("low") != F.col("high")).select("gram"))
-    members = join_spread(members, mixed, ["gram"], "vertex").join(info, "vertex")
+    members = _undecided(shared, components(links), 1).join(info, "vertex")
     across = settled(members.alias("x").join(members.alias("y"), (F.col("x.gram") == F.col("y.gram"))
                                       & (F.col("x.root") < F.col("y.root")) & _possible("x", "y", percent))
               .select(F.col("x.vertex").alias("a"), F.col("y.vertex").alias("b"), F.col("x.size").alias("size_a"),

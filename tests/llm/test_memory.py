@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import tracemalloc
 
 import pyarrow as pa
@@ -41,3 +42,15 @@ def test_python_gets_a_few_megabytes_at_once(spark, work):
     sizes = lambda batches: (pa.record_batch([pa.array([b.nbytes])], ["size"]) for b in batches)
     texts = session.range(0, 8000, 1, 1).select(F.repeat(F.lit("word "), F.lit(1000)).alias("text"))
     assert max(r["size"] for r in texts.mapInArrow(sizes, "size long").collect()) < 6 << 20
+
+
+def test_near_copies_that_miss_each_other_form_few_pairs(spark, monkeypatch):
+    rnd, rows, settled = random.Random(1), [], []
+    for k in range(1000):  # one text made up for the test, each copy with one to three words of its own
+        own = rnd.sample(range(200), rnd.choice([1, 2, 3, 3, 3]))
+        rows.append((k, " ".join(f"own{k}" if i in own else f"word{i}" for i in range(200))))
+    settle = ngram_join.settled
+    monkeypatch.setattr(ngram_join, "settled", lambda df: settled.append(settle(df)) or settled[-1])
+    groups = ngram_join.linked_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["component_id"] for r in groups.collect()} == {0}
+    assert max(df.count() for df in settled) < 5 * len(rows)

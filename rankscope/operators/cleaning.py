surplus_duplicate_rows: shuffle only rows that may have copies

Symptom: To count equal rows, all 29 columns of every chart row were shuffled, though few rows are stored more than once.
Evidence: Over 0.03 GB the query shuffled 261 MB to find 3,200 repeated rows, at 133 CPU seconds a GB.
Fix: Equal rows share date, market, rank and episode. Rows that share these with no other row are left out before whole rows are compared.
Effect: at 1 GB of input CPU 205 -> 174 s, shuffle 2.71 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.34 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 545 -> 42 MB; at 6 GB of input CPU 836 -> 268 s, shuffle 16.74 -> 0.49 GB, spill 15.82 -> 0.00 GB, read 1.98 -> 2.05 GB, longest task 28 -> 5 s, peak JVM execution memory of a task 1192 -> 134 MB; with hot keys, at 1 GB of input CPU 200 -> 150 s, shuffle 2.72 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.34 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 545 -> 42 MB.

@@ -63,13 +63,16 @@ def chart_rows(df: DataFrame, max_keys: int = BROADCAST_MAX_ROWS) -> DataFrame:
     return others.distinct() if alone is None else alone.unionAll(others.distinct())
 
 
-def surplus_duplicates(df: DataFrame, show: Sequence[str]) -> DataFrame:
+def surplus_duplicates(df: DataFrame, show: Sequence[str], max_keys: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Groups of n >= 2 equal rows, as ``show`` columns plus ``surplus = n - 1``.
 
-    Counts per whole row with one aggregate instead of a bag difference, so
-    a row stored many times costs one group, not n copies through a join.
+    Equal rows are equal in ``show``, so only rows that share these columns
+    with another row are shuffled and compared whole. Counts per whole row
+    with one aggregate instead of a bag difference, so a row stored many times
+    costs one group, not n copies through a join.
     """
-    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    _, candidates = split_repeated(df, show, max_keys)
+    counted = candidates.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     return (counted.where(F.col("_n") >= 2)
             .select(*show, (F.col("_n") - 1).alias("surplus")))
 

@@ -43,3 +43,19 @@ def test_many_repeated_rows(spark):
     rows = spark.createDataFrame([(1, None), (1, None), (None, "a"), (None, "a"), (2, "b")], "x int, y string")
     for limit in (0, 1, 2):
         assert sorted(map(tuple, cleaning.chart_rows(rows, limit).collect()), key=str) == [(1, None), (2, "b"), (None, "a")]
+
+
+def test_surplus_copies_are_of_whole_rows(spark):
+    # x and y are shown; z tells rows apart that look the same there
+    rows = spark.createDataFrame([(1, None, "a"), (1, None, "a"), (1, None, "a"), (1, None, None), (1, None, ""), (None, None, None),
+                                  (None, None, None), (2, "b", "c"), (2, "b", "d"), (2, "b", "d"), (2, "b", "c"), (3, "b", "c")],
+                                 "x int, y string, z string")
+    for limit in (0, 2, 3):
+        got = cleaning.surplus_duplicates(rows, ["x", "y"], limit).collect()
+        assert sorted(map(tuple, got), key=str) == [(1, None, 2), (2, "b", 1), (2, "b", 1), (None, None, 1)]
+    assert cleaning.surplus_duplicates(rows.limit(0), ["x", "y"]).collect() == []
+
+
+def test_only_possible_copies_are_counted_whole(lines):
+    plan = cleaning.surplus_duplicates(lines, ["drop_id", "line_no"])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Join LeftSemi")
